@@ -6,6 +6,10 @@ rows (a best-selling product, the whole catalogue) that task becomes the job. He
 are range-partitioned on ``(group, order)`` instead, so a large group is spread over many
 consecutive partitions; each partition numbers its rows locally and a small per-partition
 count table supplies the offset of every (partition, group) slice.
+
+The numbered rows are checkpointed to the shared checkpoint folder before they are used
+twice (for the slice counts and for the final positions): the range boundaries come from
+a sample, and a recomputation on lost executors must not see different boundaries.
 """
 
 from __future__ import annotations
@@ -38,7 +42,8 @@ def row_numbers(df: DataFrame, order: Sequence[Column | str],
                 .sortWithinPartitions(*sort_keys)
                 .withColumn("_rk_part", F.spark_partition_id())
                 .withColumn("_rk_local", F.monotonically_increasing_id()
-                            - F.shiftleft(F.spark_partition_id().cast("long"), _LOCAL_BITS)))
+                            - F.shiftleft(F.spark_partition_id().cast("long"), _LOCAL_BITS))
+                .checkpoint(eager=True))
     slices = (tagged.groupBy("_rk_part", *groups)
                     .agg(F.min("_rk_local").alias("_rk_first"), F.count(F.lit(1)).alias("_rk_n")))
     before = Window.partitionBy(*groups).orderBy("_rk_part") if groups else Window.orderBy("_rk_part")
