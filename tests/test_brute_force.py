@@ -346,3 +346,57 @@ def test_product_creation_batch_numbering(spark, tables):
         assert r.sku == "3D-" + (digits.zfill(4) if len(digits) < 4 else digits)
         assert r.slug.endswith("-" + digits)
     assert len({r.solicitud_id for r in got}) == len(got)
+
+
+def test_demand_forecast_brute_force(spark, tables):
+    sold = defaultdict(int)
+    seen = set()
+    for v in rows(tables, "ventas_feria"):
+        if v["cantidad_vendida"] is not None:
+            sold[(v["feria_id"], v["producto_id"])] += v["cantidad_vendida"]
+        seen.add((v["feria_id"], v["producto_id"]))
+    for fp in rows(tables, "feria_productos"):
+        seen.add((fp["feria_id"], fp["producto_id"]))
+    dates = {f["id"]: f["fecha_inicio"] for f in rows(tables, "ferias")}
+    obs = defaultdict(list)
+    for f, p in seen:
+        if f in dates:
+            obs[p].append((dates[f], f, float(sold.get((f, p), 0))))
+    expected = {}
+    for p in (x for x in rows(tables, "productos") if x["activo"] is True):
+        xs = obs.get(p["id"])
+        if not xs:
+            continue
+        mean = sum(u for _, _, u in xs) / len(xs)
+        latest = sorted(xs, key=lambda t: (t[0] is not None, t[0] or 0, t[1]), reverse=True)[:3]
+        pred = 0.5 * mean + 0.5 * sum(u for _, _, u in latest) / len(latest)
+        expected[p["id"]] = (len(xs), round(pred, 2), math.ceil(round(pred * 1.2, 9)))
+    got = {r.producto_id: (r.ferias_observadas, r.unidades_previstas, r.asignacion_sugerida)
+           for r in fairs.run_fair_demand_forecast(spark, tables).collect()}
+    assert got.keys() == expected.keys()
+    for k, (n, pred, sug) in expected.items():
+        assert got[k][0] == n and abs(got[k][1] - pred) < 0.011 and abs(got[k][2] - sug) <= 1
+
+
+def test_product_documents_brute_force(spark, tables):
+    attrs = {a["id"]: a for a in rows(tables, "atributos")}
+    by_attr = defaultdict(list)
+    for v in rows(tables, "producto_atributos"):
+        if v["atributo_id"] in attrs:
+            a = attrs[v["atributo_id"]]
+            by_attr[v["producto_id"]].append(((a["orden"] is not None, a["orden"] or 0, v["atributo_id"]),
+                                              v["atributo_id"], v["valor"]))
+    by_rev = defaultdict(list)
+    for r in rows(tables, "producto_resenas"):
+        if r["aprobado"] is True:
+            by_rev[r["producto_id"]].append((r["created_at"], r["id"]))
+    got = related.run_product_detail_documents(spark, tables).collect()
+    assert len(got) == len(rows(tables, "productos"))
+    for d in got:
+        want_attrs = [(i, v) for _, i, v in sorted(by_attr.get(d.id, []))]
+        assert [(a.atributo_id, a.valor) for a in d.atributos] == want_attrs
+        newest_first = sorted(by_rev.get(d.id, []), reverse=True,
+                              key=lambda t: (t[0] is not None, t[0].timestamp() if t[0] else 0, t[1]))
+        want_revs = [i for _, i in newest_first]
+        assert [r.id for r in d.resenas] == want_revs
+        assert (d.calificacion is None) == (not by_rev.get(d.id))

@@ -176,9 +176,22 @@ def run_fair_sales_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fair_dashboard(ferias: DataFrame, ventas: DataFrame, allotments: DataFrame,
                    productos: DataFrame) -> DataFrame:
-    """Sales summary and remaining stock of every fair in one row."""
-    roll = fair_sales_rollup(ferias, ventas)
-    inv = (fair_inventory(allotments, productos, ventas)
+    """Sales summary and remaining stock of every fair in one row.
+
+    Sales are read once: they are aggregated per (fair, product), and both the per-fair
+    sales figures and the stock position are rolled up from that aggregate.
+    """
+    pairs = ventas.groupBy("feria_id", "producto_id").agg(
+        F.count("id").alias("_rows"), F.sum("cantidad_vendida").alias("_sold"),
+        F.sum("total_venta").alias("_revenue"))
+    per_fair = pairs.groupBy("feria_id").agg(
+        F.sum("_rows").cast("long").alias("total_ventas"),
+        F.sum("_sold").cast("long").alias("productos_vendidos"),
+        F.sum("_revenue").cast("decimal(20,2)").alias("ingresos_totales"))
+    base = ferias.select(F.col("id").alias("feria_id"), F.col("nombre").alias("feria_nombre"))
+    roll = (base.join(per_fair, "feria_id", "left")
+                .withColumn("total_ventas", F.coalesce("total_ventas", F.lit(0)).cast("long")))
+    inv = (stock_position(allotments, productos, pairs.select("feria_id", "producto_id", "_sold"))
            .groupBy("feria_id")
            .agg(F.count(F.lit(1)).alias("productos_asignados"),
                 F.sum("stock_actual").cast("long").alias("stock_restante"),
@@ -363,25 +376,31 @@ def demand_forecast(ventas: DataFrame, allotments: DataFrame, ferias: DataFrame,
     0 when allotted but unsold). The forecast blends the product's mean over all its fairs
     with the mean over its ``recent`` latest fairs; ``sugerido`` is the allotment that covers
     the forecast with a safety ``margin``.
+
+    A best seller is present at every fair, so the latest fairs are picked with a
+    ``row_number() <= recent`` filter, which Spark limits per group inside each map task
+    before the shuffle; no product's whole history goes to one task.
     """
     sold = sold_per_pair(ventas)
-    pairs = (allotments.select("feria_id", "producto_id").distinct()
+    pairs = (allotments.select("feria_id", "producto_id")
              .unionByName(sold.select("feria_id", "producto_id")).distinct())
     fair_dates = ferias.select(F.col("id").alias("feria_id"), "fecha_inicio")
     obs = (pairs.join(sold, ["feria_id", "producto_id"], "left")
                 .join(fair_dates, "feria_id", "inner")
-                .withColumn("unidades", F.coalesce(F.col("_sold"), F.lit(0)).cast("double")))
-    w = Window.partitionBy("producto_id").orderBy(F.col("fecha_inicio").desc_nulls_last(),
-                                                  F.col("feria_id").desc())
-    obs = obs.withColumn("_recency", F.row_number().over(w))
-    per = obs.groupBy("producto_id").agg(
+                .select("producto_id", "feria_id", "fecha_inicio",
+                        F.coalesce(F.col("_sold"), F.lit(0)).cast("double").alias("unidades")))
+    overall = obs.groupBy("producto_id").agg(
         F.count(F.lit(1)).alias("ferias_observadas"),
         F.avg("unidades").alias("promedio_unidades"),
-        F.avg(F.when(F.col("_recency") <= recent, F.col("unidades"))).alias("promedio_reciente"),
         F.max("fecha_inicio").alias("ultima_feria"))
+    w = Window.partitionBy("producto_id").orderBy(F.col("fecha_inicio").desc_nulls_last(),
+                                                  F.col("feria_id").desc())
+    latest = (obs.withColumn("_recency", F.row_number().over(w)).filter(F.col("_recency") <= recent)
+                 .groupBy("producto_id").agg(F.avg("unidades").alias("promedio_reciente")))
     active = productos.filter(F.col("activo") == F.lit(True)).select(F.col("id").alias("producto_id"), "nombre")
     pred = 0.5 * F.col("promedio_unidades") + 0.5 * F.col("promedio_reciente")
-    return (active.join(per, "producto_id", "inner")
+    return (active.join(overall, "producto_id", "inner")
+                  .join(latest, "producto_id", "inner")
                   .withColumn("unidades_previstas", F.round(pred, 2))
                   .withColumn("asignacion_sugerida", F.ceil(pred * F.lit(margin)).cast("long")))
 
