@@ -45,11 +45,11 @@ def allotment_requests(solicitudes: DataFrame) -> tuple[DataFrame, DataFrame]:
     Valid: the body parses as a JSON object with a non-null ``feria_id`` and a ``productos``
     array. Per fair only the last request counts (latest ``recibido_en``, then larger id).
     """
-    reqs = rq.distinct_requests(solicitudes.filter(F.col("ruta") == rq.ALLOTMENT_ROUTE))
-    m = rq.body_map("cuerpo")
+    reqs = rq.with_body(rq.distinct_requests(solicitudes.filter(F.col("ruta") == rq.ALLOTMENT_ROUTE)))
+    m = F.col("_body")
     ok = m.isNotNull() & m["feria_id"].isNotNull() & F.coalesce(rq.is_json_array(m["productos"]), F.lit(False))
     checked = reqs.withColumn("_ok", ok)
-    rejected = checked.filter(~F.col("_ok")).drop("_ok")
+    rejected = checked.filter(~F.col("_ok")).drop("_ok", "_body")
     valid = (checked.filter("_ok")
                     .select(m["feria_id"].try_cast("long").alias("feria_id"), "recibido_en", "solicitud_id",
                             m["productos"].alias("productos")))

@@ -99,7 +99,8 @@ def product_patches(solicitudes: DataFrame) -> tuple[DataFrame, DataFrame]:
     ones (not a JSON object, or no usable field)."""
     reqs = rq.distinct_requests(solicitudes.filter((F.col("metodo") == "PUT")
                                                    & F.col("ruta").rlike(rq.PRODUCT_ROUTE_PATTERN)))
-    m = rq.body_map("cuerpo")
+    reqs = rq.with_body(reqs)
+    m = F.col("_body")
     usable = F.lit(False)
     for name in list(PATCH_FIELDS) + ["atributos"]:
         usable = usable | rq.has(m, name)
@@ -162,15 +163,16 @@ def creation_requests(solicitudes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     reqs = rq.distinct_requests(solicitudes.filter((F.col("metodo") == "POST")
                                                    & (F.col("ruta") == rq.PRODUCTS_ROUTE)))
-    m = rq.body_map("cuerpo")
+    reqs = rq.with_body(reqs)
+    m = F.col("_body")
     attrs = F.from_json(m["atributos"], "array<string>")
     attr_ok = F.when(~rq.has(m, "atributos") | m["atributos"].isNull(), F.lit(True)).otherwise(
         attrs.isNotNull() & F.forall(attrs, lambda e: F.from_json(e, "map<string,string>")["atributo_id"]
                                      .try_cast("int").isNotNull()))
     ok = m.isNotNull() & m["nombre"].isNotNull() & (F.trim(m["nombre"]) != "") & F.coalesce(attr_ok, F.lit(False))
     checked = reqs.withColumn("_ok", ok)
-    return (checked.filter("_ok").drop("_ok").withColumn("campos", m),
-            checked.filter(~F.col("_ok")).drop("_ok"))
+    return (checked.filter("_ok").drop("_ok").withColumnRenamed("_body", "campos"),
+            checked.filter(~F.col("_ok")).drop("_ok", "_body"))
 
 
 def create_products(productos: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -68,16 +68,21 @@ def route_path(ruta: Column | str = "ruta") -> Column:
     return F.regexp_replace(col, r"\?.*$", "")
 
 
-def validation_code(metodo: Column, ruta: Column, cuerpo: Column) -> Column:
+def with_body(requests: DataFrame, name: str = "_body") -> DataFrame:
+    """Parse each request body once into a ``map<string,string>`` column."""
+    return requests.withColumn(name, body_map("cuerpo"))
+
+
+def validation_code(metodo: Column, ruta: Column, m: Column) -> Column:
     """First failing rule of a request, NULL when it passes.
 
     ``json`` – POST/PUT body is not a JSON object; sales and allotment posts: ``feria_id``
     missing (absent, null, 0 or empty), then ``ventas`` / ``productos`` not an array;
     role change: ``clave`` (neither userId nor email), ``rol`` (missing or empty),
     ``rol_invalido``; last login: ``email``; profile and validation: ``email`` missing from
-    the query; product update: ``vacio`` (no field at all).
+    the query; product update: ``vacio`` (no field at all). ``m`` is the parsed body
+    (:func:`body_map`).
     """
-    m = body_map(cuerpo)
     path = route_path(ruta)
     needs_body = metodo.isin("POST", "PUT")
     role = m["role"]
@@ -99,8 +104,9 @@ def validation_code(metodo: Column, ruta: Column, cuerpo: Column) -> Column:
 def payload_validation(solicitudes: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Every distinct request with ``valido`` and its first failing rule, split into the
     valid requests and the rejected ones (with their code)."""
-    checked = (distinct_requests(solicitudes)
-               .withColumn("codigo", validation_code(F.col("metodo"), F.col("ruta"), F.col("cuerpo"))))
+    checked = (with_body(distinct_requests(solicitudes))
+               .withColumn("codigo", validation_code(F.col("metodo"), F.col("ruta"), F.col("_body")))
+               .drop("_body"))
     valid = checked.filter(F.col("codigo").isNull()).drop("codigo")
     rejected = checked.filter(F.col("codigo").isNotNull())
     report = checked.select("solicitud_id", "ruta", F.col("codigo").isNull().alias("valido"), "codigo")
@@ -120,9 +126,9 @@ def sale_lines(solicitudes: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def sale_lines_of(reqs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """:func:`sale_lines` for requests already restricted to the sales route."""
-    coded = reqs.withColumn("motivo", validation_code(F.col("metodo"), F.col("ruta"), F.col("cuerpo")))
-    rejected = coded.filter(F.col("motivo").isNotNull())
-    m = body_map("cuerpo")
+    coded = with_body(reqs).withColumn("motivo", validation_code(F.col("metodo"), F.col("ruta"), F.col("_body")))
+    rejected = coded.filter(F.col("motivo").isNotNull()).drop("_body")
+    m = F.col("_body")
     lines = (coded.filter(F.col("motivo").isNull())
                   .select("solicitud_id", "recibido_en",
                           m["feria_id"].try_cast("long").alias("feria_id"),
