@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from conftest import data_root
 from vitrina import schemas
-from vitrina.operators.changes import apply_patches, change_log, insert_if_absent, replace_children, soft_delete, upsert
+from vitrina.operators.changes import (apply_patches, change_log, delete_with_actions, insert_if_absent,
+                                      replace_children, replace_rows, soft_delete, upsert)
 from vitrina.operators.hierarchy import walk_up
 from vitrina.operators.ranking import row_numbers
 from vitrina.plans import catalog, migration, products, quality, related
@@ -169,3 +170,30 @@ def test_related_products_handmade(spark):
     assert sorted(by[102]) == [(1, 101, 2)]
     assert 104 not in by and 103 not in by
     assert all(r.relacionado_id != 103 for r in got)
+
+
+def test_delete_with_actions_cascades_and_sets_null(spark):
+    t = ShopTables(spark, tables_at("odd"))
+    tabs = {n: t[n] for n in schemas.KEYED_TABLES}
+    fairs = spark.createDataFrame([(1,), (2,), (10 ** 9,)], "id long")
+    changed, report = delete_with_actions(tabs, "ferias", fairs, schemas.ON_DELETE)
+    assert set(changed) == {"ferias", "feria_productos", "ventas_feria"}
+    for child in ("feria_productos", "ventas_feria"):
+        assert changed[child].filter(F.col("feria_id").isin(1, 2)).count() == 0
+    cats = spark.createDataFrame([(1,)], "id long")
+    changed, report = delete_with_actions(tabs, "categorias", cats, schemas.ON_DELETE)
+    assert changed["productos"].count() == t.productos.count()
+    assert changed["productos"].filter(F.col("categoria_id") == 1).count() == 0
+    assert changed["categorias"].filter((F.col("id") == 1) | (F.col("padre_id") == 1)).count() == 0
+    cleared = {(r.tabla, r.columna): r.filas for r in report.collect() if r.accion == "SET NULL"}
+    assert cleared[("productos", "categoria_id")] == t.productos.filter(F.col("categoria_id") == 1).count()
+
+
+def test_replace_rows_keeps_image_when_none_sent(spark):
+    target = spark.createDataFrame([(1, "a", "img1"), (2, "b", "img2")], "id long, nombre string, imagen string")
+    forms = spark.createDataFrame([(1, "A", None), (2, "B", "new"), (9, "Z", None)],
+                                  "id long, nombre string, imagen string")
+    out, missing = replace_rows(target, forms, "id", keep_when_null=("imagen",))
+    assert rows(out) == rows(spark.createDataFrame([(1, "A", "img1"), (2, "B", "new")],
+                                                   "id long, nombre string, imagen string"))
+    assert [r.id for r in missing.collect()] == [9]

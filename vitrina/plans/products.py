@@ -9,7 +9,8 @@ from pyspark.sql import types as T
 
 from vitrina import schemas
 from vitrina.functions.text import sku_code, slug_v2
-from vitrina.operators.changes import apply_patches, change_log, replace_children, soft_delete, upsert
+from vitrina.operators.changes import (apply_patches, change_log, replace_children, replace_rows, soft_delete,
+                                      upsert)
 from vitrina.operators.ranking import row_numbers
 from vitrina.sources import requests as rq
 from vitrina.sources.sinks import append_rows, write_version
@@ -232,21 +233,14 @@ def full_update(productos: DataFrame, forms: DataFrame, dimensiones: DataFrame,
     ``forms`` carries ``id`` and the product columns the form edits; columns a form does
     not carry keep their stored values.
     """
-    edited = [c for c in forms.columns if c != "id" and c in productos.columns]
-    f = forms.select(F.col("id").alias("_f_id"), F.lit(True).alias("_f_hit"),
-                     *[F.col(c).alias(f"_f_{c}") for c in edited])
-    merged = productos.join(f, productos["id"] == f["_f_id"], "left")
-    hit = F.col("_f_hit").isNotNull()
-    cols = []
-    for c in productos.columns:
-        if c == "imagen" and c in edited:
-            cols.append(F.when(hit, F.coalesce(F.col("_f_imagen"), F.col("imagen"))).otherwise(F.col("imagen")).alias(c))
-        elif c in edited:
-            cols.append(F.when(hit, F.col(f"_f_{c}")).otherwise(F.col(c)).alias(c))
-        else:
-            cols.append(F.col(c))
+    updated, _ = replace_rows(productos, forms, "id", keep_when_null=("imagen",))
     dims = upsert(dimensiones, new_dimensions.withColumn("_seq", F.lit(1)), ["producto_id"], "_seq")
-    return merged.select(*cols), dims
+    return updated, dims
+
+
+def update_fairs(ferias: DataFrame, forms: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Replace fair rows from edit forms; forms naming no fair are reported (no row changed)."""
+    return replace_rows(ferias, forms, "id")
 
 
 def audit_diff(before: DataFrame, after: DataFrame) -> DataFrame:

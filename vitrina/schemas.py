@@ -129,8 +129,24 @@ FOREIGN_KEYS: tuple[tuple[str, str, str], ...] = (
     ("ventas_feria", "producto_id", "productos"),
 )
 
-# Referential actions on deleting a product: child tables removed with it (cascade).
-PRODUCT_CASCADE = ("producto_atributos", "producto_resenas", "feria_productos", "ventas_feria")
+# Referential actions on delete, as the shop declares them: (child, column, parent, action).
+ON_DELETE: tuple[tuple[str, str, str, str], ...] = (
+    ("categorias", "padre_id", "categorias", "SET NULL"),
+    ("productos", "categoria_id", "categorias", "SET NULL"),
+    ("productos", "marca_id", "marcas", "SET NULL"),
+    ("productos", "impresora_id", "impresoras", "SET NULL"),
+    ("producto_atributos", "producto_id", "productos", "CASCADE"),
+    ("producto_atributos", "atributo_id", "atributos", "CASCADE"),
+    ("producto_resenas", "producto_id", "productos", "CASCADE"),
+    ("producto_resenas", "usuario_id", "usuarios", "SET NULL"),
+    ("feria_productos", "feria_id", "ferias", "CASCADE"),
+    ("feria_productos", "producto_id", "productos", "CASCADE"),
+    ("ventas_feria", "feria_id", "ferias", "CASCADE"),
+    ("ventas_feria", "producto_id", "productos", "CASCADE"),
+)
+
+# Child tables removed with a deleted product (cascade).
+PRODUCT_CASCADE = tuple(c for c, _, p, a in ON_DELETE if p == "productos" and a == "CASCADE")
 
 # Declared NOT NULL columns (besides the primary keys).
 NOT_NULL: dict[str, tuple[str, ...]] = {
