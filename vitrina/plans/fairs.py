@@ -90,6 +90,13 @@ SALES_DEDUP_SQL = "SELECT DISTINCT * FROM ventas_feria"
 
 FAIR_LIST_SQL = "SELECT * FROM ferias"
 
+FAIR_DAILY_SALES_SQL = """
+SELECT feria_id, CAST(fecha_venta AS DATE) AS dia, CAST(COUNT(*) AS BIGINT) AS ventas,
+       CAST(SUM(cantidad_vendida) AS BIGINT) AS unidades, CAST(SUM(total_venta) AS DECIMAL(20,2)) AS ingresos
+FROM ventas_feria WHERE fecha_venta IS NOT NULL
+GROUP BY feria_id, CAST(fecha_venta AS DATE)
+"""
+
 
 # ---------------------------------------------------------------- stock position
 
@@ -305,6 +312,20 @@ def run_sales_dedup(spark: SparkSession, tables_dir: str, out_root: str | None =
     return out
 
 
+def fair_daily_sales(ventas: DataFrame) -> DataFrame:
+    """Sales rows, units and revenue per fair and UTC calendar day (sales without a date are
+    left out), to follow how each day of a fair performs."""
+    return (ventas.filter(F.col("fecha_venta").isNotNull())
+                  .groupBy("feria_id", utc_date(F.col("fecha_venta")).alias("dia"))
+                  .agg(F.count(F.lit(1)).cast("long").alias("ventas"),
+                       F.sum("cantidad_vendida").cast("long").alias("unidades"),
+                       F.sum("total_venta").cast("decimal(20,2)").alias("ingresos")))
+
+
+def run_fair_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fair_daily_sales(read_table(spark, tables_dir, "ventas_feria"))
+
+
 # ---------------------------------------------------------------- sketches
 
 def approx_distinct_products_per_fair(ventas: DataFrame, rsd: float = 0.01) -> DataFrame:

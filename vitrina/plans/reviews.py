@@ -52,6 +52,15 @@ GROUP BY p.categoria_id, c.nombre
 """
 
 
+PENDING_REVIEWS_SQL = """
+SELECT producto_id, CAST(COUNT(*) AS BIGINT) AS pendientes,
+       CAST(COUNT(*) FILTER (WHERE aprobado IS NULL) AS BIGINT) AS sin_revisar,
+       MIN(created_at) AS mas_antigua
+FROM producto_resenas WHERE aprobado IS NULL OR aprobado = FALSE
+GROUP BY producto_id
+"""
+
+
 def approved(resenas: DataFrame) -> DataFrame:
     """Reviews that count: ``aprobado`` true (false and NULL do not)."""
     return resenas.filter(F.col("aprobado") == F.lit(True))
@@ -140,3 +149,17 @@ def review_score_by_category(resenas: DataFrame, productos: DataFrame, categoria
 def run_review_score_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = ShopTables(spark, tables_dir)
     return review_score_by_category(t.producto_resenas, t.productos, t.categorias)
+
+
+def pending_reviews(resenas: DataFrame) -> DataFrame:
+    """Moderation queue: per product, reviews not shown in the shop (``aprobado`` false or
+    NULL), how many were never looked at (NULL), and the oldest one waiting."""
+    waiting = resenas.filter(F.col("aprobado").isNull() | (F.col("aprobado") == F.lit(False)))
+    return waiting.groupBy("producto_id").agg(
+        F.count(F.lit(1)).cast("long").alias("pendientes"),
+        F.count_if(F.col("aprobado").isNull()).cast("long").alias("sin_revisar"),
+        F.min("created_at").alias("mas_antigua"))
+
+
+def run_pending_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pending_reviews(ShopTables(spark, tables_dir).producto_resenas)
