@@ -1 +1 @@
-"""Reusable DataFrame operators: ranking, lookups, table changes, references and hierarchies."""
+"""Reusable DataFrame operators: ranking, lookups, table changes, foreign keys and hierarchies."""

@@ -104,7 +104,7 @@ TABLES: dict[str, T.StructType] = {
     "solicitudes": SOLICITUDES,
 }
 
-# Tables whose size does not grow with the business (reference data).
+# Lookup tables whose size does not grow with the business.
 FIXED_TABLES = ("categorias", "marcas", "impresoras", "atributos")
 
 # The shop's tables with an ``id`` primary key, in dependency order.
