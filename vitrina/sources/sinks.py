@@ -1,7 +1,7 @@
 """Writing job results: each run writes a new version folder, never over its own input.
 
 Parquet cannot be overwritten while it is being read, so a job that changes a table writes
-``<root>/<table>/v=<version>`` and readers take the newest complete version.
+``<root>/<table>/version=<version>`` and readers take the newest complete version.
 """
 
 from __future__ import annotations
@@ -10,6 +10,9 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Name of the folder level that holds the version of a written table.
+VERSION_KEY = "vitrina_version"
+
 
 def new_version() -> str:
     return time.strftime("%Y%m%dT%H%M%S") + f"{time.time_ns() % 1_000_000:06d}"
@@ -18,7 +21,7 @@ def new_version() -> str:
 def write_version(df: DataFrame, root: str, table: str, version: str | None = None,
                   partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new version of ``table`` under ``root``; return the folder written."""
-    path = f"{root.rstrip('/')}/{table}/v={version or new_version()}"
+    path = f"{root.rstrip('/')}/{table}/{VERSION_KEY}={version or new_version()}"
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -37,6 +40,7 @@ def latest_version(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Read the newest version written by :func:`write_version`."""
     from pyspark.sql import functions as F
 
-    every = spark.read.parquet(f"{root.rstrip('/')}/{table}")
-    newest = every.select(F.max("v")).first()[0]
-    return every.filter(F.col("v") == newest).drop("v")
+    every = (spark.read.option("basePath", f"{root.rstrip('/')}/{table}")
+             .parquet(f"{root.rstrip('/')}/{table}/{VERSION_KEY}=*"))
+    newest = every.agg(F.max(VERSION_KEY)).scalar()
+    return every.filter(F.col(VERSION_KEY) == newest).drop(VERSION_KEY)
