@@ -197,3 +197,12 @@ def test_replace_rows_keeps_image_when_none_sent(spark):
     assert rows(out) == rows(spark.createDataFrame([(1, "A", "img1"), (2, "B", "new")],
                                                    "id long, nombre string, imagen string"))
     assert [r.id for r in missing.collect()] == [9]
+
+
+def test_create_rows_fresh_ids_slugs_and_unique_names(spark):
+    from vitrina.plans.categories import create_rows
+
+    target = spark.createDataFrame([(4, "Velas"), (9, "Hogar")], "id int, nombre string")
+    batch = spark.createDataFrame([("Velas",), ("Árbol Ñandú",), ("Lámparas",), ("Lámparas",), (None,)], "nombre string")
+    got = sorted(tuple(r) for r in create_rows(target, batch, with_slug=True).collect())
+    assert got == [(10, "Lámparas", "lmparas"), (11, "Árbol Ñandú", "rbol-and")]
