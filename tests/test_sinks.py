@@ -37,3 +37,12 @@ def test_command_line_runner(spark):
     assert main(["fairs.fair_inventory", os.path.join(data_root(), "sf0.001"), out]) == 0
     assert spark.read.parquet(out).count() == fairs.run_fair_inventory(
         spark, os.path.join(data_root(), "sf0.001")).count()
+
+
+def test_rejected_requests_carry_code_and_message(spark):
+    from vitrina.sources import requests as rq
+    from vitrina.sources.tables import read_table
+
+    _, _, rejected = rq.payload_validation(read_table(spark, os.path.join(data_root(), "odd"), "solicitudes"))
+    got = {(r.codigo, r.mensaje) for r in rejected.select("codigo", "mensaje").distinct().collect()}
+    assert got and all(m == rq.REJECTION_MESSAGES[c] for c, m in got)

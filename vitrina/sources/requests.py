@@ -23,6 +23,24 @@ VALIDATE_ROUTE = "/api/usuario/validar"
 # Roles a role change may set.
 ALLOWED_ROLES = ("user", "admin", "webmaster")
 
+# Message stored with each rejection code.
+REJECTION_MESSAGES = {
+    "json": "el cuerpo no es un objeto JSON",
+    "feria_id": "falta el id de la feria",
+    "ventas": "las ventas deben ser una lista",
+    "productos": "los productos deben ser una lista",
+    "clave": "falta el id o el e-mail del usuario",
+    "rol": "falta el rol",
+    "rol_invalido": "rol no permitido",
+    "email": "falta el e-mail",
+    "vacio": "no hay campos para actualizar",
+}
+
+
+def rejection_message(code: Column) -> Column:
+    """Human-readable message for a rejection code."""
+    return F.create_map(*[x for k, v in REJECTION_MESSAGES.items() for x in (F.lit(k), F.lit(v))])[code]
+
 
 def distinct_requests(solicitudes: DataFrame) -> DataFrame:
     """Each logged request once: rows shipped twice are exact copies."""
@@ -108,7 +126,8 @@ def payload_validation(solicitudes: DataFrame) -> tuple[DataFrame, DataFrame, Da
                .withColumn("codigo", validation_code(F.col("metodo"), F.col("ruta"), F.col("_body")))
                .drop("_body"))
     valid = checked.filter(F.col("codigo").isNull()).drop("codigo")
-    rejected = checked.filter(F.col("codigo").isNotNull())
+    rejected = (checked.filter(F.col("codigo").isNotNull())
+                       .withColumn("mensaje", rejection_message(F.col("codigo"))))
     report = checked.select("solicitud_id", "ruta", F.col("codigo").isNull().alias("valido"), "codigo")
     return report, valid, rejected
 
@@ -127,7 +146,8 @@ def sale_lines(solicitudes: DataFrame) -> tuple[DataFrame, DataFrame]:
 def sale_lines_of(reqs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """:func:`sale_lines` for requests already restricted to the sales route."""
     coded = with_body(reqs).withColumn("motivo", validation_code(F.col("metodo"), F.col("ruta"), F.col("_body")))
-    rejected = coded.filter(F.col("motivo").isNotNull()).drop("_body")
+    rejected = (coded.filter(F.col("motivo").isNotNull()).drop("_body")
+                     .withColumn("mensaje", rejection_message(F.col("motivo"))))
     m = F.col("_body")
     lines = (coded.filter(F.col("motivo").isNull())
                   .select("solicitud_id", "recibido_en",
