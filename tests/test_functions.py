@@ -64,3 +64,43 @@ def test_flag_text(spark):
     got = [r.f for r in spark.createDataFrame([("true",), ("1",), ("TRUE",), (None,)], "v string")
            .select(text.flag_text("v").alias("f")).collect()]
     assert got == [True, False, False, None]
+
+
+# White space as JavaScript's \s understands it.
+JS_SPACE = ("\t\n\x0b\x0c\r \u00a0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+            + "\u2028\u2029\u202f\u205f\u3000\ufeff")
+
+
+def slug_v1_py(s):
+    import re
+
+    kept = "".join(ch for ch in s.lower() if ch in "abcdefghijklmnopqrstuvwxyz0123456789-" or ch in JS_SPACE)
+    return re.sub("-+", "-", re.sub("[" + re.escape(JS_SPACE) + "]+", "-", kept))
+
+
+def slug_v2_py(s, i):
+    import re
+
+    kept = "".join(ch for ch in s.lower() if ch in "abcdefghijklmnopqrstuvwxyz0123456789" or ch in JS_SPACE)
+    return re.sub("[" + re.escape(JS_SPACE) + "]+", "-", kept) + f"-{i}"
+
+
+def test_slugs_match_plain_python_on_generated_names(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    # Generated names: Latin letters with and without accents, digits, every kind of white
+    # space, dashes, wildcards and an emoji.
+    alphabet = st.sampled_from(list("abcXYZáéíóúÁÉÑñüÜ09-_%") + list(JS_SPACE) + ["🦉", "ß"])
+    names = st.lists(st.text(alphabet, max_size=30), min_size=50, max_size=50)
+
+    @settings(max_examples=4, deadline=None)
+    @given(names)
+    def check(batch):
+        df = spark.createDataFrame([(i, s) for i, s in enumerate(batch)], "id long, nombre string")
+        got = df.select("id", text.slug_v1("nombre").alias("a"), text.slug_v2("nombre", "id").alias("b")).collect()
+        for r in got:
+            assert r.a == slug_v1_py(batch[r.id])
+            assert r.b == slug_v2_py(batch[r.id], r.id)
+
+    check()

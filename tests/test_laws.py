@@ -206,3 +206,15 @@ def test_create_rows_fresh_ids_slugs_and_unique_names(spark):
     batch = spark.createDataFrame([("Velas",), ("Árbol Ñandú",), ("Lámparas",), ("Lámparas",), (None,)], "nombre string")
     got = sorted(tuple(r) for r in create_rows(target, batch, with_slug=True).collect())
     assert got == [(10, "Lámparas", "lmparas"), (11, "Árbol Ñandú", "rbol-and")]
+
+
+def test_product_detail_never_duplicates_products(spark):
+    from vitrina.plans.catalog import product_detail, run_wide_catalog
+
+    wide = run_wide_catalog(spark, tables_at("odd"))
+    dims = spark.createDataFrame([(1, 2.0, 3.0, 4.0, 1), (1, 5.0, 6.0, 7.0, 1), (2, 1.0, 1.0, 1.0, 2)],
+                                 "producto_id long, largo double, ancho double, alto double, scale int")
+    out = product_detail(wide, dims)
+    assert out.count() == wide.count()
+    got = {r.id: (r.largo, r.scale) for r in out.filter(F.col("id").isin(1, 2, 3)).collect()}
+    assert got[1] == (2.0, 1) and got[2] == (1.0, 2) and got.get(3, (None, None)) == (None, None)
