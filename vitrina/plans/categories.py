@@ -50,6 +50,7 @@ def category_parent_names(categorias: DataFrame) -> DataFrame:
 
 
 def run_category_parent_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every category with its direct parent's name."""
     return category_parent_names(read_table(spark, tables_dir, "categorias"))
 
 
@@ -68,6 +69,7 @@ def active_product_guard_counts(productos: DataFrame) -> DataFrame:
 
 
 def run_active_product_guard_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active products per category and per brand (the delete guard)."""
     return active_product_guard_counts(read_table(spark, tables_dir, "productos"))
 
 
@@ -83,6 +85,7 @@ def category_product_counts(categorias: DataFrame, productos: DataFrame) -> Data
 
 
 def run_category_product_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active categories with parent name and active product counts."""
     t = ShopTables(spark, tables_dir)
     return category_product_counts(t.categorias, t.productos)
 
@@ -97,6 +100,7 @@ def brand_product_counts(marcas: DataFrame, productos: DataFrame) -> DataFrame:
 
 
 def run_brand_product_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active brands with their active product counts."""
     t = ShopTables(spark, tables_dir)
     return brand_product_counts(t.marcas, t.productos)
 
@@ -159,6 +163,7 @@ def category_ancestry(categorias: DataFrame) -> DataFrame:
 
 
 def run_category_ancestry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Root-to-category path of every category, to any depth, flagging broken chains."""
     return category_ancestry(read_table(spark, tables_dir, "categorias"))
 
 
@@ -177,6 +182,7 @@ def category_subtree_product_counts(categorias: DataFrame, productos: DataFrame)
 
 
 def run_category_subtree_product_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active products per category, directly and through all sub-categories."""
     t = ShopTables(spark, tables_dir)
     return category_subtree_product_counts(t.categorias, t.productos)
 

@@ -141,6 +141,7 @@ def fair_inventory(allotments: DataFrame, productos: DataFrame, ventas: DataFram
 
 
 def run_fair_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stock position of every allotted product at every fair."""
     t = ShopTables(spark, tables_dir)
     return fair_inventory(t.feria_productos, t.productos, t.ventas_feria)
 
@@ -177,6 +178,7 @@ def newest_first(rollup: DataFrame) -> DataFrame:
 
 
 def run_fair_sales_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales count, units, revenue and mean price per fair."""
     t = ShopTables(spark, tables_dir)
     return fair_sales_rollup(t.ferias, t.ventas_feria)
 
@@ -211,6 +213,7 @@ def fair_dashboard(ferias: DataFrame, ventas: DataFrame, allotments: DataFrame,
 
 
 def run_fair_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per fair: sales figures and remaining stock and its value."""
     t = ShopTables(spark, tables_dir)
     return fair_dashboard(t.ferias, t.ventas_feria, t.feria_productos, t.productos)
 
@@ -235,6 +238,7 @@ def allotment_lines(allotments: DataFrame, ventas: DataFrame) -> DataFrame:
 
 
 def run_fair_allotment_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allotment rows with every matching sale of the same fair and product."""
     t = ShopTables(spark, tables_dir)
     return allotment_lines(t.feria_productos, t.ventas_feria)
 
@@ -256,6 +260,7 @@ def sales_by_payment_method(ventas: DataFrame) -> DataFrame:
 
 
 def run_sales_by_payment_method(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales per fair and cleaned payment method."""
     return sales_by_payment_method(read_table(spark, tables_dir, "ventas_feria"))
 
 
@@ -281,6 +286,7 @@ def sales_out_of_fair_dates(ventas: DataFrame, ferias: DataFrame) -> DataFrame:
 
 
 def run_sales_out_of_fair_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales dated outside their fair, with the days outside."""
     t = ShopTables(spark, tables_dir)
     return sales_out_of_fair_dates(t.ventas_feria, t.ferias)
 
@@ -296,6 +302,7 @@ def sale_amount_check(ventas: DataFrame) -> DataFrame:
 
 
 def run_sale_amount_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sale rows whose total is not quantity x price or whose quantity is not positive."""
     return sale_amount_check(read_table(spark, tables_dir, "ventas_feria"))
 
 
@@ -305,6 +312,7 @@ def sales_dedup(ventas: DataFrame) -> DataFrame:
 
 
 def run_sales_dedup(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Sales with rows written twice kept once."""
     out = sales_dedup(read_table(spark, tables_dir, "ventas_feria"))
     if out_root:
         from vitrina.sources.sinks import write_version
@@ -323,6 +331,7 @@ def fair_daily_sales(ventas: DataFrame) -> DataFrame:
 
 
 def run_fair_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales, units and revenue per fair and UTC day."""
     return fair_daily_sales(read_table(spark, tables_dir, "ventas_feria"))
 
 
@@ -336,6 +345,7 @@ def approx_distinct_products_per_fair(ventas: DataFrame, rsd: float = 0.01) -> D
 
 
 def run_approx_distinct_products_per_fair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct products sold per fair (HyperLogLog++)."""
     return approx_distinct_products_per_fair(read_table(spark, tables_dir, "ventas_feria"))
 
 
@@ -349,6 +359,7 @@ def approx_sale_quantiles_per_fair(ventas: DataFrame, accuracy: int = 1000) -> D
 
 
 def run_approx_sale_quantiles_per_fair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated median and 90th percentile of sale totals per fair."""
     return approx_sale_quantiles_per_fair(read_table(spark, tables_dir, "ventas_feria"))
 
 
@@ -365,6 +376,7 @@ def top_products(ventas: DataFrame, k: int = 20) -> DataFrame:
 
 
 def run_approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty best-selling products by units."""
     return top_products(read_table(spark, tables_dir, "ventas_feria"))
 
 
@@ -379,6 +391,7 @@ def fair_list(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFram
 
 
 def run_fair_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fairs read with their declared types."""
     return fair_list(spark, tables_dir)[0]
 
 
@@ -427,5 +440,6 @@ def demand_forecast(ventas: DataFrame, allotments: DataFrame, ferias: DataFrame,
 
 
 def run_fair_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected units per active product at its next fair, and a suggested allotment."""
     t = ShopTables(spark, tables_dir)
     return demand_forecast(t.ventas_feria, t.feria_productos, t.ferias, t.productos)

@@ -32,6 +32,7 @@ def payload_report(solicitudes: DataFrame) -> DataFrame:
 
 
 def run_payload_validation(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Every distinct logged request with the first rule it fails."""
     report, valid, rejected = rq.payload_validation(read_table(spark, tables_dir, "solicitudes"))
     if out_root:
         write_version(valid, out_root, "solicitudes_validas")
@@ -72,6 +73,7 @@ def replace_allotments(allotments: DataFrame, latest: DataFrame) -> DataFrame:
 
 
 def run_fair_allotment_replace(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """The allotment table after applying the latest allotment request of each fair."""
     t = ShopTables(spark, tables_dir)
     latest, rejected = allotment_requests(t.solicitudes)
     out = replace_allotments(t.feria_productos, latest)

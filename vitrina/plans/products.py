@@ -54,6 +54,7 @@ def delete_requests(solicitudes: DataFrame) -> DataFrame:
 
 
 def run_product_soft_delete(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Products deactivated by the logged delete requests."""
     t = ShopTables(spark, tables_dir)
     out = soft_delete(t.productos, delete_requests(t.solicitudes))
     if out_root:
@@ -84,6 +85,7 @@ def delete_cascade(tables: dict[str, DataFrame], ids: DataFrame,
 
 
 def run_product_delete_cascade(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Rows removed per table when the logged product deletes cascade."""
     t = ShopTables(spark, tables_dir)
     tables = {name: t[name] for name in ("productos",) + schemas.PRODUCT_CASCADE}
     changed, report = delete_cascade(tables, delete_requests(t.solicitudes))
@@ -141,6 +143,7 @@ def apply_product_patches(productos: DataFrame, valores: DataFrame, patches: Dat
 
 
 def run_product_patch_apply(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Products after applying the logged partial updates."""
     t = ShopTables(spark, tables_dir)
     patches, rejected = product_patches(t.solicitudes)
     patched, new_values, not_found = apply_product_patches(t.productos, t.producto_atributos, patches)
@@ -207,6 +210,7 @@ def create_products(productos: DataFrame, requests: DataFrame) -> tuple[DataFram
 
 
 def run_product_creation_batch(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Products created from logged creation requests, with ids, SKU and slug."""
     t = ShopTables(spark, tables_dir)
     good, rejected = creation_requests(t.solicitudes)
     created, attrs = create_products(t.productos, good)

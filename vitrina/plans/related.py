@@ -66,6 +66,7 @@ def related_products(productos: DataFrame, k: int = 6) -> DataFrame:
 
 
 def run_related_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to six related active products per active product."""
     return related_products(ShopTables(spark, tables_dir).productos)
 
 
@@ -108,6 +109,7 @@ def product_documents(productos: DataFrame, categorias: DataFrame, marcas: DataF
 
 
 def run_product_detail_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One nested document per product: names, attributes, reviews, rating."""
     t = ShopTables(spark, tables_dir)
     return product_documents(t.productos, t.categorias, t.marcas, t.impresoras, t.producto_atributos,
                              t.atributos, t.producto_resenas)

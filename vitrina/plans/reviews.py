@@ -84,6 +84,7 @@ def product_ratings(productos: DataFrame, resenas: DataFrame) -> DataFrame:
 
 
 def run_product_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approved mean score and count per product."""
     t = ShopTables(spark, tables_dir)
     return product_ratings(t.productos, t.producto_resenas)
 
@@ -107,6 +108,7 @@ def product_rating_text(productos: DataFrame, resenas: DataFrame) -> DataFrame:
 
 
 def run_product_rating_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approved mean per product as one-decimal text."""
     t = ShopTables(spark, tables_dir)
     return product_rating_text(t.productos, t.producto_resenas)
 
@@ -128,6 +130,7 @@ def review_pages(resenas: DataFrame, usuarios: DataFrame, limite: int = 10) -> D
 
 
 def run_review_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approved reviews per product, newest first, numbered in pages of ten."""
     t = ShopTables(spark, tables_dir)
     return review_pages(t.producto_resenas, t.usuarios)
 
@@ -147,6 +150,7 @@ def review_score_by_category(resenas: DataFrame, productos: DataFrame, categoria
 
 
 def run_review_score_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approved review count and mean per product category."""
     t = ShopTables(spark, tables_dir)
     return review_score_by_category(t.producto_resenas, t.productos, t.categorias)
 
@@ -162,4 +166,5 @@ def pending_reviews(resenas: DataFrame) -> DataFrame:
 
 
 def run_pending_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews waiting for approval per product."""
     return pending_reviews(ShopTables(spark, tables_dir).producto_resenas)

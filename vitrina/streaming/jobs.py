@@ -189,6 +189,7 @@ def run_sales_intake_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_stock_position_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the stock-position stream over the sales to the end; its latest result."""
     t = ShopTables(spark, tables_dir)
     work = job_dir(spark, "stock_position_stream")
     stock_position_stream(spark, tables_dir, t.feria_productos, t.productos, f"{work}/out",
@@ -197,6 +198,7 @@ def run_stock_position_stream(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def run_fair_revenue_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the per-fair revenue stream over the sales to the end; its latest result."""
     t = ShopTables(spark, tables_dir)
     work = job_dir(spark, "fair_revenue_stream")
     fair_revenue_stream(spark, tables_dir, t.ferias, f"{work}/out", f"{work}/checkpoint",
@@ -205,6 +207,7 @@ def run_fair_revenue_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_last_login_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the last-login stream over the request log to the end; its latest result."""
     t = ShopTables(spark, tables_dir)
     work = job_dir(spark, "last_login_stream")
     last_login_stream(spark, tables_dir, t.usuarios, f"{work}/out", f"{work}/checkpoint",
