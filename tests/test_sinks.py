@@ -6,7 +6,7 @@ import tempfile
 from conftest import data_root
 from vitrina.__main__ import jobs, main
 from vitrina.plans import fairs, intake
-from vitrina.sources.sinks import latest_version, write_version
+from vitrina.sources.sinks import latest_version, read_appended, write_version
 
 
 def test_versions_never_overwrite_and_latest_wins(spark):
@@ -17,6 +17,9 @@ def test_versions_never_overwrite_and_latest_wins(spark):
     p2 = write_version(second, root, "t", version="20260102T000000000001")
     assert p1 != p2 and os.path.isdir(p1) and os.path.isdir(p2)
     assert sorted(tuple(r) for r in latest_version(spark, root, "t").collect()) == [(1, "b"), (2, "c")]
+    # A version whose write never completed is not recorded, so it is never read.
+    second.write.parquet(f"{root}/t/vitrina_version=20270101T000000000001")
+    assert sorted(tuple(r) for r in latest_version(spark, root, "t").collect()) == [(1, "b"), (2, "c")]
 
 
 def test_jobs_write_their_steps(spark):
@@ -26,8 +29,9 @@ def test_jobs_write_their_steps(spark):
     stored = latest_version(spark, root, "ventas_feria")
     assert stored.count() == dedup.count() == stored.distinct().count()
     lines = intake.run_sales_intake_batch(spark, tables, out_root=root)
-    assert spark.read.parquet(f"{root}/lineas_venta").count() == lines.count()
-    assert spark.read.parquet(f"{root}/solicitudes_rechazadas").count() > 0
+    intake.run_sales_intake_batch(spark, tables, out_root=root)
+    assert read_appended(spark, root, "lineas_venta").count() == lines.count()
+    assert read_appended(spark, root, "solicitudes_rechazadas").count() > 0
 
 
 def test_command_line_runner(spark):
@@ -46,3 +50,19 @@ def test_rejected_requests_carry_code_and_message(spark):
     _, _, rejected = rq.payload_validation(read_table(spark, os.path.join(data_root(), "odd"), "solicitudes"))
     got = {(r.codigo, r.mensaje) for r in rejected.select("codigo", "mensaje").distinct().collect()}
     assert got and all(m == rq.REJECTION_MESSAGES[c] for c, m in got)
+
+
+def test_migrations_write_every_step(spark):
+    from vitrina.plans import attributes, migration, quality
+
+    tables = os.path.join(data_root(), "odd")
+    root = tempfile.mkdtemp(prefix="migration-")
+    profile = migration.run_catalog_migration(spark, tables, out_root=root).first()
+    assert latest_version(spark, root, "productos").count() == profile.total
+    assert read_appended(spark, root, "producto_atributos_migrados").count() == \
+        attributes.run_eav_unpivot(spark, tables).count()
+    assert latest_version(spark, root, "cobertura_atributos").count() > 0
+    after = quality.run_orphan_repair_migration(spark, tables, out_root=root)
+    assert after.count() == 12
+    for step in ("huerfanos_antes", "filas_borradas", "integridad", "ventas_feria"):
+        assert latest_version(spark, root, step).count() > 0

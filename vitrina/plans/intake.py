@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from vitrina.operators.changes import latest_per_key, replace_children
 from vitrina.sources import requests as rq
-from vitrina.sources.sinks import append_rows, write_version
+from vitrina.sources.sinks import append_rows, batch_of, write_version
 from vitrina.sources.tables import ShopTables, read_table
 
 
@@ -22,8 +22,8 @@ def run_sales_intake_batch(spark: SparkSession, tables_dir: str, out_root: str |
     with ``out_root`` the lines are appended to the sales sink and rejects quarantined."""
     lines, rejected = sales_intake(read_table(spark, tables_dir, "solicitudes"))
     if out_root:
-        append_rows(rejected, out_root, "solicitudes_rechazadas")
-        append_rows(lines, out_root, "lineas_venta")
+        append_rows(rejected, out_root, "solicitudes_rechazadas", batch_of(tables_dir, "sales_intake_batch"))
+        append_rows(lines, out_root, "lineas_venta", batch_of(tables_dir, "sales_intake_batch"))
     return lines
 
 
@@ -78,7 +78,7 @@ def run_fair_allotment_replace(spark: SparkSession, tables_dir: str, out_root: s
     latest, rejected = allotment_requests(t.solicitudes)
     out = replace_allotments(t.feria_productos, latest)
     if out_root:
-        append_rows(rejected, out_root, "solicitudes_rechazadas")
+        append_rows(rejected, out_root, "solicitudes_rechazadas", batch_of(tables_dir, "fair_allotment_replace"))
         write_version(out, out_root, "feria_productos")
     return out
 

@@ -1,46 +1,71 @@
-"""Writing job results: each run writes a new version folder, never over its own input.
+"""Writing job results safely: new versions never overwrite their input, readers only see
+complete versions, and appends can be replayed without duplicating rows.
 
 Parquet cannot be overwritten while it is being read, so a job that changes a table writes
-``<root>/<table>/version=<version>`` and readers take the newest complete version.
+``<root>/<table>/vitrina_version=<version>``. Only after that write has committed is the
+version recorded in ``<root>/<table>.versions``; :func:`latest_version` reads the newest
+recorded one, so a job that died half-way never becomes visible.
+
+Appends name the batch they belong to: ``<root>/<table>/lote=<batch>`` is written in
+overwrite mode, so running the same batch again rewrites its own rows instead of adding a
+second copy.
 """
 
 from __future__ import annotations
 
+import hashlib
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Name of the folder level that holds the version of a written table.
 VERSION_KEY = "vitrina_version"
+# Name of the folder level that holds the batch of an appended table.
+BATCH_KEY = "lote"
 
 
 def new_version() -> str:
     return time.strftime("%Y%m%dT%H%M%S") + f"{time.time_ns() % 1_000_000:06d}"
 
 
+def batch_of(*parts: str) -> str:
+    """A stable batch name for the inputs of a run (same inputs, same batch)."""
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+
+
 def write_version(df: DataFrame, root: str, table: str, version: str | None = None,
                   partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new version of ``table`` under ``root``; return the folder written."""
-    path = f"{root.rstrip('/')}/{table}/{VERSION_KEY}={version or new_version()}"
+    version = version or new_version()
+    base = root.rstrip("/")
+    path = f"{base}/{table}/{VERSION_KEY}={version}"
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    marker = df.sparkSession.createDataFrame([(version, path)], "version string, path string")
+    marker.withColumn("escrito_en", F.current_timestamp()).write.mode("append").parquet(f"{base}/{table}.versions")
     return path
 
 
-def append_rows(df: DataFrame, root: str, table: str) -> str:
-    """Append rows to an append-only table folder."""
-    path = f"{root.rstrip('/')}/{table}"
-    df.write.mode("append").parquet(path)
-    return path
+def latest_version(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Read the newest complete version written by :func:`write_version`."""
+    base = root.rstrip("/")
+    newest = spark.read.parquet(f"{base}/{table}.versions").agg(F.max("version")).first()[0]
+    if newest is None:
+        raise FileNotFoundError(f"no complete version of {table} under {root}")
+    return spark.read.parquet(f"{base}/{table}/{VERSION_KEY}={newest}")
 
 
-def latest_version(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Read the newest version written by :func:`write_version`."""
-    from pyspark.sql import functions as F
+def append_rows(df: DataFrame, root: str, table: str, batch: str | None = None) -> str:
+    """Add the rows of one batch to an append-only table; replaying a batch replaces its
+    own rows. Without ``batch`` a fresh one is used."""
+    path = f"{root.rstrip('/')}/{table}/{BATCH_KEY}={batch or new_version()}"
+    df.write.mode("overwrite").parquet(path)
+    return path
+
 
-    every = (spark.read.option("basePath", f"{root.rstrip('/')}/{table}")
-             .parquet(f"{root.rstrip('/')}/{table}/{VERSION_KEY}=*"))
-    newest = every.agg(F.max(VERSION_KEY)).scalar()
-    return every.filter(F.col(VERSION_KEY) == newest).drop(VERSION_KEY)
+def read_appended(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Every batch of an append-only table, without the batch column."""
+    return spark.read.parquet(f"{root.rstrip('/')}/{table}").drop(BATCH_KEY)
