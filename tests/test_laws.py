@@ -218,3 +218,14 @@ def test_product_detail_never_duplicates_products(spark):
     assert out.count() == wide.count()
     got = {r.id: (r.largo, r.scale) for r in out.filter(F.col("id").isin(1, 2, 3)).collect()}
     assert got[1] == (2.0, 1) and got[2] == (1.0, 2) and got.get(3, (None, None)) == (None, None)
+
+
+def test_left_join_nullable_equals_left_join(spark):
+    from vitrina.operators.joins import left_join_nullable
+
+    left = spark.createDataFrame([(1, 10), (2, None), (3, 11), (4, None), (5, 99)], "id long, k long")
+    right = spark.createDataFrame([(10, "a"), (11, "b"), (11, "c")], "rk long, v string")
+    got = left_join_nullable(left, right, "k", "rk")
+    want = left.join(right, left["k"] == right["rk"], "left").select("id", "k", "v")
+    assert got.columns == ["id", "k", "v"]
+    assert rows(got) == rows(want)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrina.operators.joins import left_join_nullable
 from vitrina.operators.ranking import row_numbers
 from vitrina.sources.tables import ShopTables
 
@@ -117,11 +118,10 @@ def review_pages(resenas: DataFrame, usuarios: DataFrame, limite: int = 10) -> D
     """Approved reviews per product, newest first, numbered and cut into pages.
 
     Positions come from :func:`row_numbers`, so a product with a large share of all
-    reviews is numbered by many tasks, not one.
+    reviews is numbered by many tasks, not one; reviews without a user skip the user join.
     """
     u = usuarios.select(F.col("id").alias("_u_id"), F.col("nombre").alias("usuario_nombre"))
-    r = approved(resenas)
-    named = r.join(u, r["usuario_id"] == u["_u_id"], "left").drop("_u_id")
+    named = left_join_nullable(approved(resenas), u, "usuario_id", "_u_id")
     ranked = row_numbers(named, [F.col("created_at").desc_nulls_last(), F.col("id").desc()],
                          partition_by=["producto_id"], name="posicion")
     return ranked.select("producto_id", "id", "nombre_cliente", "calificacion", "comentario", "created_at",
