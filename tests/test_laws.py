@@ -229,3 +229,15 @@ def test_left_join_nullable_equals_left_join(spark):
     want = left.join(right, left["k"] == right["rk"], "left").select("id", "k", "v")
     assert got.columns == ["id", "k", "v"]
     assert rows(got) == rows(want)
+
+
+def test_fair_inventory_for_chosen_fairs_and_page_sizes(spark):
+    from vitrina.plans import fairs, reviews
+
+    t = ShopTables(spark, tables_at("odd"))
+    every = fairs.fair_inventory(t.feria_productos, t.productos, t.ventas_feria)
+    some = fairs.fair_inventory(t.feria_productos, t.productos, t.ventas_feria, feria_ids=[1, 3])
+    assert rows(some) == rows(every.filter(F.col("feria_id").isin(1, 3)))
+    pages = reviews.review_pages(t.producto_resenas, t.usuarios, limite=3)
+    assert pages.filter(F.col("pagina") != F.ceil(F.col("posicion") / 3)).count() == 0
+    assert catalog.featured_products(t.productos, t.categorias, t.marcas, n=3).count() <= 3
