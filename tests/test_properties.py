@@ -91,3 +91,72 @@ def test_related_products_equals_all_pairs(spark, products, k):
             want[(a[0], r)] = (b, -s)
     got = {(r.producto_id, r.rango): (r.relacionado_id, r.puntaje) for r in related_products(df, k).collect()}
     assert got == want
+
+
+field_values = st.one_of(st.none(), st.sampled_from(["x", "y", "7"]))
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(1, 4), st.dictionaries(st.sampled_from(["nombre", "stock", "otro"]),
+                                                              field_values, max_size=3)),
+                min_size=1, max_size=15))
+def test_apply_patches_equals_sequential(spark, patches):
+    from vitrina.operators.changes import apply_patches
+
+    target = spark.createDataFrame([(1, "a", 1, None), (2, "b", 2, None), (3, None, None, None)],
+                                   "id long, nombre string, stock int, ts long")
+    rows = [(i, seq, campos) for seq, (i, campos) in enumerate(patches)]
+    p = spark.createDataFrame(rows, "id long, seq long, campos map<string,string>")
+    got = {r.id: (r.nombre, r.stock, r.ts) for r in apply_patches(
+        target, p, "id", {"nombre": "string", "stock": "int"}, ["seq"], touch="ts", when_col="seq").collect()}
+    state = {1: ["a", 1, None], 2: ["b", 2, None], 3: [None, None, None]}
+    for i, seq, campos in rows:
+        if i not in state:
+            continue
+        touched = False
+        if "nombre" in campos:
+            state[i][0] = campos["nombre"]
+            touched = True
+        if "stock" in campos:
+            v = campos["stock"]
+            state[i][1] = int(v) if v is not None and v.isdigit() else None
+            touched = True
+        if touched:
+            state[i][2] = seq
+    assert got == {i: tuple(v) for i, v in state.items()}
+
+
+@SETTINGS
+@given(st.dictionaries(st.integers(1, 6), st.integers(0, 3), min_size=1, max_size=6),
+       st.lists(st.tuples(st.integers(1, 8), st.integers(0, 3)), min_size=1, max_size=20), st.randoms())
+def test_upsert_equals_dict_semantics(spark, base, changes, rnd):
+    from vitrina.operators.changes import upsert
+
+    seqs = list(range(len(changes)))
+    rnd.shuffle(seqs)
+    rows = [(i, v, seq) for (i, v), seq in zip(changes, seqs)]
+    target = spark.createDataFrame(list(base.items()), "id long, v long")
+    got = {r.id: r.v for r in upsert(target, spark.createDataFrame(rows, "id long, v long, seq long"),
+                                      ["id"], "seq").collect()}
+    want = dict(base)
+    for i, v, _ in sorted(rows, key=lambda r: r[2]):
+        want[i] = v
+    assert got == want
+
+
+@SETTINGS
+@given(st.lists(st.text(st.sampled_from(list("abcáÁñÑ _%xyz")), max_size=12), min_size=1, max_size=30),
+       st.text(st.sampled_from(list("abÁñ_% ")), min_size=1, max_size=4))
+def test_text_search_equals_python_like(spark, texts, term):
+    import re
+
+    from vitrina.functions.text import ACCENTED, UNACCENTED
+    from vitrina.plans.catalog import text_search
+
+    fold = str.maketrans(ACCENTED, UNACCENTED)
+    pattern = "".join(".*" if ch == "%" else "." if ch == "_" else re.escape(ch) for ch in term.lower().translate(fold))
+    df = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(texts)],
+                               "id long, nombre string, descripcion_corta string, descripcion_larga string, sku string")
+    got = {r.id for r in text_search(df, term).collect()}
+    want = {i for i, t in enumerate(texts) if re.search(pattern, t.lower().translate(fold), re.S)}
+    assert got == want
