@@ -370,7 +370,9 @@ def test_demand_forecast_brute_force(spark, tables):
         mean = sum(u for _, _, u in xs) / len(xs)
         latest = sorted(xs, key=lambda t: (t[0] is not None, t[0] or 0, t[1]), reverse=True)[:3]
         pred = 0.5 * mean + 0.5 * sum(u for _, _, u in latest) / len(latest)
-        expected[p["id"]] = (len(xs), round(pred, 2), math.ceil(round(pred * 1.2, 9)))
+        units = sorted(u for _, _, u in xs)
+        p90 = units[max(math.ceil(0.9 * len(units)) - 1, 0)]
+        expected[p["id"]] = (len(xs), round(pred, 2), math.ceil(round(max(pred * 1.2, p90), 9)))
     got = {r.producto_id: (r.ferias_observadas, r.unidades_previstas, r.asignacion_sugerida)
            for r in fairs.run_fair_demand_forecast(spark, tables).collect()}
     assert got.keys() == expected.keys()

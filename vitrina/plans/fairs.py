@@ -408,8 +408,9 @@ def demand_forecast(ventas: DataFrame, allotments: DataFrame, ferias: DataFrame,
 
     Every fair where the product was allotted or sold is one observation (units sold there,
     0 when allotted but unsold). The forecast blends the product's mean over all its fairs
-    with the mean over its ``recent`` latest fairs; ``sugerido`` is the allotment that covers
-    the forecast with a safety ``margin``.
+    with the mean over its ``recent`` latest fairs. ``asignacion_sugerida`` sizes the
+    allotment to cover the forecast with a safety ``margin`` and at least the product's 90th
+    percentile of units per fair, since fairs differ widely in how much they sell.
 
     A best seller is present at every fair, so the latest fairs are picked with a
     ``row_number() <= recent`` filter, which Spark limits per group inside each map task
@@ -426,6 +427,7 @@ def demand_forecast(ventas: DataFrame, allotments: DataFrame, ferias: DataFrame,
     overall = obs.groupBy("producto_id").agg(
         F.count(F.lit(1)).alias("ferias_observadas"),
         F.avg("unidades").alias("promedio_unidades"),
+        F.percentile_approx("unidades", 0.9, 1000).alias("p90_unidades"),
         F.max("fecha_inicio").alias("ultima_feria"))
     w = Window.partitionBy("producto_id").orderBy(F.col("fecha_inicio").desc_nulls_last(),
                                                   F.col("feria_id").desc())
@@ -436,7 +438,8 @@ def demand_forecast(ventas: DataFrame, allotments: DataFrame, ferias: DataFrame,
     return (active.join(overall, "producto_id", "inner")
                   .join(latest, "producto_id", "inner")
                   .withColumn("unidades_previstas", F.round(pred, 2))
-                  .withColumn("asignacion_sugerida", F.ceil(pred * F.lit(margin)).cast("long")))
+                  .withColumn("asignacion_sugerida",
+                              F.ceil(F.greatest(pred * F.lit(margin), F.col("p90_unidades"))).cast("long")))
 
 
 def run_fair_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
