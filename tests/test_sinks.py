@@ -66,3 +66,25 @@ def test_migrations_write_every_step(spark):
     assert after.count() == 12
     for step in ("huerfanos_antes", "filas_borradas", "integridad", "ventas_feria"):
         assert latest_version(spark, root, step).count() > 0
+
+
+def test_batch_change_jobs_write_new_tables(spark):
+    from vitrina.plans import categories, products
+
+    tables = os.path.join(data_root(), "odd")
+    root = tempfile.mkdtemp(prefix="changes-")
+    ids = spark.createDataFrame([(1,), (2,), (9999,)], "id int")
+    outcome = {r.id: r.resultado for r in categories.guarded_delete_job(spark, tables, ids, "marcas", root).collect()}
+    stored = {r.id: r.activo for r in latest_version(spark, root, "marcas").collect()}
+    assert outcome[9999] == "no_encontrado"
+    assert all(stored[i] is False for i, res in outcome.items() if res == "desactivado")
+    changes = spark.createDataFrame([(2, "Otra")], "id int, nombre_nuevo string")
+    categories.rename_job(spark, tables, changes, root)
+    assert latest_version(spark, root, "categorias").filter("id = 2").first().slug == "otra"
+    batch = spark.createDataFrame([("Nueva X", "nueva-x", 1)], "nombre string, slug string, o int")
+    assert categories.seed_job(spark, tables, batch, "o", root).count() == 1
+    assert read_appended(spark, root, "categorias_semilla").count() == 1
+    p = spark.read.parquet(os.path.join(tables, "productos.parquet"))
+    ch = p.filter("id = 5").withColumn("stock_actual", p["stock_actual"] * 0 + 42).withColumn("seq", p["id"] * 0)
+    products.upsert_job(spark, tables, ch, out_root=root)
+    assert latest_version(spark, root, "productos").filter("id = 5").first().stock_actual == 42

@@ -205,3 +205,43 @@ def create_rows(target: DataFrame, batch: DataFrame, with_slug: bool = False,
     if with_slug:
         out = out.withColumn("slug", name_slug(F.col(name_col)))
     return out.select("id", *[c for c in out.columns if c != "id"])
+
+
+def guarded_delete_job(spark: SparkSession, tables_dir: str, requested: DataFrame, table: str = "categorias",
+                       out_root: str | None = None) -> DataFrame:
+    """Deactivate the requested categories (``table="categorias"``) or brands (``"marcas"``),
+    refusing those with active products; with ``out_root`` the updated table is written as a
+    new version. Returns one outcome row per requested id."""
+    from vitrina.sources.sinks import write_version
+
+    t = ShopTables(spark, tables_dir)
+    fk = {"categorias": "categoria_id", "marcas": "marca_id"}[table]
+    new_table, outcome = guarded_soft_delete(t[table], requested, t.productos, fk)
+    if out_root:
+        write_version(new_table, out_root, table)
+    return outcome
+
+
+def rename_job(spark: SparkSession, tables_dir: str, changes: DataFrame, out_root: str | None = None) -> DataFrame:
+    """Apply (id, nombre_nuevo) renames to the categories; with ``out_root`` the updated
+    table is written as a new version. Returns the renamed table."""
+    from vitrina.sources.sinks import write_version
+
+    out = rename_categories(ShopTables(spark, tables_dir).categorias, changes)
+    if out_root:
+        write_version(out, out_root, "categorias")
+    return out
+
+
+def seed_job(spark: SparkSession, tables_dir: str, batch: DataFrame, order_col: str,
+             out_root: str | None = None) -> DataFrame:
+    """Insert seed categories whose name and slug are both new (first of the batch wins);
+    with ``out_root`` they are appended to the categories. Returns the inserted rows."""
+    from vitrina.operators.changes import insert_if_absent
+    from vitrina.sources.sinks import append_rows, batch_of
+
+    inserted = insert_if_absent(ShopTables(spark, tables_dir).categorias, batch, [["nombre"], ["slug"]],
+                                order_col=order_col)
+    if out_root:
+        append_rows(inserted, out_root, "categorias_semilla", batch_of(tables_dir, "seed"))
+    return inserted

@@ -251,3 +251,13 @@ def update_fairs(ferias: DataFrame, forms: DataFrame) -> tuple[DataFrame, DataFr
 def audit_diff(before: DataFrame, after: DataFrame) -> DataFrame:
     """Change log of the products table between two snapshots."""
     return change_log(before, after, "id", "productos")
+
+
+def upsert_job(spark: SparkSession, tables_dir: str, changes: DataFrame, seq_col: str = "seq",
+               out_root: str | None = None) -> DataFrame:
+    """Apply a batch of full product rows (last ``seq`` per id wins); with ``out_root`` the
+    result is written as a new version of the products table."""
+    out = product_upsert(ShopTables(spark, tables_dir).productos, changes, seq_col)
+    if out_root:
+        write_version(out, out_root, "productos")
+    return out
