@@ -93,7 +93,9 @@ def run_product_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def one_decimal_mean(total, count) -> F.Column:
     """Exact mean ``total / count`` rounded to one decimal, halves away from zero, as text
     with exactly one decimal (``'4.0'``). Integer arithmetic, so no binary rounding."""
-    tenths = F.signum(total) * F.floor((F.lit(20) * F.abs(total) + count) / (F.lit(2) * count))
+    num = F.lit(20) * F.abs(total).cast("long") + count
+    den = F.lit(2) * count
+    tenths = F.signum(total).cast("long") * ((num - F.pmod(num, den)) / den).cast("long")
     return (tenths.cast("decimal(20,0)") / F.lit(10)).cast("decimal(20,1)").cast("string")
 
 
