@@ -73,3 +73,25 @@ def test_last_login_stream_out_of_order_equals_batch(spark):
         spark.read.parquet(f"{work}/stage/part{p:02d}").write.mode("append").parquet(src)
         jobs.last_login_stream(spark, src, t.usuarios, f"{work}/out", f"{work}/ckpt")
     same(users.run_last_login_update(spark, tables), jobs.last_login_result(spark, f"{work}/out"))
+
+
+def test_sales_intake_stream_replays_a_failed_batch_without_doubles(spark):
+    import pytest
+
+    tables = os.path.join(data_root(), "sf0.01")
+    t = ShopTables(spark, tables)
+    work = tempfile.mkdtemp(prefix="stream-crash-")
+    split_into_files(spark, t.solicitudes, f"{work}/src", 3, "recibido_en")
+    src = f"{work}/src/*"
+
+    def crash_on_second(batch_id):
+        if batch_id == 1:
+            raise RuntimeError("simulated crash after the batch was written")
+
+    with pytest.raises(Exception):
+        jobs.sales_intake_stream(spark, src, f"{work}/out", f"{work}/ckpt", max_files_per_trigger=1,
+                                 after_batch=crash_on_second)
+    jobs.sales_intake_stream(spark, src, f"{work}/out", f"{work}/ckpt", max_files_per_trigger=1)
+    got = jobs.sales_intake_result(spark, f"{work}/out")
+    assert got.count() == got.distinct().count()
+    same(intake.run_sales_intake_batch(spark, tables), got)

@@ -83,12 +83,15 @@ SALE_LINE_SCHEMA = ("solicitud_id bigint, linea int, feria_id bigint, producto_i
 
 def sales_intake_stream(spark: SparkSession, source: str, out_root: str, checkpoint: str,
                         file_glob: str | None = None, max_files_per_trigger: int | None = None,
-                        available_now: bool = True):
+                        available_now: bool = True, after_batch=None):
     """Run the sale-request intake continuously: validate each body, append its lines to
     ``lineas_venta`` and quarantine rejected requests in ``solicitudes_rechazadas``.
 
     Late rows (older ``recibido_en`` than rows already seen) are taken like any other; a
     request shipped twice is kept once by a state-store de-duplication on its id.
+    ``after_batch(batch_id)``, when given, runs once a batch's outputs are written (to notify
+    readers, for instance); if it fails, the batch is replayed on restart and rewrites the
+    same folders.
     """
     stream = table_stream(spark, source, schemas.SOLICITUDES, file_glob, max_files_per_trigger)
     sales = (stream.filter((F.col("metodo") == "POST") & (F.col("ruta") == rq.SALES_ROUTE))
@@ -98,6 +101,8 @@ def sales_intake_stream(spark: SparkSession, source: str, out_root: str, checkpo
         lines, rejected = rq.sale_lines_of(batch)
         _publish(lines, out_root, "lineas_venta", batch_id)
         _publish(rejected, out_root, "solicitudes_rechazadas", batch_id)
+        if after_batch is not None:
+            after_batch(batch_id)
 
     return _run(sales.writeStream.foreachBatch(publish), checkpoint, available_now)
 
