@@ -72,7 +72,10 @@ def test_insert_if_absent_equals_one_at_a_time(spark, existing, batch):
             names_seen.add(n)
         if s is not None:
             slugs_seen.add(s)
-    assert sorted(tuple(r) for r in got.collect()) == sorted(want)
+    def key(t):
+        return tuple((x is None, str(x)) for x in t)
+
+    assert sorted((tuple(r) for r in got.collect()), key=key) == sorted(want, key=key)
 
 
 @SETTINGS
