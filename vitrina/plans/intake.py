@@ -12,6 +12,59 @@ from vitrina.sources.sinks import append_rows, batch_of, write_version
 from vitrina.sources.tables import ShopTables, read_table
 
 
+SALES_INTAKE_BATCH_SQL = r"""
+WITH r AS (SELECT DISTINCT * FROM solicitudes WHERE metodo = 'POST' AND ruta = '/api/post/ventas_feria'),
+v AS (
+  SELECT solicitud_id, recibido_en, CAST(cuerpo AS JSON) AS j FROM r
+  WHERE json_valid(cuerpo) AND json_type(CAST(cuerpo AS JSON)) = 'OBJECT'),
+ok AS (
+  SELECT * FROM v
+  WHERE json_type(j, '$.feria_id') IS NOT NULL AND json_type(j, '$.feria_id') <> 'NULL'
+    AND j->>'$.feria_id' NOT IN ('0', '') AND json_type(j, '$.ventas') = 'ARRAY'),
+e AS (SELECT solicitud_id, recibido_en, j, unnest(range(CAST(json_array_length(j, '$.ventas') AS BIGINT))) AS i
+      FROM ok)
+SELECT solicitud_id, CAST(i AS INTEGER) AS linea, TRY_CAST(j->>'$.feria_id' AS BIGINT) AS feria_id,
+       TRY_CAST(json_extract_string(j, '$.ventas[' || i || '].producto_id') AS BIGINT) AS producto_id,
+       TRY_CAST(json_extract_string(j, '$.ventas[' || i || '].cantidad') AS INTEGER) AS cantidad,
+       json_extract_string(j, '$.ventas[' || i || '].medio_pago') AS medio_pago,
+       recibido_en
+FROM e
+"""
+
+PAYLOAD_VALIDATION_SQL = r"""
+WITH r AS (SELECT DISTINCT * FROM solicitudes),
+b AS (
+  SELECT solicitud_id, metodo, ruta, regexp_replace(ruta, '\?.*$', '') AS path,
+         CASE WHEN json_valid(cuerpo) AND json_type(CAST(cuerpo AS JSON)) = 'OBJECT' THEN CAST(cuerpo AS JSON) END AS j
+  FROM r),
+g AS (
+  SELECT *,
+    (json_type(j, '$.feria_id') IS NOT NULL AND json_type(j, '$.feria_id') <> 'NULL'
+     AND j->>'$.feria_id' NOT IN ('0', '')) AS feria_ok,
+    (json_type(j, '$.userId') IS NOT NULL AND json_type(j, '$.userId') <> 'NULL'
+     AND j->>'$.userId' NOT IN ('0', '')) AS uid_ok,
+    (json_type(j, '$.email') IS NOT NULL AND json_type(j, '$.email') <> 'NULL'
+     AND j->>'$.email' NOT IN ('0', '')) AS mail_ok
+  FROM b)
+SELECT solicitud_id, ruta, codigo IS NULL AS valido, codigo FROM (
+  SELECT solicitud_id, ruta,
+    CASE
+      WHEN metodo IN ('POST', 'PUT') AND j IS NULL THEN 'json'
+      WHEN path = '/api/post/ventas_feria' AND NOT feria_ok THEN 'feria_id'
+      WHEN path = '/api/post/ventas_feria' AND COALESCE(json_type(j, '$.ventas'), '') <> 'ARRAY' THEN 'ventas'
+      WHEN path = '/api/post/inventario_feria' AND NOT feria_ok THEN 'feria_id'
+      WHEN path = '/api/post/inventario_feria' AND COALESCE(json_type(j, '$.productos'), '') <> 'ARRAY' THEN 'productos'
+      WHEN path = '/api/usuario/update-role' AND NOT uid_ok AND NOT mail_ok THEN 'clave'
+      WHEN path = '/api/usuario/update-role' AND COALESCE(j->>'$.role', '') = '' THEN 'rol'
+      WHEN path = '/api/usuario/update-role' AND j->>'$.role' NOT IN ('user', 'admin', 'webmaster') THEN 'rol_invalido'
+      WHEN path = '/api/usuario/last-login' AND COALESCE(j->>'$.email', '') = '' THEN 'email'
+      WHEN path IN ('/api/usuario/profile', '/api/usuario/validar') AND NOT regexp_matches(ruta, '[?&]email=') THEN 'email'
+      WHEN metodo = 'PUT' AND regexp_matches(ruta, '^/api/v2/productos/[0-9]+$') AND json_keys(j) = [] THEN 'vacio'
+    END AS codigo
+  FROM g)
+"""
+
+
 def sales_intake(solicitudes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Sale lines of valid sale requests and the rejected requests with their reason."""
     return rq.sale_lines(solicitudes)
