@@ -65,6 +65,28 @@ SELECT solicitud_id, ruta, codigo IS NULL AS valido, codigo FROM (
 """
 
 
+FAIR_ALLOTMENT_REPLACE_SQL = r"""
+WITH r AS (SELECT DISTINCT * FROM solicitudes WHERE ruta = '/api/post/inventario_feria'),
+b AS (SELECT solicitud_id, recibido_en, CAST(cuerpo AS JSON) AS j FROM r
+      WHERE json_valid(cuerpo) AND json_type(CAST(cuerpo AS JSON)) = 'OBJECT'),
+v AS (SELECT * FROM b WHERE json_type(j, '$.feria_id') IS NOT NULL AND json_type(j, '$.feria_id') <> 'NULL'
+                        AND json_type(j, '$.productos') = 'ARRAY'),
+l AS (SELECT TRY_CAST(j->>'$.feria_id' AS BIGINT) AS feria_id, j,
+             row_number() OVER (PARTITION BY TRY_CAST(j->>'$.feria_id' AS BIGINT)
+                                ORDER BY recibido_en DESC, solicitud_id DESC) AS rn FROM v),
+latest AS (SELECT feria_id, j FROM l WHERE rn = 1),
+items AS (SELECT feria_id, j, unnest(range(CAST(json_array_length(j, '$.productos') AS BIGINT))) AS i FROM latest)
+SELECT fp.id, fp.feria_id, fp.producto_id, fp.cantidad, fp.precio_feria, fp.vendido, fp.created_at
+FROM feria_productos fp WHERE NOT EXISTS (SELECT 1 FROM latest WHERE latest.feria_id = fp.feria_id)
+UNION ALL
+SELECT CAST(NULL AS BIGINT), feria_id,
+       TRY_CAST(json_extract_string(j, '$.productos[' || i || '].producto_id') AS BIGINT),
+       TRY_CAST(json_extract_string(j, '$.productos[' || i || '].cantidad') AS INTEGER),
+       CAST(NULL AS DECIMAL(10,2)), CAST(NULL AS BOOLEAN), CAST(NULL AS TIMESTAMPTZ)
+FROM items
+"""
+
+
 def sales_intake(solicitudes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Sale lines of valid sale requests and the rejected requests with their reason."""
     return rq.sale_lines(solicitudes)
