@@ -25,6 +25,36 @@ PATCH_FIELDS = {
     "activo": T.BooleanType(),
 }
 
+PRODUCT_PATCH_APPLY_SQL = r"""
+WITH r AS (SELECT DISTINCT * FROM solicitudes
+           WHERE metodo = 'PUT' AND regexp_matches(ruta, '^/api/v2/productos/[0-9]+$')),
+b AS (SELECT CAST(regexp_extract(ruta, '([0-9]+)$', 1) AS BIGINT) AS id, solicitud_id, recibido_en,
+             CAST(cuerpo AS JSON) AS j
+      FROM r WHERE json_valid(cuerpo) AND json_type(CAST(cuerpo AS JSON)) = 'OBJECT'),
+f AS (SELECT id, solicitud_id, recibido_en, k AS campo, j->>('$.' || k) AS valor
+      FROM b, unnest(json_keys(j)) AS t(k)
+      WHERE k IN ('nombre', 'descripcion_corta', 'precio_publico', 'stock_actual', 'activo')),
+last AS (SELECT id, campo, valor FROM (
+           SELECT *, row_number() OVER (PARTITION BY id, campo ORDER BY recibido_en DESC, solicitud_id DESC) AS rn
+           FROM f) WHERE rn = 1),
+touched AS (SELECT id, max(recibido_en) AS t FROM f GROUP BY id),
+w AS (SELECT id,
+        bool_or(campo = 'nombre') AS has_n, max(valor) FILTER (WHERE campo = 'nombre') AS v_n,
+        bool_or(campo = 'descripcion_corta') AS has_d, max(valor) FILTER (WHERE campo = 'descripcion_corta') AS v_d,
+        bool_or(campo = 'precio_publico') AS has_p, max(valor) FILTER (WHERE campo = 'precio_publico') AS v_p,
+        bool_or(campo = 'stock_actual') AS has_s, max(valor) FILTER (WHERE campo = 'stock_actual') AS v_s,
+        bool_or(campo = 'activo') AS has_a, max(valor) FILTER (WHERE campo = 'activo') AS v_a
+      FROM last GROUP BY id)
+SELECT p.id,
+       CASE WHEN w.has_n THEN w.v_n ELSE p.nombre END AS nombre,
+       CASE WHEN w.has_d THEN w.v_d ELSE p.descripcion_corta END AS descripcion_corta,
+       CASE WHEN w.has_p THEN TRY_CAST(w.v_p AS DECIMAL(10,2)) ELSE p.precio_publico END AS precio_publico,
+       CASE WHEN w.has_s THEN TRY_CAST(w.v_s AS INTEGER) ELSE p.stock_actual END AS stock_actual,
+       CASE WHEN w.has_a THEN TRY_CAST(w.v_a AS BOOLEAN) ELSE p.activo END AS activo,
+       COALESCE(t.t, p.updated_at) AS updated_at
+FROM productos p LEFT JOIN w ON w.id = p.id LEFT JOIN touched t ON t.id = p.id
+"""
+
 PRODUCT_SOFT_DELETE_SQL = r"""
 WITH ids AS (
   SELECT DISTINCT CAST(regexp_extract(ruta, '^/api/v2/productos/([0-9]+)$', 1) AS BIGINT) AS id
