@@ -38,6 +38,43 @@ FROM productos WHERE activo = TRUE AND marca_id IS NOT NULL GROUP BY marca_id
 """
 
 
+CATEGORY_ANCESTRY_SQL = """
+WITH RECURSIVE w(id, cur, path, stop) AS (
+  SELECT id, id, [id], CAST(NULL AS VARCHAR) FROM categorias
+  UNION ALL
+  SELECT w.id, c.padre_id, list_append(w.path, c.padre_id),
+         CASE WHEN px.id IS NULL THEN 'roto' WHEN list_contains(w.path, c.padre_id) THEN 'ciclo' END
+  FROM w JOIN categorias c ON c.id = w.cur LEFT JOIN categorias px ON px.id = c.padre_id
+  WHERE w.stop IS NULL AND c.padre_id IS NOT NULL),
+last AS (SELECT id, path, stop FROM (
+           SELECT *, row_number() OVER (PARTITION BY id ORDER BY len(path) DESC) AS rn FROM w) WHERE rn = 1),
+fixed AS (SELECT id, CASE WHEN stop IS NOT NULL THEN path[1:len(path) - 1] ELSE path END AS path,
+                 stop IS NOT NULL AS roto FROM last),
+steps AS (SELECT f.id, g.i, f.path[g.i] AS node FROM fixed f, LATERAL (SELECT unnest(range(1, len(f.path) + 1)) AS i) g),
+names AS (SELECT s.id, string_agg(c.nombre, ' > ' ORDER BY s.i DESC) AS ruta
+          FROM steps s JOIN categorias c ON c.id = s.node GROUP BY s.id)
+SELECT f.id, CAST(f.path[len(f.path)] AS INTEGER) AS raiz_id, CAST(len(f.path) - 1 AS INTEGER) AS profundidad,
+       n.ruta, f.roto
+FROM fixed f JOIN names n ON n.id = f.id
+"""
+
+CATEGORY_SUBTREE_PRODUCT_COUNTS_SQL = """
+WITH RECURSIVE w(id, cur, path, stop) AS (
+  SELECT id, id, [id], CAST(NULL AS VARCHAR) FROM categorias
+  UNION ALL
+  SELECT w.id, c.padre_id, list_append(w.path, c.padre_id),
+         CASE WHEN px.id IS NULL THEN 'roto' WHEN list_contains(w.path, c.padre_id) THEN 'ciclo' END
+  FROM w JOIN categorias c ON c.id = w.cur LEFT JOIN categorias px ON px.id = c.padre_id
+  WHERE w.stop IS NULL AND c.padre_id IS NOT NULL),
+anc AS (SELECT DISTINCT id AS leaf, cur AS anc FROM w WHERE stop IS NULL),
+d AS (SELECT categoria_id AS id, COUNT(*) AS n FROM productos WHERE activo = TRUE AND categoria_id IS NOT NULL
+      GROUP BY categoria_id),
+t AS (SELECT a.anc AS id, SUM(d.n) AS n FROM anc a JOIN d ON d.id = a.leaf GROUP BY a.anc)
+SELECT c.id, CAST(COALESCE(d.n, 0) AS BIGINT) AS total_directo, CAST(COALESCE(t.n, 0) AS BIGINT) AS total_arbol
+FROM categorias c LEFT JOIN d ON d.id = c.id LEFT JOIN t ON t.id = c.id
+"""
+
+
 def _parent_names(categorias: DataFrame) -> DataFrame:
     return categorias.select(F.col("id").alias("_pa_id"), F.col("nombre").alias("categoria_padre"))
 

@@ -90,6 +90,12 @@ SALES_DEDUP_SQL = "SELECT DISTINCT * FROM ventas_feria"
 
 FAIR_LIST_SQL = "SELECT * FROM ferias"
 
+APPROX_TOP_PRODUCTS_SQL = """
+SELECT producto_id, CAST(SUM(cantidad_vendida) AS BIGINT) AS unidades
+FROM ventas_feria WHERE producto_id IS NOT NULL
+GROUP BY producto_id ORDER BY unidades DESC NULLS LAST, producto_id LIMIT 20
+"""
+
 FAIR_DAILY_SALES_SQL = """
 SELECT feria_id, CAST(fecha_venta AS DATE) AS dia, CAST(COUNT(*) AS BIGINT) AS ventas,
        CAST(SUM(cantidad_vendida) AS BIGINT) AS unidades, CAST(SUM(total_venta) AS DECIMAL(20,2)) AS ingresos

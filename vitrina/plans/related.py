@@ -18,6 +18,21 @@ from vitrina.plans.reviews import approved, product_rating_text
 from vitrina.sources.tables import ShopTables
 
 
+# Reference SQL of related products: every pair of active products, scored and ranked.
+RELATED_PRODUCTS_SQL = """
+WITH a AS (SELECT id, categoria_id AS c, marca_id AS m FROM productos WHERE activo = TRUE),
+pairs AS (
+  SELECT x.id AS producto_id, y.id AS relacionado_id,
+         (CASE WHEN x.c IS NOT NULL AND x.c = y.c THEN 2 ELSE 0 END)
+         + (CASE WHEN x.m IS NOT NULL AND x.m = y.m THEN 1 ELSE 0 END) AS puntaje
+  FROM a x JOIN a y ON x.id <> y.id AND (x.c = y.c OR x.m = y.m)),
+r AS (SELECT *, row_number() OVER (PARTITION BY producto_id ORDER BY puntaje DESC, relacionado_id) AS rango
+      FROM pairs WHERE puntaje > 0)
+SELECT producto_id, relacionado_id, CAST(puntaje AS INTEGER) AS puntaje, CAST(rango AS INTEGER) AS rango
+FROM r WHERE rango <= 6
+"""
+
+
 def smallest_per_group(df: DataFrame, groups: list[str], order: str, n: int) -> DataFrame:
     """The ``n`` rows with the smallest ``order`` of each group.
 
