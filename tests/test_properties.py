@@ -163,3 +163,51 @@ def test_text_search_equals_python_like(spark, texts, term):
     got = {r.id for r in text_search(df, term).collect()}
     want = {i for i, t in enumerate(texts) if re.search(pattern, t.lower().translate(fold), re.S)}
     assert got == want
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(1, 5), st.one_of(st.none(), st.integers(0, 3))), max_size=12),
+       st.lists(st.tuples(st.integers(1, 5), st.one_of(st.none(), st.integers(0, 3))), max_size=12))
+def test_change_log_equals_python_diff(spark, before_rows, after_rows):
+    from vitrina.operators.changes import change_log
+
+    before = dict(before_rows)
+    after = dict(after_rows)
+    b = spark.createDataFrame(list(before.items()) or [(99, 1)], "id long, v int")
+    a = spark.createDataFrame(list(after.items()) or [(99, 1)], "id long, v int")
+    before = before or {99: 1}
+    after = after or {99: 1}
+    want = {}
+    for k in set(before) | set(after):
+        if k not in before:
+            want[k] = "INSERT"
+        elif k not in after:
+            want[k] = "DELETE"
+        elif before[k] != after[k]:
+            want[k] = "UPDATE"
+    got = {r.registro_id: r.accion for r in change_log(b, a, "id", "t").collect()}
+    assert got == want
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(1, 6), st.one_of(st.none(), st.integers(1, 6))), min_size=1, max_size=8),
+       st.lists(st.tuples(st.integers(1, 30), st.one_of(st.none(), st.integers(1, 8))), max_size=25),
+       st.lists(st.integers(1, 8), min_size=1, max_size=4))
+def test_delete_with_actions_equals_python(spark, parents, children, doomed):
+    from vitrina.operators.changes import delete_with_actions
+
+    # A tree of parents (self-reference SET NULL) and children that cascade with their parent.
+    par = dict(parents)
+    rules = [("p", "up", "p", "SET NULL"), ("c", "pid", "p", "CASCADE")]
+    ch = dict(children)
+    tabs = {"p": spark.createDataFrame(list(par.items()), "id long, up long"),
+            "c": spark.createDataFrame(list(ch.items()) or [(0, None)], "id long, pid long")}
+    if not ch:
+        ch = {0: None}
+    changed, _ = delete_with_actions(tabs, "p", spark.createDataFrame([(d,) for d in doomed], "id long"), rules)
+    gone = set(doomed)
+    want_p = {i: (None if u in gone else u) for i, u in par.items() if i not in gone}
+    want_c = {i: p for i, p in ch.items() if p not in gone or p is None}
+    assert {r.id: r.up for r in changed["p"].collect()} == want_p
+    got_c = {r.id: r.pid for r in changed.get("c", tabs["c"]).collect()}
+    assert got_c == want_c
