@@ -47,7 +47,7 @@ def related_products(productos: DataFrame, k: int = 6) -> DataFrame:
     """Up to ``k`` other active products per active product, best score first, then id."""
     act = (productos.filter(F.col("activo") == F.lit(True))
                     .select("id", F.col("categoria_id").alias("c"), F.col("marca_id").alias("m")))
-    short = smallest_per_group(act, ["c", "m"], "id", k + 1).cache()
+    short = smallest_per_group(act, ["c", "m"], "id", k + 1)
 
     # Score 3: same category and same brand.
     both = (short.filter(F.col("c").isNotNull() & F.col("m").isNotNull())
