@@ -95,3 +95,16 @@ def test_sales_intake_stream_replays_a_failed_batch_without_doubles(spark):
     got = jobs.sales_intake_result(spark, f"{work}/out")
     assert got.count() == got.distinct().count()
     same(intake.run_sales_intake_batch(spark, tables), got)
+
+
+def test_continuous_trigger_runs_until_stopped(spark):
+    tables = os.path.join(data_root(), "odd")
+    t = ShopTables(spark, tables)
+    work = tempfile.mkdtemp(prefix="stream-continuous-")
+    q = jobs.fair_revenue_stream(spark, tables, t.ferias, f"{work}/out", f"{work}/ckpt",
+                                 file_glob="ventas_feria.parquet", available_now=False)
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    same(fairs.run_fair_sales_rollup(spark, tables), jobs.fair_revenue_result(spark, f"{work}/out"))
