@@ -149,10 +149,11 @@ def sale_lines_of(reqs: DataFrame) -> tuple[DataFrame, DataFrame]:
     rejected = (coded.filter(F.col("motivo").isNotNull()).drop("_body")
                      .withColumn("mensaje", rejection_message(F.col("motivo"))))
     m = F.col("_body")
-    lines = (coded.filter(F.col("motivo").isNull())
-                  .select("solicitud_id", "recibido_en",
-                          m["feria_id"].try_cast("long").alias("feria_id"),
-                          F.posexplode(F.from_json(m["ventas"], "array<string>")).alias("linea", "e"))
+    # Invalid requests explode an empty list instead of being filtered out first: a filter on
+    # the rule would be pushed below the parse and parse every body once per rule.
+    items = F.when(F.col("motivo").isNull(), F.from_json(m["ventas"], "array<string>"))
+    lines = (coded.select("solicitud_id", "recibido_en", m["feria_id"].try_cast("long").alias("feria_id"),
+                          F.posexplode(items).alias("linea", "e"))
                   .withColumn("em", F.from_json("e", "map<string,string>"))
                   .select("solicitud_id", F.col("linea").cast("int").alias("linea"), "feria_id",
                           F.col("em")["producto_id"].try_cast("long").alias("producto_id"),
