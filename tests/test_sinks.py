@@ -88,3 +88,9 @@ def test_batch_change_jobs_write_new_tables(spark):
     ch = p.filter("id = 5").withColumn("stock_actual", p["stock_actual"] * 0 + 42).withColumn("seq", p["id"] * 0)
     products.upsert_job(spark, tables, ch, out_root=root)
     assert latest_version(spark, root, "productos").filter("id = 5").first().stock_actual == 42
+
+
+def test_command_line_usage_without_arguments(capsys):
+    assert main([]) == 2
+    out = capsys.readouterr().out
+    assert "usage:" in out and "fairs.fair_inventory" in out
