@@ -94,3 +94,18 @@ def test_command_line_usage_without_arguments(capsys):
     assert main([]) == 2
     out = capsys.readouterr().out
     assert "usage:" in out and "fairs.fair_inventory" in out
+
+
+def test_fair_list_reports_values_that_do_not_fit(spark):
+    root = tempfile.mkdtemp(prefix="fair-list-")
+    folder = os.path.join(root, "tables")
+    src = spark.read.parquet(os.path.join(data_root(), "odd", "ferias.parquet"))
+    (src.withColumn("id", src["id"].cast("string"))
+        .withColumn("fecha_inicio", src["fecha_inicio"].cast("string"))
+        .union(src.limit(1).selectExpr("'x' AS id", *[c if c != "fecha_inicio" else "'no-date' AS fecha_inicio"
+                                                   for c in src.columns if c != "id"]))
+        .write.parquet(os.path.join(folder, "ferias.parquet")))
+    typed = fairs.run_fair_list(spark, folder, out_root=root)
+    assert typed.count() == src.count() + 1
+    bad = latest_version(spark, root, "ferias_tipos_invalidos")
+    assert {r.columna for r in bad.collect()} == {"id", "fecha_inicio"}

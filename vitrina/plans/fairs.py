@@ -396,9 +396,14 @@ def fair_list(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFram
     return typed, misfits
 
 
-def run_fair_list(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The fairs read with their declared types."""
-    return fair_list(spark, tables_dir)[0]
+def run_fair_list(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """The fairs read with their declared types; with ``out_root`` the rows whose stored
+    values do not fit are written to a report."""
+    typed, misfits = fair_list(spark, tables_dir)
+    if out_root:
+        from vitrina.sources.sinks import write_version
+        write_version(misfits, out_root, "ferias_tipos_invalidos")
+    return typed
 
 
 def fair_lookup(ferias: DataFrame, ids: DataFrame) -> DataFrame:
