@@ -52,7 +52,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
     its smallest node. Rounds are written to the checkpoint folder, so lost executors cost one
     round at most. A hub's edges are joined, never gathered.
     """
-    edges = edges.select("a", "b").mapInArrow(_contract, EDGES).checkpoint()
+    # Forests of several partitions repeat much of each other; joined, they are one forest.
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    edges = edges.select("a", "b").repartition(max(1, parts // 8)).mapInArrow(_contract, EDGES).checkpoint()
     mark = None
     for _ in range(max_rounds):
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-PACK_BYTES = 24 << 20
+PACK_BYTES = 12 << 20
 PACKED = "part int, data binary"
 _SCHEMA = pa.schema([("part", pa.int32()), ("data", pa.binary())])
 

@@ -206,9 +206,9 @@ def _reachable(percent: int) -> Callable:
         pairs = np.unique(np.concatenate(pairs))
         a, b = pairs // len(sids), pairs % len(sids)
         fits = np.zeros(len(a), bool)
-        for i in range(0, len(a), 1 << 16):
-            x, y = a[i:i + (1 << 16)], b[i:i + (1 << 16)]
-            fits[i:i + (1 << 16)] = np.minimum(points[x], points[y]).sum(1) >= least_overlap(sizes[x], sizes[y], percent)
+        for i in range(0, len(a), 1 << 14):
+            x, y = a[i:i + (1 << 14)], b[i:i + (1 << 14)]
+            fits[i:i + (1 << 14)] = np.minimum(points[x], points[y]).sum(1) >= least_overlap(sizes[x], sizes[y], percent)
         a, b = [a[fits]], [b[fits]]
         labels = local_labels(len(sids), a[0], b[0])
         for i in np.flatnonzero(length > LEAF):

@@ -1,0 +1,145 @@
+"""Quality classifier: attention over the passages of a document, learnt from document labels.
+
+Every passage of 64 words is encoded by its make-up: kinds of characters, word lengths, repeated
+words and a small random projection of its vocabulary. A gated attention layer weighs the
+passages, and the weighted mean of their representations gives the score. Only documents carry
+labels; which passages matter is learnt.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from vitrina.llm.exchange import same_as_before
+from vitrina.llm.words import Text, text_slices
+
+PASSAGE = 64
+_KINDS = [range(65, 91), range(97, 123), range(48, 58), b"#*$%&|<>", b"!?", b".,;:", b"\n", range(128, 256)]
+_KIND = np.stack([np.isin(np.arange(256), list(k)) for k in _KINDS]).astype(np.uint8)
+_PROJECTIONS = 12
+FEATURES = len(_KINDS) + 4 + _PROJECTIONS
+
+
+def encode(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Features of all passages and, per text, its cuts in them. A text without words is one blank passage."""
+    text = Text(column)
+    counts = np.maximum(-(-text.n_words // PASSAGE), 1)
+    cuts = np.concatenate([[0], np.cumsum(counts)])
+    out = np.zeros((cuts[-1], FEATURES), np.float32)
+    if not len(text.begin):
+        return out, cuts
+    row = np.repeat(np.arange(len(counts)), text.n_words)
+    passage = cuts[row] + (np.arange(len(row)) - text.first[row]) // PASSAGE
+    starts = np.flatnonzero(~same_as_before(passage))
+    used, n = passage[starts], np.diff(np.append(starts, len(passage)))
+    begin = text.begin[starts]
+    end = text.end[np.append(starts[1:], len(passage)) - 1]
+    size = np.maximum(end - begin, 1)
+    for i, kind in enumerate(_KIND):
+        sums = np.concatenate([[0], np.cumsum(kind[text.data], dtype=np.int32)])
+        out[used, i] = (sums[end] - sums[begin]) / size
+    words = text.words()
+    at = len(_KINDS)
+    out[used, at] = np.log1p(size / n)
+    out[used, at + 1] = np.add.reduceat(same_as_before(passage, words).astype(np.float32), starts) / n
+    kinds = np.sort((passage.astype(np.uint64) << np.uint64(40)) | (words >> np.uint64(24)))
+    repeats = np.add.reduceat(same_as_before(kinds).astype(np.float32), starts)
+    out[used, at + 2] = repeats / n
+    out[used, at + 3] = np.log(n / PASSAGE)
+    for i in range(_PROJECTIONS):
+        out[used, at + 4 + i] = np.add.reduceat((words >> np.uint64(i + 3) & np.uint64(1)).astype(np.float32), starts) / n - 0.5
+    return out, cuts
+
+
+class AttentionModel:
+    """Gated attention over passages (one hidden layer), trained by Adam on the log loss."""
+
+    def __init__(self, hidden: int = 16, seed: int = 1):
+        draw = np.random.default_rng(seed)
+        shapes = {"encode": (FEATURES + 1, hidden), "tanh": (hidden, hidden), "gate": (hidden, hidden), "attend": (hidden, 1), "score": (hidden + 1, 1)}
+        self.weights = {k: draw.normal(0, shape[0] ** -0.5, shape) for k, shape in shapes.items()}
+        self.mean, self.scale = np.zeros(FEATURES), np.ones(FEATURES)
+
+    def _forward(self, x: np.ndarray, cuts: np.ndarray) -> dict[str, np.ndarray]:
+        w, starts, n = self.weights, cuts[:-1], np.diff(cuts)
+        x = np.column_stack([np.clip((x - self.mean) / self.scale, -8, 8), np.ones(len(x))])
+        h = np.tanh(x @ w["encode"])
+        t, g = np.tanh(h @ w["tanh"]), 1 / (1 + np.exp(-h @ w["gate"]))
+        raw = ((t * g) @ w["attend"])[:, 0]
+        odds = np.exp(raw - np.repeat(np.maximum.reduceat(raw, starts), n))
+        a = odds / np.repeat(np.add.reduceat(odds, starts), n)
+        z = np.column_stack([np.add.reduceat(a[:, None] * h, starts), np.ones(len(n))])
+        return {"x": x, "h": h, "t": t, "g": g, "a": a, "z": z, "p": 1 / (1 + np.exp(-np.clip(z @ w["score"], -30, 30)[:, 0]))}
+
+    def predict(self, x: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+        return self._forward(x, cuts)["p"]
+
+    def fit(self, x: np.ndarray, cuts: np.ndarray, labels: np.ndarray, steps: int = 200, rate: float = 0.02) -> AttentionModel:
+        self.mean, self.scale = x.mean(0), x.std(0) + 1e-3
+        n, first, moments = np.diff(cuts), cuts[:-1], {k: (0.0, 0.0) for k in self.weights}
+        for step in range(1, steps + 1):
+            f, w = self._forward(x, cuts), self.weights
+            error = (f["p"] - labels)[:, None] / len(labels)
+            dz = np.repeat(error @ w["score"][:-1].T, n, 0)
+            da = (dz * f["h"]).sum(1)
+            draw = f["a"] * (da - np.repeat(np.add.reduceat(f["a"] * da, first), n))
+            dtg = draw[:, None] @ w["attend"].T
+            dt, dg = dtg * f["g"] * (1 - f["t"] ** 2), dtg * f["t"] * f["g"] * (1 - f["g"])
+            dh = (f["a"][:, None] * dz + dt @ w["tanh"].T + dg @ w["gate"].T) * (1 - f["h"] ** 2)
+            slopes = {"score": f["z"].T @ error, "attend": (f["t"] * f["g"]).T @ draw[:, None], "tanh": f["h"].T @ dt, "gate": f["h"].T @ dg, "encode": f["x"].T @ dh}
+            for k, slope in slopes.items():
+                slope = slope + 1e-5 * w[k]
+                m, v = moments[k] = 0.9 * moments[k][0] + 0.1 * slope, 0.999 * moments[k][1] + 0.001 * slope ** 2
+                w[k] = w[k] - rate * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)
+        return self
+
+
+def fit_quality_model(documents: DataFrame, labels: DataFrame, most_documents: int = 4_000) -> AttentionModel:
+    """Learn from the texts of ``documents`` and the ``quality`` of ``labels``, joined by doc_id.
+
+    The sample is bounded: at most ``most_documents`` labels, chosen by hash, are used, and their passage
+    features reach the caller. NULL qualities are left out. Without labels every text scores near one half.
+    """
+    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            x, cuts = encode(batch.column("text"))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("quality"), pa.array([x[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary())], names=["quality", "x"])
+
+    chosen = (labels.where("quality is not null").select("doc_id", F.col("quality").cast("double").alias("quality"))
+              .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(most_documents))
+    sample = documents.select("doc_id", "text").join(chosen, "doc_id").select("quality", "text")
+    rows = sample.mapInArrow(features, "quality double, x binary").collect()
+    model = AttentionModel()
+    if not rows:
+        return model
+    bags = [np.frombuffer(r.x, np.float32).reshape(-1, FEATURES) for r in rows]
+    return model.fit(np.concatenate(bags).astype(np.float64), np.concatenate([[0], np.cumsum([len(b) for b in bags])]), np.array([r.quality for r in rows]))
+
+
+def score_quality(documents: DataFrame, model: AttentionModel, threshold: float = 0.3) -> DataFrame:
+    """``doc_id``, ``held_out`` (as given), ``score`` (0 to 1) and ``predicted`` for each row; ``text`` alone decides.
+
+    NULL and empty texts are scored as one blank passage.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            p = model.predict(*encode(batch.column("text")))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("held_out"), pa.array(p), pa.array((p >= threshold).astype(np.int32))],
+                                             names=["doc_id", "held_out", "score", "predicted"])
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "held_out", "text").mapInArrow(
+        run, "doc_id long, held_out boolean, score double, predicted int")
+
+
+def run_score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document, learnt from the ``labels`` of four fifths of ``documents``."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    documents = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
+    model = fit_quality_model(documents, labels.where(~held_out))
+    return score_quality(documents.withColumn("held_out", held_out), model)

@@ -12,8 +12,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
-_SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+SLICE_BYTES = 1 << 20
+SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _BASE = 0x9E3779B97F4A7C15
 _SALTS = np.random.default_rng(20240521).integers(1, 2**63, 4096, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
@@ -82,7 +82,7 @@ class Text:
         self.data = np.frombuffer(data, np.uint8)[cuts[0]:cuts[-1]] if cuts[-1] > cuts[0] else np.zeros(0, np.uint8)
         self.offsets = cuts - cuts[0]
         self._values = _LOWER_VALUES if lower else _BYTE_VALUES
-        inside = ~_SPACES[self.data]
+        inside = ~SPACES[self.data]
         edges = self.offsets[self.offsets < len(self.data)]
         before = np.empty_like(inside)
         before[1:] = inside[:-1]
