@@ -8,7 +8,7 @@ join is run in order of first occurrence and ends for a line at its first earlie
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -160,14 +160,14 @@ def later_matches(sets: list[np.ndarray], other: np.ndarray, percent: int) -> li
 
     ``other``: which of two blocks a set is from; only pairs across blocks count if there are two.
     """
-    tokens, often = np.unique(np.concatenate(sets), return_counts=True)
+    whole = [frozenset(x.tolist()) for x in sets]
+    often = Counter(token for members in whole for token in members)
     crossing = other.any() and not other.all()
     index: dict[int, list[tuple[int, int]]] = defaultdict(list)
-    whole, out = [], []
-    for i, members in enumerate(sets):
-        members = members[np.argsort(often[np.searchsorted(tokens, members)], kind="stable")].tolist()
+    out = []
+    for i, unordered in enumerate(whole):
+        members = sorted(unordered, key=lambda token: (often[token], token))
         size, tried, found = len(members), set(), False
-        whole.append(frozenset(members))
         prefix = members[:size - -(-size * percent // 100) + 1]
         for place, token in enumerate(prefix):
             for j, there in () if found else index[token]:
@@ -190,11 +190,11 @@ def later_matches(sets: list[np.ndarray], other: np.ndarray, percent: int) -> li
 
 def _match(percent: int) -> Callable:
     def run(_: tuple, table: pa.Table) -> pa.Table:
-        table = table.sort_by([("doc_order", "ascending"), ("content", "ascending"), ("line", "ascending")])
-        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["tokens"]]
-        block = table["block"].to_numpy()
+        order = np.lexsort([table[c].to_numpy() for c in ("line", "content", "doc_order")])
+        tokens, block, sid = table["tokens"].to_pylist(), table["block"].to_numpy()[order], table["sid"].to_numpy()[order]
+        sets = [np.frombuffer(tokens[i], np.uint64) for i in order.tolist()]
         found = later_matches(sets, block != block.min(), percent)
-        return pa.table({"sid": table["sid"].take(pa.array(found, pa.int64()))})
+        return pa.table({"sid": sid[found] if found else sid[:0]})
     return run
 
 
