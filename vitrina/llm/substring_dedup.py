@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.llm.exchange import PACKED, Packer, partitions, received, same_as_before
-from vitrina.llm.words import Text, text_slices, windows
+from vitrina.llm.words import Text, mix, text_slices, windows
 
 GRAM = 8
 DEPTH = 2
 _CELL = np.dtype([("cell", "u4"), ("count", "u1")])
+_START = np.dtype([("doc_id", "i8"), ("content", "i8"), ("at", "u4")])
 _WINDOW = np.dtype([("hash", "u8"), ("doc_id", "i8"), ("content", "i8"), ("at", "u4")])
 
 
@@ -120,18 +121,26 @@ def _repeats(docs: DataFrame, size: int, bits: int) -> DataFrame:
             return
         least = np.repeat(np.minimum.reduceat(doc, starts), np.diff(np.append(starts, len(doc))))
         later = found[order[doc > least]]
-        later = later[np.lexsort((later["content"], later["doc_id"]))]
-        new = np.flatnonzero(~same_as_before(later["doc_id"], later["content"]))
-        ends = np.append(new[1:], len(later))
-        for a in range(0, len(new), 10_000):
-            rows = slice(a, a + 10_000)
+        packer, records = Packer(parts), np.zeros(len(later), _START)
+        for field in _START.names:
+            records[field] = later[field]
+        yield from packer.add(records, mix(later["content"].view(np.uint64) + mix(later["doc_id"].view(np.uint64))))
+        yield from packer.flush()
+
+    def by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = received(batches, _START)
+        found = found[np.lexsort((found["content"], found["doc_id"]))]
+        new = np.flatnonzero(~same_as_before(found["doc_id"], found["content"]))
+        ends = np.append(new[1:], len(found))
+        for a in range(0, len(new), 1_000):
+            rows = slice(a, a + 1_000)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(later["doc_id"][new[rows]]), pa.array(later["content"][new[rows]]),
-                 pa.array([later["at"][x:y].tobytes() for x, y in zip(new[rows], ends[rows], strict=True)], pa.binary())],
+                [pa.array(found["doc_id"][new[rows]]), pa.array(found["content"][new[rows]]),
+                 pa.array([found["at"][x:y].tobytes() for x, y in zip(new[rows], ends[rows], strict=False)], pa.binary())],
                 names=["doc_id", "content", "starts"])
 
     return (docs.where("doc_id is not null").mapInArrow(send, PACKED).repartitionById(parts, "part")
-            .mapInArrow(take, "doc_id long, content long, starts binary"))
+            .mapInArrow(take, PACKED).repartitionById(parts, "part").mapInArrow(by_document, "doc_id long, content long, starts binary"))
 
 
 def _cut(size: int) -> Callable:
@@ -143,7 +152,7 @@ def _cut(size: int) -> Callable:
                 total.append(len(words))
                 if starts:
                     edges = np.zeros(len(words) + 1, np.int32)
-                    at = np.unique(np.frombuffer(b"".join(starts), np.uint32))
+                    at = np.unique(np.frombuffer(starts, np.uint32))
                     edges[at] += 1
                     edges[at + size] -= 1
                     words = [words[i] for i in np.flatnonzero(np.cumsum(edges[:-1]) == 0).tolist()]
@@ -165,8 +174,7 @@ def dedup_substrings(documents: DataFrame, size: int = 50, bits: int = 27) -> Da
     task; give about 20 cells for each 25 words of the corpus to keep the second pass small.
     """
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("content"))
-    starts = _repeats(docs, size, bits).groupBy("doc_id", "content").agg(F.collect_list("starts").alias("starts"))
-    return (docs.join(starts, ["doc_id", "content"], "left").select("doc_id", "text", "starts")
+    return (docs.join(_repeats(docs, size, bits), ["doc_id", "content"], "left").select("doc_id", "text", "starts")
             .mapInArrow(_cut(size), "doc_id long, text string, n_words long, n_removed long"))
 
 
