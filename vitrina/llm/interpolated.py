@@ -18,13 +18,15 @@ from pyspark.sql import functions as F
 
 from vitrina.llm.exchange import PACKED, Packer, partitions, received, same_as_before
 from vitrina.llm.perplexity import WORDS, segment_sums, word_classes
-from vitrina.llm.words import Text, text_slices
+from vitrina.llm.words import Text, mix, text_slices
 
 _END, _START = WORDS + 256, WORDS + 257
 _CLASSES = WORDS + 258
 _BUCKETS = 24
 _TOKEN = np.dtype([("hash", "u8"), ("row", "i8"), ("n", "u4"), ("train", "u1")])
 
+_SUM = np.dtype([("row", "i8"), ("logs", "f8"), ("known", "u4"), ("words", "u4")])
+
 
 def _sequence(text: Text, words: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Context and class of every token, an end after each text's words, and the texts' cuts in them."""
@@ -164,12 +166,20 @@ def score_texts(documents: DataFrame, training: str = "train") -> DataFrame:
         count = np.repeat(np.add.reduceat(found["n"].astype(np.int64) * found["train"], starts), np.diff(np.append(starts, len(found))))
         rows, at = np.unique(found["row"], return_inverse=True)
         sums = [np.bincount(at, found["n"] * x, len(rows)) for x in (np.log10(count + 0.1), count > 0, 1)]
-        for a in range(0, len(rows), 1 << 16):
-            yield pa.RecordBatch.from_arrays([pa.array(rows[a:a + (1 << 16)]), *(pa.array(x[a:a + (1 << 16)]) for x in sums)], names=["row", "logs", "known", "words"])
+        records = np.zeros(len(rows), _SUM)
+        for field, values in zip(_SUM.names, (rows, *sums), strict=True):
+            records[field] = values
+        packer = Packer(parts)
+        yield from packer.add(records, mix(rows.view(np.uint64)))
+        yield from packer.flush()
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = received(batches, _SUM)
+        rows, at = np.unique(found["row"], return_inverse=True)
+        yield pa.RecordBatch.from_arrays([pa.array(rows), *(pa.array(np.bincount(at, found[c], len(rows)).astype(np.float64)) for c in _SUM.names[1:])], names=_SUM.names)
 
     sums = (docs.select("text", "row", "train").mapInArrow(send, PACKED).repartitionById(parts, "part")
-            .mapInArrow(take, "row long, logs double, known double, words double")
-            .groupBy("row").agg(F.sum("logs").alias("logs"), F.sum("known").alias("known"), F.sum("words").alias("words")))
+            .mapInArrow(take, PACKED).repartitionById(parts, "part").mapInArrow(add_up, "row long, logs double, known double, words double"))
     scored = docs.select("doc_id", "row", "text").mapInArrow(score, "doc_id long, row long, n_tokens long, score double")
     # Rows that repeat are summed together; each has its share.
     share = F.when(F.col("words") > 0, (F.col("n_tokens") - 1) / F.col("words")).otherwise(0.0)
