@@ -20,11 +20,14 @@ SIZES = (5, 4, 3, 2, 1)
 _FLOOR = 0.5
 
 
-def _sums(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes and log frequencies per language, from occurrences with a count per language."""
+def _sums(hashes: np.ndarray, owner: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes and their log frequencies per language; each hash counts as often as its owner."""
     keys, codes = np.unique(hashes, return_inverse=True)
-    table = np.stack([np.bincount(codes, counts[:, j], len(keys)) for j in range(counts.shape[1])], 1)
-    return keys, np.log((table + _FLOOR) / (counts.sum(0) + _FLOOR * len(keys))).astype(np.float32)
+    table = np.empty((len(keys), counts.shape[1]), np.float32)
+    for j in range(counts.shape[1]):
+        sums = np.bincount(codes, counts[owner, j], len(keys)) + _FLOOR
+        table[:, j] = np.log(sums / sums.sum())
+    return keys, table
 
 
 def _grams(words: list[str], size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -44,17 +47,14 @@ def _grams(words: list[str], size: int) -> tuple[np.ndarray, np.ndarray]:
 class LanguageModel:
     """Log frequencies of words and character n-grams per language, in sorted hash arrays."""
 
-    def __init__(self, counts: pd.DataFrame):
-        """``counts``: columns ``word``, ``lang`` and ``n``, one row per word and language."""
-        self.langs = sorted(counts["lang"].unique())
-        table = counts.pivot_table(index="word", columns="lang", values="n", aggfunc="sum", fill_value=0).reindex(columns=self.langs)
-        words, n = list(table.index), table.to_numpy(np.float64)
-        text = Text(pa.array(words, pa.string()))
-        self.words = _sums(text.words(), n)
+    def __init__(self, words: pa.Array, counts: np.ndarray, langs: list[str]):
+        """``counts``: how often each word occurs in each language."""
+        self.langs = langs
+        self.words = _sums(Text(words).words(), np.arange(len(words)), counts)
         self.grams = {}
+        spelt = words.to_pylist()
         for size in SIZES:
-            hashes, owner = _grams(words, size)
-            self.grams[size] = _sums(hashes, n[owner])
+            self.grams[size] = _sums(*_grams(spelt, size), counts)
 
     @staticmethod
     def _find(keys: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -122,9 +122,10 @@ def fit_language_model(documents: DataFrame, most_words: int = 200_000) -> Langu
 
     words = (documents.where("lang is not null and text is not null").select("text", "lang").mapInArrow(count, "lang string, word string, n long")
              .groupBy("word", "lang").agg(F.sum("n").alias("n")))
-    top = (words.groupBy("word").agg(F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by"))
-           .orderBy(F.desc("total"), "word").limit(most_words))
-    return LanguageModel(top.select("word", F.explode("by").alias("lang", "n")).toPandas())
+    langs = sorted(r.lang for r in documents.where("lang is not null").select("lang").distinct().collect())
+    top = (words.groupBy("word").agg(F.sum("n").alias("total"), *(F.sum(F.when(F.col("lang") == x, F.col("n")).otherwise(0)).alias(f"n{i}") for i, x in enumerate(langs)))
+           .orderBy(F.desc("total"), "word").limit(most_words).drop("total").toArrow())
+    return LanguageModel(top["word"].combine_chunks(), np.stack([top[f"n{i}"].to_numpy() for i in range(len(langs))], 1).astype(np.float32), langs)
 
 
 def identify_language(documents: DataFrame, model: LanguageModel | None) -> DataFrame:
