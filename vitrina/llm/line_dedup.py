@@ -17,6 +17,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from vitrina.llm.components import EDGES, connected_components, forest
 from vitrina.llm.exchange import Packer, exchange, partitions, received, same_as_before
@@ -198,7 +199,7 @@ def _match(percent: int) -> Callable:
     return run
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _without_lines(text: pd.Series, lines: pd.Series) -> pd.Series:
     def cut(body: str | None, drop: np.ndarray | None) -> str | None:
         if drop is None or body is None:

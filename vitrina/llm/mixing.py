@@ -60,10 +60,12 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), most
     targets = (targets.withColumn("whole", F.least(F.floor(rate + 1e-9), F.lit(most_repeats)).cast("int"))
                .withColumn("part", F.greatest(rate - F.col("whole"), F.lit(0.0)))
                .withColumn("rest", F.col("part") * F.col("source_size")).checkpoint())
-    odds = (F.col("draw") / (1 - F.col("draw"))) / (F.col("part") / (1 - F.col("part")))
+    # Random odds over inclusion odds, mapped to 0..1, which keeps their order.
+    over, under = F.col("draw") * (1 - F.col("part")), (1 - F.col("draw")) * F.col("part")
+    rank = F.try_divide(over, over + under)
     ranked = (rows.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
               .where("part > 0 and size > 0")
-              .select("source", "size", (odds / (1 + odds)).alias("rank")))
+              .select("source", "size", rank.alias("rank")))
     # Narrow the bin that holds the cut until it is as fine as the ranks are.
     cuts = targets.select(F.col("source").alias("of"), F.lit(0.0).alias("low"), F.lit(1.0).alias("width"), F.col("rest").alias("missing"))
     for _ in range(4):
@@ -83,7 +85,7 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), most
             .select(F.col("source").alias("of"), "source_size", "target", "whole", "part", F.coalesce("limit", F.lit(2.0)).alias("limit")))
     wide = documents.select(*mine, word_count("text").alias("size"), draw.alias("draw"))
     joined = wide.join(plan, wide["source"].cast("string").eqNullSafe(F.col("of")))
-    more = F.when((F.col("part") > 0) & (F.col("size") > 0) & (odds / (1 + odds) < F.col("limit")), 1).otherwise(0)
+    more = F.when((F.col("part") > 0) & (F.col("size") > 0) & (rank < F.col("limit")), 1).otherwise(0)
     return joined.select(*(wide[f"`{c}`"] for c in documents.columns), wide["size"], "source_size", "target", (F.col("whole") + more).alias("copies"))
 
 
