@@ -14,7 +14,7 @@ second copy.
 from __future__ import annotations
 
 import hashlib
-import time
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +26,8 @@ BATCH_KEY = "lote"
 
 
 def new_version() -> str:
-    return time.strftime("%Y%m%dT%H%M%S") + f"{time.time_ns() % 1_000_000:06d}"
+    """Name of a version; later names sort after earlier ones."""
+    return datetime.now(UTC).strftime("%Y%m%dT%H%M%S%f")
 
 
 def batch_of(*parts: str) -> str:

@@ -22,9 +22,14 @@ from vitrina.plans.users import apply_last_logins, login_events
 from vitrina.sources import requests as rq
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def table_stream(spark: SparkSession, path: str, schema: StructType, file_glob: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet folder read as a stream of newly arriving files."""
+    # State that outgrows memory (every request id seen, every product sold) belongs on disk.
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     reader = spark.readStream.schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
@@ -181,15 +186,19 @@ def last_login_result(spark: SparkSession, out_root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- whole runs over a tables folder
 
-def _table_glob(name: str) -> str:
-    return f"{name}.parquet"
+def _table_source(tables_dir: str, name: str) -> str:
+    """The table as a streaming source, be it one file or a folder of part files.
+
+    A stream wants a folder; a pattern that only the table matches stands for either.
+    """
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
 
 
 def run_sales_intake_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the intake stream over the request log of ``tables_dir`` to the end; return the
     sale lines it published."""
     work = job_dir(spark, "sales_intake_stream")
-    sales_intake_stream(spark, tables_dir, f"{work}/out", f"{work}/checkpoint", _table_glob("solicitudes"))
+    sales_intake_stream(spark, _table_source(tables_dir, "solicitudes"), f"{work}/out", f"{work}/checkpoint")
     return sales_intake_result(spark, f"{work}/out")
 
 
@@ -197,8 +206,8 @@ def run_stock_position_stream(spark: SparkSession, tables_dir: str) -> DataFrame
     """Run the stock-position stream over the sales to the end; its latest result."""
     t = ShopTables(spark, tables_dir)
     work = job_dir(spark, "stock_position_stream")
-    stock_position_stream(spark, tables_dir, t.feria_productos, t.productos, f"{work}/out",
-                          f"{work}/checkpoint", _table_glob("ventas_feria"))
+    stock_position_stream(spark, _table_source(tables_dir, "ventas_feria"), t.feria_productos, t.productos,
+                          f"{work}/out", f"{work}/checkpoint")
     return stock_position_result(spark, f"{work}/out")
 
 
@@ -206,8 +215,7 @@ def run_fair_revenue_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the per-fair revenue stream over the sales to the end; its latest result."""
     t = ShopTables(spark, tables_dir)
     work = job_dir(spark, "fair_revenue_stream")
-    fair_revenue_stream(spark, tables_dir, t.ferias, f"{work}/out", f"{work}/checkpoint",
-                        _table_glob("ventas_feria"))
+    fair_revenue_stream(spark, _table_source(tables_dir, "ventas_feria"), t.ferias, f"{work}/out", f"{work}/checkpoint")
     return fair_revenue_result(spark, f"{work}/out")
 
 
@@ -215,6 +223,5 @@ def run_last_login_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the last-login stream over the request log to the end; its latest result."""
     t = ShopTables(spark, tables_dir)
     work = job_dir(spark, "last_login_stream")
-    last_login_stream(spark, tables_dir, t.usuarios, f"{work}/out", f"{work}/checkpoint",
-                      _table_glob("solicitudes"))
+    last_login_stream(spark, _table_source(tables_dir, "solicitudes"), t.usuarios, f"{work}/out", f"{work}/checkpoint")
     return last_login_result(spark, f"{work}/out")
