@@ -26,9 +26,9 @@ from vitrina.llm.exchange import Packer, exchange, partitions, received, same_as
 from vitrina.llm.sketch import Sketch, merged
 from vitrina.llm.words import Text, mix, shingles, text_slices
 
-GROUPS = 64
+GROUPS = 256
 LEAF = 32
-BLOCK_SETS = 20_000
+BLOCK_SHINGLES = 4_000_000
 _KEY = np.dtype([("key", "u8"), ("sid", "i8")])
 
 
@@ -44,6 +44,16 @@ def count_vector(members: np.ndarray, groups: int = GROUPS) -> np.ndarray:
     return np.append(clipped, counts.sum() - clipped.sum())
 
 
+def _packed(point: np.ndarray) -> bytes:
+    """A byte for each count, four for the last coordinate."""
+    return point[:-1].astype(np.uint8).tobytes() + point[-1:].astype("<u4").tobytes()
+
+
+def _unpacked(points: list[bytes]) -> np.ndarray:
+    found = np.frombuffer(b"".join(points), np.dtype([("counts", "u1", GROUPS), ("rest", "<u4")]))
+    return np.column_stack([found["counts"], found["rest"]])
+
+
 class CountTree:
     """R-tree over count vectors, packed bottom-up in order of set size.
 
@@ -71,14 +81,43 @@ class CountTree:
         return self.order[at[reach >= least_overlap(size, self.sizes[at], self.percent)]]
 
 
-def link(points: np.ndarray, sizes: np.ndarray, percent: int,
-         verify: Callable[[int, int], bool] | None = None) -> tuple[list[int], list[int]]:
-    """Edges that connect whatever the bound (and ``verify``) links; pairs already connected are skipped."""
+def sharing(members: list[np.ndarray], sizes: np.ndarray, percent: int) -> Callable[[int], np.ndarray]:
+    """For a set's position, the positions of all sets that share one of its rarest members.
+
+    Members are ordered by how many of these sets have them. In any such order, similar sets share
+    one of their first ``n - ceil(percent n) + 1`` members, so no link is lost.
+    """
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    _, code, often = np.unique(np.concatenate(members), return_inverse=True, return_counts=True)
+    order = np.lexsort((code, often[code], owner))
+    length = sizes - -(-sizes * percent // 100) + 1
+    code = code[order[np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes) < np.repeat(length, sizes)]]
+    cuts, by_code = np.concatenate([[0], np.cumsum(length)]), np.argsort(code, kind="stable")
+    having = np.repeat(np.arange(len(sizes)), length)[by_code]
+    begin, end = (np.searchsorted(code[by_code], code, side=side) for side in ("left", "right"))
+
+    def near(i: int) -> np.ndarray:
+        own = slice(cuts[i], cuts[i + 1])
+        several = np.flatnonzero(end[own] - begin[own] > 1)
+        return np.unique(np.concatenate([having[:0], *(having[begin[own][k]:end[own][k]] for k in several)]))
+    return near
+
+
+def link(points: np.ndarray, sizes: np.ndarray, percent: int, verify: Callable[[int, int], bool] | None = None,
+         near: Callable[[int], np.ndarray] | None = None) -> tuple[list[int], list[int]]:
+    """Edges that connect whatever the bound (and ``verify``) links; pairs already connected are skipped.
+
+    ``near`` gives the only sets that can link with one; the tree is searched where some are left.
+    """
     labels, left = np.arange(len(sizes)), len(sizes)
     tree, a, b = CountTree(points, sizes, percent), [], []
     for i in np.argsort(-sizes, kind="stable"):
+        only = near(i) if near else None
+        if near and (labels[only] == labels[i]).all():
+            continue
         found = tree.search(points[i], sizes[i])
         found = found[labels[found] != labels[i]]
+        found = np.intersect1d(found, only) if near else found
         while len(found):
             j, found = found[0], found[1:]
             if verify is None or verify(i, j):
@@ -122,7 +161,7 @@ def _describe(k: int) -> Callable:
             for members in _sets(Text(batch.column("text"), lower=True), k):
                 ids.append(_set_id(members) if len(members) else None)
                 sizes.append(len(members))
-                points.append(count_vector(members).astype(np.uint32).tobytes() if len(members) else None)
+                points.append(_packed(count_vector(members)) if len(members) else None)
                 if ids[-1] not in seen:
                     seen.add(ids[-1])
                     fresh.append(members)
@@ -189,7 +228,7 @@ def _reachable(percent: int) -> Callable:
         table = pa.Table.from_batches(parts)
         key, sid = table["key"].to_numpy(), table["sid"].to_numpy()
         sids, first, node = np.unique(sid, return_index=True, return_inverse=True)
-        points = np.frombuffer(b"".join(table["point"].take(pa.array(first)).to_pylist()), np.uint32).reshape(len(sids), -1)
+        points = _unpacked(table["point"].take(pa.array(first)).to_pylist())
         sizes = table["n_shingles"].to_numpy()[first]
         order = np.lexsort((sizes[node], key))
         key, node = key[order], node[order]
@@ -206,9 +245,9 @@ def _reachable(percent: int) -> Callable:
         pairs = np.unique(np.concatenate(pairs))
         a, b = pairs // len(sids), pairs % len(sids)
         fits = np.zeros(len(a), bool)
-        for i in range(0, len(a), 1 << 14):
-            x, y = a[i:i + (1 << 14)], b[i:i + (1 << 14)]
-            fits[i:i + (1 << 14)] = np.minimum(points[x], points[y]).sum(1) >= least_overlap(sizes[x], sizes[y], percent)
+        for i in range(0, len(a), 1 << 12):
+            x, y = a[i:i + (1 << 12)], b[i:i + (1 << 12)]
+            fits[i:i + (1 << 12)] = np.minimum(points[x], points[y]).sum(1) >= least_overlap(sizes[x], sizes[y], percent)
         a, b = [a[fits]], [b[fits]]
         labels = local_labels(len(sids), a[0], b[0])
         for i in np.flatnonzero(length > LEAF):
@@ -233,13 +272,13 @@ def _verified(k: int, percent: int) -> Callable:
             sets.update(zip(batch.column("sid").to_pylist(), _sets(text, k), strict=True))
         ids, members = np.array(list(sets), np.int64), list(sets.values())
         sizes = np.array([len(x) for x in members])
-        points = np.array([count_vector(x, 256) for x in members])
+        points = np.array([count_vector(x) for x in members])
 
         def similar(i: int, j: int) -> bool:
             both = len(np.intersect1d(members[i], members[j], assume_unique=True))
             return 100 * both >= percent * (sizes[i] + sizes[j] - both)
 
-        a, b = link(points, sizes, percent, similar)
+        a, b = link(points, sizes, percent, similar, sharing(members, sizes, percent))
         return pa.Table.from_batches([forest(ids[np.array(a, np.int64)], ids[np.array(b, np.int64)])])
     return run
 
@@ -268,8 +307,9 @@ def near_duplicates(documents: DataFrame, k: int = 5, percent: int = 80) -> Data
     edges = (keys.join(sets.select("sid", "n_shingles", "point"), "sid")
              .repartition(partitions(docs), "key").mapInArrow(_reachable(percent), EDGES))
     clusters = connected_components(edges).withColumnRenamed("node", "sid")
-    blocks = clusters.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).cast("int").alias("blocks"))
-    dealt = (clusters.join(blocks, "component").join(sets.select("sid", "one"), "sid")
+    sized = clusters.join(sets.select("sid", "n_shingles", "one"), "sid")
+    blocks = sized.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    dealt = (sized.join(blocks, "component")
              .withColumn("block", F.pmod(F.xxhash64("sid"), "blocks").cast("int"))
              .select("sid", "component", "blocks", "block", "one.content", F.col("one.doc_id").alias("of")))
     texts = (docs.join(dealt, (docs["content"] == dealt["content"]) & docs["doc_id"].eqNullSafe(dealt["of"]))
