@@ -87,12 +87,14 @@ def sharing(members: list[np.ndarray], sizes: np.ndarray, percent: int) -> Calla
     Members are ordered by how many of these sets have them. In any such order, similar sets share
     one of their first ``n - ceil(percent n) + 1`` members, so no link is lost.
     """
-    owner = np.repeat(np.arange(len(sizes)), sizes)
-    _, code, often = np.unique(np.concatenate(members), return_inverse=True, return_counts=True)
-    order = np.lexsort((code, often[code], owner))
+    keys, often = np.unique(np.concatenate(members), return_counts=True)
     length = sizes - -(-sizes * percent // 100) + 1
-    code = code[order[np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes) < np.repeat(length, sizes)]]
-    cuts, by_code = np.concatenate([[0], np.cumsum(length)]), np.argsort(code, kind="stable")
+    rare = []
+    for own, n in zip(members, length, strict=True):
+        at = np.searchsorted(keys, own)
+        rare.append(at[np.lexsort((at, often[at]))[:n]])
+    code, cuts = np.concatenate(rare), np.concatenate([[0], np.cumsum(length)])
+    by_code = np.argsort(code, kind="stable")
     having = np.repeat(np.arange(len(sizes)), length)[by_code]
     begin, end = (np.searchsorted(code[by_code], code, side=side) for side in ("left", "right"))
 
