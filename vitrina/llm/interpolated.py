@@ -1,10 +1,10 @@
 """Language-model scores: maximum-likelihood n-gram estimates, mixed by deleted interpolation.
 
-The model mixes bigram, unigram and uniform estimates over word classes. How much each counts depends
+The model mixes bigram, unigram and uniform estimates over all words. How much each counts depends
 on how often the context was seen: contexts fall into buckets by frequency, and the weights of a bucket are
-learnt by expectation-maximisation on counts from texts that the estimates have not seen. Beside
-it stands a smoothed unigram score over the full vocabulary, whose counts stay spread over the
-cluster: words meet their counts by shuffle.
+learnt by expectation-maximisation on counts from texts that the estimates have not seen. Only these
+weights are fixed in number. Pairs of words meet their counts by shuffle, and so do rare words; the
+counts of frequent words go to every task. Beside it stands a smoothed unigram score.
 """
 
 from __future__ import annotations
@@ -12,163 +12,237 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.llm.exchange import PACKED, Packer, partitions, received, same_as_before
-from vitrina.llm.perplexity import WORDS, segment_sums, word_classes
+from vitrina.llm.exchange import PACKED, Packer, exchange, partitions, received, same_as_before
+from vitrina.llm.perplexity import segment_sums
 from vitrina.llm.words import Text, mix, text_slices
 
-_END, _START = WORDS + 256, WORDS + 257
-_CLASSES = WORDS + 258
+_EDGE = np.uint64(0x5BF03635)  # stands before and after every text
 _BUCKETS = 24
-_TOKEN = np.dtype([("hash", "u8"), ("row", "i8"), ("n", "u4"), ("train", "u1")])
+_CELLS = 4  # per doubling of a ratio
+_COUNTS = "hash long, n long, kept long"
+_HELD = np.dtype([("pair", "u8"), ("n", "u4"), ("before", "f4"), ("after", "f4"), ("held", "u1")])
+_PAIR = np.dtype([("pair", "u8"), ("row", "i8"), ("gain", "f4"), ("train", "u1")])
+_SUM = np.dtype([("row", "i8"), ("gain", "f8"), ("tokens", "u4")])
 
-_SUM = np.dtype([("row", "i8"), ("logs", "f8"), ("known", "u4"), ("words", "u4")])
 
+def _tokens(text: Text) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Context and word of every token, an edge after each text's words, and the texts' cuts in them."""
+    words = np.insert(text.words(), text.first[1:], _EDGE)
+    return np.concatenate([[_EDGE], words[:-1]]), words, text.first + np.arange(len(text.first))
 
-def _sequence(text: Text, words: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Context and class of every token, an end after each text's words, and the texts' cuts in them."""
-    classes = np.insert(word_classes(text, words, frequent), text.first[1:], _END)
-    before = np.concatenate([[_START], classes[:-1]])
-    return np.where(before == _END, _START, before), classes, text.first + np.arange(len(text.first))
 
+def _pairs(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    return mix(before * np.uint64(0x9E3779B97F4A7C15) + after)
 
-class InterpolatedModel:
-    """Bigram, unigram and uniform estimates over classes; a class's words are equally likely."""
 
-    def __init__(self, kept: np.ndarray, held: np.ndarray, pairs: np.ndarray, members: np.ndarray, rounds: int = 40):
-        """Counts of each of ``pairs`` in texts for estimates and in held-out ones; words per class."""
-        self.pairs, self.members = pairs, members
+def _contexts(counts: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """Counts of the tokens' contexts, given those of the tokens; the first text's edge is its last token."""
+    return np.concatenate([counts[cuts[1] - 1:cuts[1]], counts[:-1]])
+
+
+def _repeated(batch: pa.RecordBatch, column: str, cuts: np.ndarray) -> np.ndarray:
+    """A column's value for every token."""
+    return np.repeat(batch.column(column).to_numpy(zero_copy_only=False), np.diff(cuts))
+
+
+class WordCounts:
+    """How often words occur in all training texts (``n``) and in those for estimates (``kept``)."""
+
+    def __init__(self, hashes: np.ndarray, n: np.ndarray, kept: np.ndarray):
+        self.hashes, first = np.unique(hashes.view(np.uint64), return_index=True)
+        self.n, self.kept = (x[first].astype(np.min_scalar_type(x.max(initial=0))) for x in (n, kept))
+
+    def find(self, words: np.ndarray, column: str) -> tuple[np.ndarray, np.ndarray]:
+        """Counts of ``words``, 0 for unknown ones, and which are known."""
+        if not len(self.hashes):
+            return np.zeros(len(words)), np.zeros(len(words), bool)
+        at = np.minimum(np.searchsorted(self.hashes, words), len(self.hashes) - 1)
+        known = self.hashes[at] == words
+        return np.where(known, getattr(self, column)[at], 0).astype(np.float64), known
+
+    def of_batch(self, batch: pa.RecordBatch, words: np.ndarray, column: str) -> np.ndarray:
+        """Counts of a batch's words; those of rare ones came with its texts."""
+        counts, known = self.find(words, column)
+        if "rare" in batch.schema.names:
+            rare = batch.column("rare").flatten()
+            own = WordCounts(*(rare.field(c).to_numpy(zero_copy_only=False) for c in ("hash", "n", "kept")))
+            counts[~known] = own.find(words[~known], column)[0]
+        return counts
+
+
+class Mixture:
+    """Weights of the bigram, unigram and uniform estimates by how often the context was seen."""
+
+    def __init__(self, bucket: np.ndarray, ratios: np.ndarray, held: np.ndarray, rounds: int = 40):
+        """``ratios``: both other estimates over the uniform one, for ``held`` tokens not in the estimates."""
         self.weights = np.tile([0.6, 0.39, 0.01], (_BUCKETS, 1))
-        self._count(kept)
-        seen = held > 0
-        bucket, parts = self._parts(pairs[seen] // _CLASSES, pairs[seen] % _CLASSES)
-        held = held[seen]
+        parts = np.column_stack([ratios, np.ones(len(ratios))])
         for _ in range(rounds):
             share = self.weights[bucket] * parts
             share *= (held / share.sum(1))[:, None]
             sums = np.stack([np.bincount(bucket, share[:, j], _BUCKETS) for j in range(3)], 1) + [0.1, 0.1, 0.01]
             self.weights = sums / sums.sum(1, keepdims=True)
-        kept = kept.copy()
-        kept[seen] += held
-        self._count(kept)
-
-    def _count(self, n: np.ndarray) -> None:
-        self.n = n.astype(np.float64)
-        self.context = np.bincount(self.pairs // _CLASSES, self.n, _CLASSES)
-        self.single = np.bincount(self.pairs % _CLASSES, self.n, _CLASSES) / max(self.n.sum(), 1)
-
-    def _parts(self, before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        code, often = before * _CLASSES + after, self.context[before]
-        at = np.minimum(np.searchsorted(self.pairs, code), max(len(self.pairs) - 1, 0))
-        n = np.where(self.pairs[at] == code, self.n[at], 0) if len(self.pairs) else np.zeros(len(code))
-        bucket = np.minimum(np.log2(often + 1).astype(np.int64), _BUCKETS - 1)
-        # An unseen context has no bigram estimate; the unigram one stands in for it.
-        double = np.where(often > 0, n / np.maximum(often, 1), self.single[after])
-        return bucket, np.stack([double, self.single[after], np.full(len(code), 1 / (_CLASSES - 1))], 1)
 
-    def log10_probability(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
-        bucket, parts = self._parts(before, after)
-        return np.log10((self.weights[bucket] * parts).sum(1) / self.members[after])
+    @staticmethod
+    def bucket(often: np.ndarray) -> np.ndarray:
+        return np.minimum(np.log2(often + 1).astype(np.int64), _BUCKETS - 1)
+
+    def without_pair(self, before: np.ndarray, after: np.ndarray, total: int, kinds: int) -> tuple[np.ndarray, np.ndarray]:
+        """Probability of a word whose pair is unseen, and by what share of it each occurrence of the pair adds."""
+        weights, single = self.weights[self.bucket(before)], after / max(total, 1)
+        # An unseen context has no bigram estimate; the unigram one stands in for it.
+        base = (weights[:, 1] + np.where(before > 0, 0, weights[:, 0])) * single + weights[:, 2] / kinds
+        return base, np.where(before > 0, weights[:, 0] / np.maximum(before, 1), 0) / base
 
 
 def _word_counts(docs: DataFrame) -> DataFrame:
-    """``(hash, last, n)``: every training word, its last byte and its count."""
+    """``(hash, n, kept)`` of every training word and of the texts' edge."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, max_bytes=8 << 20):
-            text = Text(batch.column("text"), lower=True)
-            found, first, n = np.unique(text.words(), return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(text.data[text.end[first] - 1].astype(np.int32)), pa.array(n)],
-                                             names=["hash", "last", "n"])
-    return docs.mapInArrow(run, "hash long, last int, n long").groupBy("hash").agg(F.min("last").alias("last"), F.sum("n").alias("n"))
-
+            _, words, cuts = _tokens(Text(batch.column("text"), lower=True))
+            found, at = np.unique(words, return_inverse=True)
+            kept = np.bincount(at, ~_repeated(batch, "held", cuts).astype(bool), len(found)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(np.bincount(at, minlength=len(found))), pa.array(kept)], names=["hash", "n", "kept"])
+    return docs.select("text", "held").mapInArrow(run, _COUNTS).groupBy("hash").agg(F.sum("n").alias("n"), F.sum("kept").alias("kept"))
 
-def _fit(docs: DataFrame, words: DataFrame) -> tuple[InterpolatedModel, np.ndarray]:
-    top = words.orderBy(F.desc("n"), "hash").limit(WORDS).select("hash", "last").collect()
-    frequent = np.sort(np.array([r.hash for r in top], np.int64).view(np.uint64))
 
+def _with_rare(docs: DataFrame, words: DataFrame, least: int, frequent) -> DataFrame:
+    """Add to each text the counts of its words that occur fewer than ``least`` times."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, counts = np.zeros(0, np.int64), np.zeros((2, 0))
         for batch in text_slices(batches):
-            text = Text(batch.column("text"), lower=True)
-            before, after, cuts = _sequence(text, text.words(), frequent)
-            held = np.repeat(batch.column("held").to_numpy(zero_copy_only=False).astype(bool), np.diff(cuts))
-            pairs = before * _CLASSES + after
-            codes, at = np.unique(np.concatenate([codes, pairs]), return_inverse=True)
-            counts = np.stack([np.bincount(at, np.concatenate([counts[i], held == bool(i)]), len(codes)) for i in (0, 1)])
-        yield pa.RecordBatch.from_arrays([pa.array(codes), *(pa.array(c.astype(np.int64)) for c in counts)], names=["pair", "kept", "held"])
-
-    pairs = (docs.select("text", "held").mapInArrow(run, "pair long, kept long, held long").groupBy("pair")
-             .agg(F.sum("kept").alias("kept"), F.sum("held").alias("held")).toPandas().sort_values("pair"))
-    members = np.ones(_CLASSES)  # one more than known, for words yet unseen
-    for last, n in words.groupBy("last").count().collect():
-        members[WORDS + last] += n
-    for r in top:
-        members[WORDS + r["last"]] -= 1
-    model = InterpolatedModel(*(pairs[c].to_numpy(np.float64) for c in ("kept", "held")), pairs["pair"].to_numpy(np.int64), members)
-    return model, frequent
-
-
-def score_texts(documents: DataFrame, training: str = "train") -> DataFrame:
+            _, tokens, cuts = _tokens(Text(batch.column("text"), lower=True))
+            other = ~frequent.value.find(tokens, "n")[1]
+            yield pa.RecordBatch.from_arrays([pa.array(_repeated(batch, "row", cuts)[other]), pa.array(tokens[other].view(np.int64))], names=["row", "hash"])
+
+    rare = (docs.select("text", "row").mapInArrow(run, "row long, hash long").join(words.where(F.col("n") < least), "hash")
+            .groupBy("row").agg(F.collect_set(F.struct("hash", "n", "kept")).alias("rare")))
+    return docs.join(rare, "row", "left")
+
+
+def _fit(docs: DataFrame, frequent, total: int, kinds: int) -> Mixture:
+    """Learn the weights: held-out tokens meet the counts of their pairs in the other training texts."""
+    parts = partitions(docs)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer, seen, often = Packer(parts), np.zeros(0, np.uint64), np.zeros(0, np.int64)
+
+        def counted() -> np.ndarray:
+            records = np.zeros(len(seen), _HELD)
+            records["pair"], records["n"] = seen, often
+            return records
+
+        for batch in text_slices(batches, max_bytes=8 << 20):
+            before, after, cuts = _tokens(Text(batch.column("text"), lower=True))
+            pairs, held = _pairs(before, after), _repeated(batch, "held", cuts).astype(bool)
+            records = np.zeros(int(held.sum()), _HELD)
+            records["pair"], records["held"] = pairs[held], 1
+            counts = frequent.value.of_batch(batch, after, "kept")
+            records["after"] = counts[held]
+            records["before"] = _contexts(counts, cuts)[held]
+            yield from packer.add(records, records["pair"])
+            new, n = np.unique(pairs[~held], return_counts=True)
+            seen, at = np.unique(np.concatenate([seen, new]), return_inverse=True)
+            often = np.bincount(at, np.concatenate([often, n]), len(seen)).astype(np.int64)
+            if len(seen) > 1 << 22:
+                yield from packer.add(counted(), seen)
+                seen, often = seen[:0], often[:0]
+        yield from packer.add(counted(), seen)
+        yield from packer.flush()
+
+    def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = received(batches, _HELD)
+        held, kept = found[found["held"] == 1], found[found["held"] == 0]
+        pairs, at = np.unique(held["pair"], return_inverse=True)
+        if not len(pairs):
+            return
+        place = np.minimum(np.searchsorted(pairs, kept["pair"]), len(pairs) - 1)
+        here = pairs[place] == kept["pair"]
+        n = np.bincount(place[here], kept["n"][here], len(pairs))[at]
+        before, after = held["before"].astype(np.float64), held["after"].astype(np.float64)
+        single = after * kinds / max(total, 1)
+        double = np.where(before > 0, n * kinds / np.maximum(before, 1), single)
+        logs = [np.log2(np.maximum(x, 2.0**-60)) for x in (double, single)]
+        cells = np.stack([Mixture.bucket(before), *(np.floor(x * _CELLS).astype(np.int64) for x in logs)])
+        kind, at = np.unique(cells, axis=1, return_inverse=True)
+        at = at.reshape(-1)
+        yield pa.RecordBatch.from_arrays([*(pa.array(x) for x in kind), *(pa.array(np.bincount(at, x, kind.shape[1])) for x in (np.ones(len(at)), *logs))],
+                                         names=["bucket", "x", "y", "held", "double", "single"])
+
+    # Tokens of nearly equal ratios count as one with their mean, so what is collected does not grow.
+    cells: pd.DataFrame = (exchange(docs, send, take, "bucket long, x long, y long, held double, double double, single double", parts)
+                           .groupBy("bucket", "x", "y").agg(*(F.sum(c).alias(c) for c in ("held", "double", "single"))).orderBy("bucket", "x", "y").toPandas())
+    held = cells["held"].to_numpy(np.float64)
+    means = np.exp2(cells[["double", "single"]].to_numpy(np.float64) / np.maximum(held, 1)[:, None])
+    return Mixture(cells["bucket"].to_numpy(np.int64), means, held)
+
+
+def score_texts(documents: DataFrame, training: str = "train", most_sent: int = 1 << 22) -> DataFrame:
     """Score every whole text by a model of the rows whose column ``training`` is true.
 
     Words are lower-cased in A-Z; every text ends with an end token, so a NULL or empty text has one
     token. Returns, per row: ``doc_id``, ``n_tokens``, ``n_known`` (tokens that occur in training texts), ``train_tokens``
     (all of them), ``base_score`` (log10 probability of unigrams smoothed by 0.1) and ``score`` (that of the
-    interpolated model). Rows that repeat get equal scores. Training needs one row; a tenth of the
-    training rows, by hash of the text, is held out for the weights.
+    interpolated model, where all unknown words are one). Rows that repeat get equal scores. A tenth of the
+    training rows, by hash of the text, is held out for the weights. The counts of up to ``most_sent``
+    frequent words go to every task and those of all others to the texts that have them; the scores do
+    not depend on it.
     """
     held = F.pmod(F.xxhash64("text", F.lit(1)), F.lit(10)) == 0
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(F.col(training), F.lit(False)).alias("train"),
                             held.alias("held"), F.xxhash64("doc_id", "text").alias("row"))
-    training_docs = docs.where("train").select("text", "held")
-    words = _word_counts(training_docs.select("text")).checkpoint()
-    model, frequent = _fit(training_docs, words)
-    n_docs = training_docs.count()
-    total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    total, kinds = total + n_docs, kinds + (n_docs > 0)
-    tables = docs.sparkSession.sparkContext.broadcast(vars(model))
-    parts = max(1, partitions(docs) // 2)
+    words = _word_counts(docs.where("train")).checkpoint()
+    sizes = words.groupBy("n").agg(F.count(F.lit(1)).alias("words"), F.sum("kept").alias("kept")).toPandas().sort_values("n", ascending=False)
+    n, kinds = sizes["n"].to_numpy(np.int64), int(sizes["words"].sum())
+    total, total_kept = int((n * sizes["words"].to_numpy(np.int64)).sum()), int(sizes["kept"].sum())
+    fits = n[np.cumsum(sizes["words"].to_numpy(np.int64)) <= most_sent]
+    least = int(fits.min()) if len(fits) else total + 1
+    table = words.where(F.col("n") >= least).toArrow()
+    frequent = docs.sparkSession.sparkContext.broadcast(WordCounts(*(table[c].to_numpy() for c in ("hash", "n", "kept"))))
+    if table.num_rows < kinds:
+        docs = _with_rare(docs, words, least, frequent)
+    mixture = _fit(docs.where("train"), frequent, total_kept, kinds + 1)
+    parts = partitions(docs)
+
+    def tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        before, after, cuts = _tokens(Text(batch.column("text"), lower=True))
+        often = frequent.value.of_batch(batch, after, "n")
+        base, gain = mixture.without_pair(_contexts(often, cuts), often, total, kinds + 1)
+        return _pairs(before, after), cuts, often, base, gain
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = InterpolatedModel.__new__(InterpolatedModel)
-        vars(model).update(tables.value)
         for batch in text_slices(batches):
-            text = Text(batch.column("text"), lower=True)
-            before, after, cuts = _sequence(text, text.words(), frequent)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("row"), pa.array(text.n_words + 1),
-                                              pa.array(segment_sums(model.log10_probability(before, after), cuts))], names=["doc_id", "row", "n_tokens", "score"])
+            _, cuts, often, base, _ = tokens(batch)
+            sums = [segment_sums(x, cuts) for x in (often > 0, np.log10(often + 0.1), np.log10(base))]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("row"), pa.array(np.diff(cuts)), pa.array(sums[0].astype(np.int64)), *map(pa.array, sums[1:])],
+                                             names=["doc_id", "row", "n_tokens", "n_known", "logs", "unpaired"])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = Packer(parts)
         for batch in text_slices(batches):
-            text = Text(batch.column("text"), lower=True)
-            owner = np.repeat(np.arange(len(text.n_words)), text.n_words)
-            hashes = text.words()
-            order = np.lexsort((hashes, owner))
-            starts = np.flatnonzero(~same_as_before(owner[order], hashes[order]))
-            records = np.zeros(len(starts), _TOKEN)
-            records["hash"], at = hashes[order][starts], owner[order][starts]
-            records["row"] = batch.column("row").to_numpy()[at]
-            records["train"] = batch.column("train").to_numpy(zero_copy_only=False)[at]
-            records["n"] = np.diff(np.append(starts, len(order)))
-            yield from packer.add(records, records["hash"])
+            pairs, cuts, _, _, gain = tokens(batch)
+            records = np.zeros(len(pairs), _PAIR)
+            for field, values in zip(_PAIR.names, (pairs, _repeated(batch, "row", cuts), gain, _repeated(batch, "train", cuts)), strict=True):
+                records[field] = values
+            yield from packer.add(records, pairs)
         yield from packer.flush()
 
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = received(batches, _TOKEN)
+        found = received(batches, _PAIR)
         if not len(found):
             return
-        found = found[np.argsort(found["hash"])]
-        starts = np.flatnonzero(~same_as_before(found["hash"]))
-        count = np.repeat(np.add.reduceat(found["n"].astype(np.int64) * found["train"], starts), np.diff(np.append(starts, len(found))))
+        order = np.argsort(found["pair"])
+        starts = np.flatnonzero(~same_as_before(found["pair"][order]))
+        count = np.empty(len(found))
+        count[order] = np.repeat(np.add.reduceat(found["train"][order].astype(np.int64), starts), np.diff(np.append(starts, len(found))))
         rows, at = np.unique(found["row"], return_inverse=True)
-        sums = [np.bincount(at, found["n"] * x, len(rows)) for x in (np.log10(count + 0.1), count > 0, 1)]
         records = np.zeros(len(rows), _SUM)
-        for field, values in zip(_SUM.names, (rows, *sums), strict=True):
-            records[field] = values
+        records["row"], records["tokens"] = rows, np.bincount(at)
+        records["gain"] = np.bincount(at, np.log10(1 + found["gain"] * count))
         packer = Packer(parts)
         yield from packer.add(records, mix(rows.view(np.uint64)))
         yield from packer.flush()
@@ -178,16 +252,14 @@ def score_texts(documents: DataFrame, training: str = "train") -> DataFrame:
         rows, at = np.unique(found["row"], return_inverse=True)
         yield pa.RecordBatch.from_arrays([pa.array(rows), *(pa.array(np.bincount(at, found[c], len(rows)).astype(np.float64)) for c in _SUM.names[1:])], names=_SUM.names)
 
-    sums = (docs.select("text", "row", "train").mapInArrow(send, PACKED).repartitionById(parts, "part")
-            .mapInArrow(take, PACKED).repartitionById(parts, "part").mapInArrow(add_up, "row long, logs double, known double, words double"))
-    scored = docs.select("doc_id", "row", "text").mapInArrow(score, "doc_id long, row long, n_tokens long, score double")
-    # Rows that repeat are summed together; each has its share.
-    share = F.when(F.col("words") > 0, (F.col("n_tokens") - 1) / F.col("words")).otherwise(0.0)
-    each = lambda c: F.coalesce(F.col(c) * share, F.lit(0.0))
+    sums = (docs.drop("doc_id", "held").mapInArrow(send, PACKED).repartitionById(parts, "part")
+            .mapInArrow(take, PACKED).repartitionById(parts, "part").mapInArrow(add_up, "row long, gain double, tokens double"))
+    scored = docs.drop("train", "held").mapInArrow(score, "doc_id long, row long, n_tokens long, n_known long, logs double, unpaired double")
     below = float(np.log10(total + 0.1 * (kinds + 1)))
+    # Rows that repeat are summed together; each has its share.
     return scored.join(sums, "row", "left").select(
-        "doc_id", "n_tokens", (F.round(each("known")) + int(n_docs > 0)).cast("long").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        (each("logs") + float(np.log10(n_docs + 0.1)) - F.col("n_tokens") * below).alias("base_score"), "score")
+        "doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), (F.col("logs") - F.col("n_tokens") * below).alias("base_score"),
+        (F.col("unpaired") + F.col("gain") * F.col("n_tokens") / F.col("tokens")).alias("score"))
 
 
 def run_score_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
