@@ -19,8 +19,14 @@ from vitrina.session import job_dir
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language: NULL texts and texts without letters."""
-    return identify_language(docs, fit_if_labelled(docs)).where("lang_pred != 'und'").select(*docs.columns)
+    """Drop documents without a recognisable language: NULL texts and texts without letters.
+
+    Where no document names its language there is none to learn, and every text with a letter stays.
+    """
+    model = fit_if_labelled(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return identify_language(docs, model).where("lang_pred != 'und'").select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
