@@ -1,6 +1,6 @@
 """Near-duplicate lines: exact set-similarity join with rarity order and prefix filters.
 
-A line's tokens are its runs of five words. Put in order from rare to frequent, two similar lines
+A line's tokens are its runs of five words; a shorter line is one token as a whole. Put in order from rare to frequent, two similar lines
 share one of their first ``n - ceil(0.8 n) + 1`` tokens, so only lines that meet there, and whose
 lengths allow the similarity, are compared. Lines that meet form small clusters; within these the
 join is run in order of first occurrence and ends for a line at its first earlier match.
@@ -44,18 +44,17 @@ class LineSets(NamedTuple):
 
 
 def line_sets(column: pa.Array, k: int, sketch: Sketch | None = None) -> Iterator[LineSets]:
-    """Sets of all lines that have ``k`` words at least. Tokens carry their rarity class on top."""
+    """Sets of all lines with a word; fewer than ``k`` words are one token. Tokens carry their rarity class on top."""
     text = Text(column)
     row, begin, end = text.lines()
     number = np.arange(len(row)) - np.searchsorted(row, row)
     first = np.append(np.searchsorted(text.begin, begin), len(text.begin))
-    long = np.diff(first) >= k
+    filled = np.diff(first) > 0
     words, hashes = text.words(), None
     for at in range(0, len(row), _LINES_AT_ONCE):
         part = slice(at, min(at + _LINES_AT_ONCE, len(row)))
         hashes, cuts = shingles(words[first[part.start]:first[part.stop]], first[part.start:part.stop + 1] - first[part.start], k)
-        sizes = np.where(long[part], np.diff(cuts), 0)
-        hashes = hashes[np.repeat(long[part], np.diff(cuts))]
+        sizes = np.diff(cuts)
         packed = hashes >> np.uint64(64 - _TOKEN_BITS)
         if sketch is not None:
             often = np.log2(np.maximum(sketch.estimate(packed) / (4.0 * sketch.counts.mean() + 4), 1))
@@ -66,7 +65,7 @@ def line_sets(column: pa.Array, k: int, sketch: Sketch | None = None) -> Iterato
         packed = packed[~same_as_before(packed)]
         line = (packed >> np.uint64(_TOKEN_BITS + _CLASS_BITS)).astype(np.int64)
         tokens = packed & np.uint64((1 << (_TOKEN_BITS + _CLASS_BITS)) - 1)
-        kept = np.flatnonzero(long[part])
+        kept = np.flatnonzero(filled[part])
         starts = np.searchsorted(line, kept)
         plain = mix(tokens & np.uint64((1 << _TOKEN_BITS) - 1))
         sid = mix(np.add.reduceat(plain, starts)).view(np.int64) if len(starts) else np.zeros(0, np.int64)
@@ -213,7 +212,7 @@ def dedup_lines(documents: DataFrame, k: int = 5, percent: int = 80) -> DataFram
     """Remove every line that is as similar as ``percent`` to an earlier one, in any document.
 
     Lines are ``\\n``-separated and are compared by their sets of ``k``-word runs; a line of fewer words
-    always stays. "Earlier" is by doc_id (NULL last), text and line number, and is judged on the
+    goes only if an earlier one has the same words, and one without words always stays. "Earlier" is by doc_id (NULL last), text and line number, and is judged on the
     input: a line also goes if the earlier match goes itself. Returns the input's columns with the
     shortened ``text`` and, last, ``lines_removed``. NULL texts stay NULL; a document may become
     empty; rows that repeat as wholes count as one.
