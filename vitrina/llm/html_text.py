@@ -227,7 +227,7 @@ def layout(texts: list[str], draw: np.random.Generator) -> tuple[str, list[int]]
 def fit_block_labeller(pages: DataFrame, most_pages: int = 200, layouts: int = 400, seed: int = 5) -> BlockLabeller:
     """Learn from ``layouts`` made of the texts of at most ``most_pages`` pages, chosen by hash."""
     chosen = pages.where("html is not null").select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(most_pages)
-    sample = pages.join(chosen, "page_id", "left_semi").select(F.substring("html", 1, 100_000).alias("html")).limit(most_pages).collect()
+    sample = pages.join(chosen, "page_id", "left_semi").select("html").limit(most_pages).collect()
     texts = sorted({text for row in sample for text, _, _ in blocks(row.html)}) or ["x"]
     draw = np.random.default_rng(seed)
     made = [(blocks(page), labels) for page, labels in (layout(texts, draw) for _ in range(layouts))]
