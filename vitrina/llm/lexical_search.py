@@ -14,13 +14,12 @@ from typing import NamedTuple
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vitrina.llm.plain_words import plain_words
 from vitrina.llm.words import text_slices
 
-_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-_GAPS = r"[\x00-/:-@\[-`{-\x7F]+"
 _GAP = 0x20
 # Letters, digits and all bytes of characters beyond ASCII stay, A-Z in lower case; the others are gaps.
 _PLAIN = bytes(c if c > 0x7F or chr(c).isalnum() else _GAP for c in range(256)).lower()
@@ -28,12 +27,6 @@ _NO_ID = 2**63 - 1
 _CELLS = 1 << 21
 
 
-def terms(text: str) -> Column:
-    """Distinct terms of a text: runs of letters, digits and characters beyond ASCII, A-Z in lower case."""
-    lower = F.translate(F.coalesce(F.col(text), F.lit("")), _UPPER, _LOWER)
-    return F.array_distinct(F.array_remove(F.split(lower, _GAPS), ""))
-
-
 class Found(NamedTuple):
     """Terms of some documents: ``term[i]`` stands ``tf[i]`` times in document ``row[i]``, which has ``size[row[i]]`` terms."""
 
@@ -159,7 +152,7 @@ def ranked_search(documents: DataFrame, items: DataFrame, k: int = 10, most_pair
     """
     spark = documents.sparkSession
     docs = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc"), "text")
-    pairs = items.select("item_id", F.explode(terms("text")).alias("term")).distinct().checkpoint()
+    pairs = items.select("item_id", F.explode(plain_words("text")).alias("term")).distinct().checkpoint()
     blocks = -(-pairs.count() // most_pairs)
     ranked = spark.createDataFrame([], items.select("item_id").schema.add("doc", "long").add("score", "long"))
     for block in range(blocks):
