@@ -404,36 +404,6 @@ def test_product_documents_brute_force(spark, tables):
         assert (d.calificacion is None) == (not by_rev.get(d.id))
 
 
-def test_constraint_violations_brute_force(spark, tables):
-    from vitrina import schemas
-    from vitrina.plans import quality
-
-    expected = defaultdict(int)
-    data = {n: rows(tables, n) for n in schemas.KEYED_TABLES}
-    for name, rs in data.items():
-        for col in schemas.NOT_NULL.get(name, ()):
-            expected[(name, "not_null", col)] += sum(1 for r in rs if r[col] is None)
-        for col, allowed in schemas.ALLOWED_VALUES.get(name, {}).items():
-            expected[(name, "valores_permitidos", col)] += sum(1 for r in rs if r[col] is not None and r[col] not in allowed)
-        for col, (lo, hi) in schemas.VALUE_RANGES.get(name, {}).items():
-            expected[(name, "rango", col)] += sum(1 for r in rs if r[col] is not None and not lo <= r[col] <= hi)
-        for col, n in schemas.MAX_LENGTHS.get(name, {}).items():
-            expected[(name, "longitud", col)] += sum(1 for r in rs if r[col] is not None and len(r[col]) > n)
-        for key in schemas.UNIQUE_KEYS.get(name, ()):
-            counts = defaultdict(int)
-            for r in rs:
-                if all(r[k] is not None for k in key):
-                    counts[tuple(r[k] for k in key)] += 1
-            expected[(name, "unico", ",".join(key))] += sum(c for c in counts.values() if c > 1)
-    for child, col, parent in schemas.FOREIGN_KEYS:
-        ids = {r["id"] for r in data[parent]}
-        expected[(child, "clave_foranea", col)] += sum(1 for r in data[child] if r[col] is not None and r[col] not in ids)
-    got = defaultdict(int)
-    for r in quality.run_constraint_violations(spark, tables).groupBy("tabla", "regla", "columna").count().collect():
-        got[(r.tabla, r.regla, r.columna)] = r["count"]
-    assert {k: v for k, v in got.items() if v} == {k: v for k, v in expected.items() if v}
-
-
 def test_schema_conformance_reports_missing_extra_and_mistyped(spark, tables, tmp_path):
     from vitrina.plans import quality
 

@@ -47,11 +47,17 @@ def fold(c: Column | str) -> Column:
     return F.translate(F.lower(_col(c)), ACCENTED, UNACCENTED)
 
 
-def email_key(c: Column | str) -> Column:
-    """Key under which two e-mails are the same: case, accents and trailing spaces ignored."""
+def text_key(c: Column | str) -> Column:
+    """Key under which the shop's database holds two texts for the same: case, accents and
+    trailing spaces ignored."""
     return fold(F.rtrim(_col(c)))
 
 
+def email_key(c: Column | str) -> Column:
+    """Key under which two e-mails are the same."""
+    return text_key(c)
+
+
 def email_local_part(c: Column | str) -> Column:
     """Text before the first ``@`` (the whole text when there is none)."""
     return F.substring_index(_col(c), "@", 1)
