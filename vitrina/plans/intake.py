@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from vitrina.operators.changes import latest_per_key, replace_children
 from vitrina.sources import requests as rq
-from vitrina.sources.sinks import append_rows, batch_of, write_version
+from vitrina.sources.sinks import append_rows, batch_of, quarantine, write_version
 from vitrina.sources.tables import ShopTables, read_table
 
 
@@ -97,7 +97,7 @@ def run_sales_intake_batch(spark: SparkSession, tables_dir: str, out_root: str |
     with ``out_root`` the lines are appended to the sales sink and rejects quarantined."""
     lines, rejected = sales_intake(read_table(spark, tables_dir, "solicitudes"))
     if out_root:
-        append_rows(rejected, out_root, "solicitudes_rechazadas", batch_of(tables_dir, "sales_intake_batch"))
+        quarantine(rejected, out_root, "sales_intake_batch", batch_of(tables_dir))
         append_rows(lines, out_root, "lineas_venta", batch_of(tables_dir, "sales_intake_batch"))
     return lines
 
@@ -123,7 +123,7 @@ def allotment_requests(solicitudes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     reqs = rq.with_body(rq.distinct_requests(solicitudes.filter(F.col("ruta") == rq.ALLOTMENT_ROUTE)))
     m = F.col("_body")
-    ok = m.isNotNull() & m["feria_id"].isNotNull() & F.coalesce(rq.is_json_array(m["productos"]), F.lit(False))
+    ok = m.isNotNull() & m["feria_id"].isNotNull() & rq.sent_as_array(m, "productos")
     checked = reqs.withColumn("_ok", ok)
     rejected = checked.filter(~F.col("_ok")).drop("_ok", "_body")
     valid = (checked.filter("_ok")
@@ -153,7 +153,7 @@ def run_fair_allotment_replace(spark: SparkSession, tables_dir: str, out_root: s
     latest, rejected = allotment_requests(t.solicitudes)
     out = replace_allotments(t.feria_productos, latest)
     if out_root:
-        append_rows(rejected, out_root, "solicitudes_rechazadas", batch_of(tables_dir, "fair_allotment_replace"))
+        quarantine(rejected, out_root, "fair_allotment_replace", batch_of(tables_dir))
         write_version(out, out_root, "feria_productos")
     return out
 

@@ -13,7 +13,7 @@ from vitrina.operators.changes import (apply_patches, change_log, replace_childr
                                       upsert)
 from vitrina.operators.ranking import row_numbers
 from vitrina.sources import requests as rq
-from vitrina.sources.sinks import append_rows, batch_of, write_version
+from vitrina.sources.sinks import append_rows, batch_of, quarantine, write_version
 from vitrina.sources.tables import ShopTables
 
 # Product fields a partial update may change, with their types.
@@ -182,7 +182,7 @@ def run_product_patch_apply(spark: SparkSession, tables_dir: str, out_root: str
         write_version(new_values, out_root, "producto_atributos")
         append_rows(not_found.select("id", "solicitud_id", "recibido_en"), out_root, "productos_no_encontrados",
                     batch_of(tables_dir, "product_patch_apply"))
-        append_rows(rejected, out_root, "solicitudes_rechazadas", batch_of(tables_dir, "product_patch_apply"))
+        quarantine(rejected, out_root, "product_patch_apply", batch_of(tables_dir))
     return patched.select("id", "nombre", "descripcion_corta", "precio_publico", "stock_actual", "activo",
                           "updated_at")
 
@@ -248,7 +248,7 @@ def run_product_creation_batch(spark: SparkSession, tables_dir: str, out_root: s
     if out_root:
         append_rows(created, out_root, "productos_nuevos", batch_of(tables_dir, "product_creation_batch"))
         append_rows(attrs, out_root, "producto_atributos_nuevos", batch_of(tables_dir, "product_creation_batch"))
-        append_rows(rejected, out_root, "solicitudes_rechazadas", batch_of(tables_dir, "product_creation_batch"))
+        quarantine(rejected, out_root, "product_creation_batch", batch_of(tables_dir))
     return created.select("id", "solicitud_id", "nombre", "sku", "slug", "categoria_id", "precio_publico",
                           "activo", "created_at")
 

@@ -89,6 +89,13 @@ SOLICITUDES = _struct(
     ("usuario_email", _S), ("cuerpo", _S),
 )
 
+DIMENSIONES = _struct(
+    ("producto_id", _L), ("largo", _dec(8, 2)), ("ancho", _dec(8, 2)), ("alto", _dec(8, 2)),
+    ("unidad", _S), ("scale", _dec(8, 2)), ("created_at", _TS),
+)
+
+USUARIOS_AUTORIZADOS = _struct(("id", _L), ("email", _S), ("created_at", _TS))
+
 TABLES: dict[str, T.StructType] = {
     "categorias": CATEGORIAS,
     "marcas": MARCAS,
@@ -102,6 +109,9 @@ TABLES: dict[str, T.StructType] = {
     "feria_productos": FERIA_PRODUCTOS,
     "ventas_feria": VENTAS_FERIA,
     "solicitudes": SOLICITUDES,
+    "solicitudes_admin": SOLICITUDES,
+    "dimensiones": DIMENSIONES,
+    "usuarios_autorizados": USUARIOS_AUTORIZADOS,
 }
 
 # Lookup tables whose size does not grow with the business.

@@ -20,6 +20,11 @@ LOGIN_ROUTE = "/api/usuario/last-login"
 PROFILE_ROUTE = "/api/usuario/profile"
 VALIDATE_ROUTE = "/api/usuario/validar"
 
+FAIR_EDIT_PATTERN = r"^/api/put/feria/([0-9]+)$"
+FAIR_DELETE_PATTERN = r"^/api/del/ferias/([0-9]+)$"
+CATEGORY_EDIT_PATTERN = r"^/api/v2/categorias/([0-9]+)$"
+BRAND_EDIT_PATTERN = r"^/api/v2/marcas/([0-9]+)$"
+
 # Roles a role change may set.
 ALLOWED_ROLES = ("user", "admin", "webmaster")
 
@@ -34,6 +39,11 @@ REJECTION_MESSAGES = {
     "rol_invalido": "rol no permitido",
     "email": "falta el e-mail",
     "vacio": "no hay campos para actualizar",
+    "nombre": "el nombre debe ser texto",
+    "fecha": "la fecha no existe o no tiene la forma AAAA-MM-DD",
+    "id": "el id no existe",
+    "padre_id": "la categoría padre no existe",
+    "repetido": "otro registro ya tiene o pidió ese nombre",
 }
 
 
@@ -67,11 +77,27 @@ def is_json_array(text: Column) -> Column:
     return F.json_array_length(text).isNotNull()
 
 
+def json_type(key: str, body: Column | str = "cuerpo") -> Column:
+    """How a field of a JSON object was sent: ``ARRAY``, ``STRING``, ``OBJECT``, ``BIGINT``, ``VOID`` (null)
+    and so on; NULL when it is absent. The parsed map cannot tell a list from text that holds one."""
+    value = F.try_variant_get(F.try_parse_json(F.col(body) if isinstance(body, str) else body), f"$.{key}", "variant")
+    return F.substring_index(F.schema_of_variant(value), "<", 1)
+
+
+def sent_as_array(m: Column, key: str, body: Column | str = "cuerpo") -> Column:
+    """The field is a JSON array, not text that holds one; ``m`` is the parsed body."""
+    return F.coalesce(is_json_array(m[key]) & (json_type(key, body) == "ARRAY"), F.lit(False))
+
+
+def id_in_route(pattern: str, ruta: Column | str = "ruta") -> Column:
+    """The id at the end of a route, by one of the patterns above; NULL for other routes."""
+    col = F.col(ruta) if isinstance(ruta, str) else ruta
+    return F.when(col.rlike(pattern), F.regexp_extract(col, pattern, 1).try_cast("long"))
+
+
 def product_id_in_route(ruta: Column | str = "ruta") -> Column:
     """The trailing product id of ``/api/v2/productos/{id}``; NULL for other routes."""
-    col = F.col(ruta) if isinstance(ruta, str) else ruta
-    return F.when(col.rlike(PRODUCT_ROUTE_PATTERN),
-                  F.regexp_extract(col, PRODUCT_ROUTE_PATTERN, 1).try_cast("long"))
+    return id_in_route(PRODUCT_ROUTE_PATTERN, ruta)
 
 
 def query_param(name: str, ruta: Column | str = "ruta") -> Column:
@@ -99,17 +125,16 @@ def validation_code(metodo: Column, ruta: Column, m: Column) -> Column:
     role change: ``clave`` (neither userId nor email), ``rol`` (missing or empty),
     ``rol_invalido``; last login: ``email``; profile and validation: ``email`` missing from
     the query; product update: ``vacio`` (no field at all). ``m`` is the parsed body
-    (:func:`body_map`).
+    (:func:`body_map`) of the column ``cuerpo``.
     """
     path = route_path(ruta)
     needs_body = metodo.isin("POST", "PUT")
     role = m["role"]
     return (F.when(needs_body & m.isNull(), F.lit("json"))
              .when((path == SALES_ROUTE) & ~given(m, "feria_id"), F.lit("feria_id"))
-             .when((path == SALES_ROUTE) & ~F.coalesce(is_json_array(m["ventas"]), F.lit(False)), F.lit("ventas"))
+             .when((path == SALES_ROUTE) & ~sent_as_array(m, "ventas"), F.lit("ventas"))
              .when((path == ALLOTMENT_ROUTE) & ~given(m, "feria_id"), F.lit("feria_id"))
-             .when((path == ALLOTMENT_ROUTE) & ~F.coalesce(is_json_array(m["productos"]), F.lit(False)),
-                   F.lit("productos"))
+             .when((path == ALLOTMENT_ROUTE) & ~sent_as_array(m, "productos"), F.lit("productos"))
              .when((path == ROLE_ROUTE) & ~given(m, "userId") & ~given(m, "email"), F.lit("clave"))
              .when((path == ROLE_ROUTE) & (role.isNull() | (role == "")), F.lit("rol"))
              .when((path == ROLE_ROUTE) & ~role.isin(*ALLOWED_ROLES), F.lit("rol_invalido"))

@@ -67,6 +67,18 @@ def append_rows(df: DataFrame, root: str, table: str, batch: str | None = None)
     return path
 
 
+def quarantine(rejected: DataFrame, root: str, job: str, batch: str) -> str:
+    """Keep the requests that a job refused, in one layout for all jobs: ``solicitudes_rechazadas``.
+
+    Columns that the job does not give stay NULL; ``motivo`` is the code of the broken rule.
+    """
+    columns = {"solicitud_id": "long", "recibido_en": "timestamp", "metodo": "string", "ruta": "string", "cuerpo": "string",
+               "motivo": "string"}
+    rows = rejected.select(F.lit(job).alias("trabajo"), *(
+        (F.col(c) if c in rejected.columns else F.lit(None)).cast(t).alias(c) for c, t in columns.items()))
+    return append_rows(rows, root, "solicitudes_rechazadas", f"{job}-{batch}")
+
+
 def read_appended(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Every batch of an append-only table, without the batch column."""
     return spark.read.parquet(f"{root.rstrip('/')}/{table}").drop(BATCH_KEY)

@@ -106,3 +106,15 @@ class ShopTables:
     @cached_property
     def solicitudes(self) -> DataFrame:
         return self.table("solicitudes")
+
+    @cached_property
+    def solicitudes_admin(self) -> DataFrame:
+        return self.table("solicitudes_admin")
+
+    @cached_property
+    def dimensiones(self) -> DataFrame:
+        return self.table("dimensiones")
+
+    @cached_property
+    def usuarios_autorizados(self) -> DataFrame:
+        return self.table("usuarios_autorizados")
