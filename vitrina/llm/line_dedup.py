@@ -8,7 +8,7 @@ join is run in order of first occurrence and ends for a line at its first earlie
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -22,77 +22,97 @@ from pyspark.sql.types import StringType
 from vitrina.llm.components import EDGES, connected_components, forest
 from vitrina.llm.exchange import Packer, exchange, partitions, received, same_as_before
 from vitrina.llm.sketch import SKETCH, Sketch, merged
-from vitrina.llm.words import Text, mix, shingles, text_slices
+from vitrina.llm.words import Text, hash_runs, mix, text_slices
 
-BLOCK_LINES = 50_000
+BLOCK_TOKENS = 1 << 20
 _CLASS_BITS, _TOKEN_BITS = 4, 42
 _LINES_AT_ONCE = 1 << (64 - _CLASS_BITS - _TOKEN_BITS)
 _KEY = np.dtype([("key", "u8"), ("sid", "i8"), ("size", "i4")])
-_MEMBER_BITS = 23
+_LINE_BITS = 24
+_TOKEN_CELLS = 20
 
 
-class LineSets(NamedTuple):
-    """Token sets of lines; ``tokens[cuts[i]:cuts[i + 1]]`` are those of line ``i``, rarest first."""
+class Lines(NamedTuple):
+    """Lines with a word of some texts. ``tokens[cuts[i]:cuts[i + 1]]`` are those of line ``i``, in text order."""
 
     row: np.ndarray
     number: np.ndarray
-    begin: np.ndarray
-    end: np.ndarray
     tokens: np.ndarray
     cuts: np.ndarray
     sid: np.ndarray
 
+    def some(self, chosen: np.ndarray) -> Lines:
+        """The lines at the places ``chosen``."""
+        size = np.diff(self.cuts)[chosen]
+        cuts = np.concatenate([[0], np.cumsum(size)])
+        at = np.arange(cuts[-1]) + np.repeat(self.cuts[chosen] - cuts[:-1], size)
+        return Lines(self.row[chosen], self.number[chosen], self.tokens[at], cuts, self.sid[chosen])
 
-def line_sets(column: pa.Array, k: int, sketch: Sketch | None = None) -> Iterator[LineSets]:
-    """Sets of all lines with a word; fewer than ``k`` words are one token. Tokens carry their rarity class on top."""
+
+def text_lines(column: pa.Array, k: int) -> Lines:
+    """Lines with their runs of ``k`` words as tokens; fewer words are one token. ``sid`` is equal for equal tokens."""
     text = Text(column)
-    row, begin, end = text.lines()
-    number = np.arange(len(row)) - np.searchsorted(row, row)
+    row, begin, _ = text.lines()
     first = np.append(np.searchsorted(text.begin, begin), len(text.begin))
-    filled = np.diff(first) > 0
-    words, hashes = text.words(), None
-    for at in range(0, len(row), _LINES_AT_ONCE):
-        part = slice(at, min(at + _LINES_AT_ONCE, len(row)))
-        hashes, cuts = shingles(words[first[part.start]:first[part.stop]], first[part.start:part.stop + 1] - first[part.start], k)
-        sizes = np.diff(cuts)
-        packed = hashes >> np.uint64(64 - _TOKEN_BITS)
-        if sketch is not None:
-            often = np.log2(np.maximum(sketch.estimate(packed) / (4.0 * sketch.counts.mean() + 4), 1))
-            packed |= np.minimum(often, 15).astype(np.uint64) << np.uint64(_TOKEN_BITS)
-        line = np.repeat(np.arange(len(sizes)), sizes)
-        packed |= line.astype(np.uint64) << np.uint64(_TOKEN_BITS + _CLASS_BITS)
+    filled = np.flatnonzero(np.diff(first) > 0)
+    start, n_words = first[filled], np.diff(first)[filled]
+    size = np.maximum(n_words - k + 1, 1)
+    cuts = np.concatenate([[0], np.cumsum(size)])
+    at = np.arange(cuts[-1]) + np.repeat(start - cuts[:-1], size)
+    tokens = hash_runs(text.words(), at, np.minimum(at + k, np.repeat(start + n_words, size))) >> np.uint64(64 - _TOKEN_BITS)
+    sid = mix(np.add.reduceat(mix(tokens), cuts[:-1])).view(np.int64) if len(filled) else np.zeros(0, np.int64)
+    return Lines(row[filled], filled - np.searchsorted(row, row[filled]), tokens, cuts, sid)
+
+
+class Seen:
+    """Tells which lines a partition meets for the first time."""
+
+    def __init__(self):
+        self.sids = np.zeros(0, np.int64)
+
+    def new(self, sids: np.ndarray) -> np.ndarray:
+        """Places of the first line of each unseen ``sid``."""
+        found, first = np.unique(sids, return_index=True)
+        first = np.sort(first[~np.isin(found, self.sids, assume_unique=True)])
+        self.sids = np.union1d(self.sids, found)
+        return first
+
+
+def rarest_first(lines: Lines, sketch: Sketch) -> tuple[np.ndarray, np.ndarray]:
+    """Each line's distinct tokens, from rare to frequent, and their cuts. The rarity class stands on top of a token."""
+    parts, sizes = [], []
+    scale = 4.0 * sketch.counts.mean() + 4
+    for a in range(0, len(lines.sid), _LINES_AT_ONCE):
+        cuts = lines.cuts[a:a + _LINES_AT_ONCE + 1]
+        tokens = lines.tokens[cuts[0]:cuts[-1]]
+        often = np.log2(np.maximum(sketch.estimate(tokens) / scale, 1))
+        line = np.repeat(np.arange(len(cuts) - 1, dtype=np.uint64), np.diff(cuts))
+        packed = tokens | np.minimum(often, 15).astype(np.uint64) << np.uint64(_TOKEN_BITS) | line << np.uint64(_TOKEN_BITS + _CLASS_BITS)
         packed.sort()
         packed = packed[~same_as_before(packed)]
-        line = (packed >> np.uint64(_TOKEN_BITS + _CLASS_BITS)).astype(np.int64)
-        tokens = packed & np.uint64((1 << (_TOKEN_BITS + _CLASS_BITS)) - 1)
-        kept = np.flatnonzero(filled[part])
-        starts = np.searchsorted(line, kept)
-        plain = mix(tokens & np.uint64((1 << _TOKEN_BITS) - 1))
-        sid = mix(np.add.reduceat(plain, starts)).view(np.int64) if len(starts) else np.zeros(0, np.int64)
-        yield LineSets(row[part][kept], number[part][kept], begin[part][kept], end[part][kept], tokens,
-                       np.append(starts, len(tokens)), sid)
+        parts.append(packed & np.uint64((1 << (_TOKEN_BITS + _CLASS_BITS)) - 1))
+        sizes.append(np.bincount((packed >> np.uint64(_TOKEN_BITS + _CLASS_BITS)).astype(np.int64), minlength=len(cuts) - 1))
+    return np.concatenate(parts), np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
+
+
+def _blocks(sketches: dict[str, Sketch]) -> Iterator[pa.RecordBatch]:
+    for kind, sketch in sketches.items():
+        for block, counts in sketch.blocks():
+            yield pa.RecordBatch.from_pydict({"kind": [kind], "block": pa.array([block], pa.int32()), "counts": pa.array([counts], pa.binary())})
 
 
-def _occurrences(k: int) -> Callable:
+def _frequencies(k: int) -> Callable:
+    """How often tokens occur in different lines, and lines in all texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sketch, seen = Sketch(), np.zeros(0, np.int64)
+        tokens, places, seen = Sketch(_TOKEN_CELLS), Sketch(_LINE_BITS, 1, np.uint8), Seen()
+        cells = np.zeros(1 << _TOKEN_CELLS, np.int64)
         for batch in text_slices(batches):
-            for lines in line_sets(batch.column("text"), k):
-                sids, first = np.unique(lines.sid, return_index=True)
-                new = np.zeros(len(lines.sid), bool)
-                new[first[~np.isin(sids, seen)]] = True
-                seen = np.union1d(seen, sids)
-                sketch.add(lines.tokens[np.repeat(new, np.diff(lines.cuts))])
-                n = len(lines.sid)
-                rows = pa.array(lines.row)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(rows), batch.column("content").take(rows), pa.array(lines.number, pa.int32()),
-                     pa.array(lines.sid), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())],
-                    names=["doc_id", "content", "line", "sid", "block", "counts"])
-        for block, counts in sketch.blocks():
-            yield pa.RecordBatch.from_pydict(
-                {"doc_id": pa.nulls(1, pa.int64()), "content": pa.nulls(1, pa.int64()), "line": pa.nulls(1, pa.int32()),
-                 "sid": pa.nulls(1, pa.int64()), "block": pa.array([block], pa.int32()), "counts": pa.array([counts], pa.binary())})
+            lines = text_lines(batch.column("text"), k)
+            places.add(mix(lines.sid.view(np.uint64)))
+            new = lines.some(seen.new(lines.sid)).tokens
+            cells += np.bincount((new & np.uint64(len(cells) - 1)).astype(np.int64), minlength=len(cells))
+        tokens.counts[0] = np.minimum(cells, np.iinfo(np.uint32).max)
+        yield from _blocks({"tokens": tokens, "lines": places})
     return run
 
 
@@ -101,21 +121,21 @@ def _meeting(docs: DataFrame, counts, k: int, percent: int) -> DataFrame:
     parts = partitions(docs)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sketch, packer, seen = Sketch.of(counts.value), Packer(parts), np.zeros(0, np.int64)
+        sketch, packer, seen = Sketch.of(counts.value), Packer(parts), Seen()
         for batch in text_slices(batches):
-            for lines in line_sets(batch.column("text"), k, sketch):
-                size = np.diff(lines.cuts)
-                sids, first = np.unique(lines.sid, return_index=True)
-                new = np.zeros(len(size), bool)
-                new[first[~np.isin(sids, seen)]] = True
-                seen = np.union1d(seen, sids)
-                place = np.arange(len(lines.tokens)) - np.repeat(lines.cuts[:-1], size)
-                used = (place <= np.repeat(size - -(-size * percent // 100), size)) & np.repeat(new, size)
-                records = np.zeros(int(used.sum()), _KEY)
-                records["key"] = mix(lines.tokens[used])
-                records["sid"] = np.repeat(lines.sid, size)[used]
-                records["size"] = np.repeat(size, size)[used]
-                yield from packer.add(records, records["key"])
+            lines = text_lines(batch.column("text"), k)
+            lines = lines.some(seen.new(lines.sid))
+            if not len(lines.sid):
+                continue
+            tokens, cuts = rarest_first(lines, sketch)
+            size = np.diff(cuts)
+            prefix = size - -(-size * percent // 100) + 1
+            used = np.arange(prefix.sum()) + np.repeat(cuts[:-1] - np.cumsum(prefix) + prefix, prefix)
+            records = np.zeros(len(used), _KEY)
+            records["key"] = mix(tokens[used])
+            records["sid"] = np.repeat(lines.sid, prefix)
+            records["size"] = np.repeat(size, prefix)
+            yield from packer.add(records, records["key"])
         yield from packer.flush()
 
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,53 +154,67 @@ def _meeting(docs: DataFrame, counts, k: int, percent: int) -> DataFrame:
 
 
 def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sketch = Sketch(_MEMBER_BITS, 1, np.uint8)
+    sketch = Sketch(_LINE_BITS, 1, np.uint8)
     for batch in batches:
         sketch.add(mix(batch.column(0).to_numpy().view(np.uint64)))
-    for block, counts in sketch.blocks():
-        yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "counts": pa.array([counts], pa.binary())})
+    yield from (b.drop_columns("kind") for b in _blocks({"": sketch}))
+
 
+def _places(k: int, wanted) -> Callable:
+    """Places of lines that may repeat or have similar ones; those of the latter come with their tokens, once per partition.
 
-def _line_texts(k: int, wanted) -> Callable:
-    """Lines that may be in a cluster, once per partition."""
+    ``wanted``: 1 for cells of lines that repeat, 2 for those of lines in clusters. Others go nowhere.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        members, seen = Sketch.of(wanted.value), np.zeros(0, np.int64)
+        cells, seen = Sketch.of(wanted.value), Seen()
         for batch in text_slices(batches):
-            for lines in line_sets(batch.column("text"), k):
-                sids, first = np.unique(lines.sid, return_index=True)
-                new = (members.estimate(mix(sids.view(np.uint64))) > 0) & ~np.isin(sids, seen)
-                seen = np.union1d(seen, sids[new])
-                sets = [lines.tokens[lines.cuts[i]:lines.cuts[i + 1]].tobytes() for i in first[new].tolist()]
-                yield pa.RecordBatch.from_arrays([pa.array(sids[new]), pa.array(sets, pa.binary())], names=["sid", "tokens"])
+            lines = text_lines(batch.column("text"), k)
+            kind = cells.estimate(mix(lines.sid.view(np.uint64)))
+            lines, kind = lines.some(np.flatnonzero(kind)), kind[kind > 0]
+            tokens: list[bytes | None] = [None] * len(kind)
+            for i in seen.new(lines.sid).tolist():
+                if kind[i] > 1:
+                    tokens[i] = np.unique(lines.tokens[lines.cuts[i]:lines.cuts[i + 1]]).tobytes()
+            rows = pa.array(lines.row)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(rows), batch.column("content").take(rows), pa.array(lines.number, pa.int32()), pa.array(lines.sid), pa.array(tokens, pa.binary())],
+                names=["doc_order", "content", "line", "sid", "tokens"])
     return run
 
 
 def later_matches(sets: list[np.ndarray], other: np.ndarray, percent: int) -> list[int]:
-    """Positions in ``sets`` (in order of occurrence) that match an earlier one.
+    """Positions in ``sets`` (distinct tokens, in order of occurrence) that match an earlier one.
 
     ``other``: which of two blocks a set is from; only pairs across blocks count if there are two.
     """
-    whole = [frozenset(x.tolist()) for x in sets]
-    often = Counter(token for members in whole for token in members)
+    sizes = np.array([len(x) for x in sets])
+    cuts = np.concatenate([[0], np.cumsum(sizes)]).tolist()
+    _, code, often = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rank = np.empty(len(often), np.int64)
+    rank[np.argsort(often, kind="stable")] = np.arange(len(often))
+    codes = rank[code]
+    codes = codes[np.lexsort((codes, np.repeat(np.arange(len(sets)), sizes)))].astype(np.int32)
+    here = np.zeros(len(often), bool)
     crossing = other.any() and not other.all()
     index: dict[int, list[tuple[int, int]]] = defaultdict(list)
     out = []
-    for i, unordered in enumerate(whole):
-        members = sorted(unordered, key=lambda token: (often[token], token))
-        size, tried, found = len(members), set(), False
-        prefix = members[:size - -(-size * percent // 100) + 1]
+    for i, size in enumerate(sizes.tolist()):
+        members, tried, found = codes[cuts[i]:cuts[i + 1]], set(), False
+        here[members] = True
+        prefix = members[:size - -(-size * percent // 100) + 1].tolist()
         for place, token in enumerate(prefix):
             for j, there in () if found else index[token]:
                 if j in tried or crossing and other[j] == other[i]:
                     continue
-                n = len(whole[j])
+                n = cuts[j + 1] - cuts[j]
                 need = -((size + n) * percent // -(100 + percent))
                 if 100 * min(n, size) < percent * max(n, size) or min(size - place, n - there) < need:
                     continue
                 tried.add(j)
-                if len(whole[i] & whole[j]) >= need:
+                if np.count_nonzero(here[codes[cuts[j]:cuts[j + 1]]]) >= need:
                     found = True
                     break
+        here[members] = False
         for place, token in enumerate(prefix):
             index[token].append((i, place))
         if found:
@@ -191,8 +225,8 @@ def later_matches(sets: list[np.ndarray], other: np.ndarray, percent: int) -> li
 def _match(percent: int) -> Callable:
     def run(_: tuple, table: pa.Table) -> pa.Table:
         order = np.lexsort([table[c].to_numpy() for c in ("line", "content", "doc_order")])
-        tokens, block, sid = table["tokens"].to_pylist(), table["block"].to_numpy()[order], table["sid"].to_numpy()[order]
-        sets = [np.frombuffer(tokens[i], np.uint64) for i in order.tolist()]
+        tokens, block, sid = table["tokens"].combine_chunks(), table["block"].to_numpy()[order], table["sid"].to_numpy()[order]
+        sets = [np.frombuffer(tokens[i].as_buffer(), np.uint64) for i in order.tolist()]
         found = later_matches(sets, block != block.min(), percent)
         return pa.table({"sid": sid[found] if found else sid[:0]})
     return run
@@ -218,25 +252,24 @@ def dedup_lines(documents: DataFrame, k: int = 5, percent: int = 80) -> DataFram
     empty; rows that repeat as wholes count as one.
     """
     spark = documents.sparkSession
-    docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("content"))
-    known = docs.mapInArrow(_occurrences(k), "doc_id long, content long, line int, sid long, block int, counts binary").checkpoint()
-    counts = spark.sparkContext.broadcast(merged(known.where("block is not null")).counts)
-    places = known.where("block is null").select(
-        F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc_order"), "content", "line", "sid")
+    docs = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc_id"), "text", F.xxhash64("text").alias("content"))
+    known = docs.select("text").mapInArrow(_frequencies(k), f"kind string, {SKETCH}").checkpoint()
+    counts = spark.sparkContext.broadcast(merged(known.where("kind = 'tokens'"), _TOKEN_CELLS).counts)
     clusters = connected_components(_meeting(docs, counts, k, percent)).withColumnRenamed("node", "sid").checkpoint()
-    wanted = merged(clusters.select("sid").mapInArrow(_members, SKETCH), _MEMBER_BITS, 1, np.uint8)
-    texts = docs.select("text").mapInArrow(_line_texts(k, spark.sparkContext.broadcast(wanted.counts)), "sid long, tokens binary")
+    # Most lines occur once and resemble no other; only the rest is looked at again.
+    wanted = np.minimum(merged(known.where("kind = 'lines'"), _LINE_BITS, 1, np.uint8).counts // 2, 1)
+    wanted[merged(clusters.select("sid").mapInArrow(_members, SKETCH), _LINE_BITS, 1, np.uint8).counts > 0] = 2
+    places = docs.mapInArrow(_places(k, spark.sparkContext.broadcast(wanted)), "doc_order long, content long, line int, sid long, tokens binary").checkpoint()
     first = places.groupBy("sid").agg(F.min(F.struct("doc_order", "content", "line")).alias("first"),
-                                      F.max(F.struct("doc_order", "content", "line")).alias("last")).checkpoint()
-    blocks = clusters.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK_LINES).cast("int").alias("blocks"))
-    dealt = (clusters.join(blocks, "component").join(first, "sid")
-             .join(texts.groupBy("sid").agg(F.min("tokens").alias("tokens")), "sid")
-             .withColumn("block", F.pmod(F.xxhash64("sid"), "blocks").cast("int"))
+                                      F.max(F.struct("doc_order", "content", "line")).alias("last"))
+    sets = clusters.join(places.where("tokens is not null").groupBy("sid").agg(F.min("tokens").alias("tokens")), "sid").join(first, "sid").checkpoint()
+    blocks = sets.groupBy("component").agg(F.ceil(F.sum(F.length("tokens") / 8) / BLOCK_TOKENS).cast("int").alias("blocks"))
+    dealt = (sets.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("sid"), "blocks").cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("sid", "tokens", "first.*", "component", "block", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y")))
     matched = dealt.groupBy("component", "x", "y").applyInArrow(_match(percent), "sid long").distinct()
     suspects = (first.join(matched.withColumn("matched", F.lit(True)), "sid", "left").where("matched or first != last"))
-    drops = (places.join(suspects, "sid").where("matched or struct(doc_order, content, line) != first")
+    drops = (places.drop("tokens").join(suspects, "sid").where("matched or struct(doc_order, content, line) != first")
              .groupBy("doc_order", "content").agg(F.collect_set("line").alias("_lines")))
     mine = documents.select(*(F.col(f"`{c}`") for c in documents.columns), F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("_order"),
                             F.xxhash64("text").alias("_content"))

@@ -58,6 +58,11 @@ def _span_sums(values: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.nda
     return mix((sums[end] - sums[begin]) * down[begin] + (end - begin).astype(np.uint64))
 
 
+def hash_runs(values: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of the run of hashes ``values[begin:end]``, for many runs at once; equal runs have equal hashes."""
+    return _span_sums(values, begin, end)
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
                 max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each piece holds about ``max_bytes`` of text, one row at least."""
