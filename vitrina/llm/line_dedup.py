@@ -23,6 +23,7 @@ from vitrina.llm.components import EDGES, connected_components, forest
 from vitrina.llm.exchange import Packer, exchange, partitions, received, same_as_before
 from vitrina.llm.sketch import SKETCH, Sketch, merged
 from vitrina.llm.words import Text, hash_runs, mix, text_slices
+from vitrina.session import job_dir
 
 BLOCK_TOKENS = 1 << 20
 _CLASS_BITS, _TOKEN_BITS = 4, 42
@@ -269,8 +270,10 @@ def dedup_lines(documents: DataFrame, k: int = 5, percent: int = 80) -> DataFram
              .select("sid", "tokens", "first.*", "component", "block", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y")))
     matched = dealt.groupBy("component", "x", "y").applyInArrow(_match(percent), "sid long").distinct()
     suspects = (first.join(matched.withColumn("matched", F.lit(True)), "sid", "left").where("matched or first != last"))
-    drops = (places.drop("tokens").join(suspects, "sid").where("matched or struct(doc_order, content, line) != first")
-             .groupBy("doc_order", "content").agg(F.collect_set("line").alias("_lines")))
+    folder = job_dir(spark, "line_dedup")
+    (places.drop("tokens").join(suspects, "sid").where("matched or struct(doc_order, content, line) != first")
+     .groupBy("doc_order", "content").agg(F.collect_set("line").alias("_lines")).write.parquet(folder))
+    drops = spark.read.parquet(folder)  # its size is known now: below the broadcast limit, the texts need no shuffle
     mine = documents.select(*(F.col(f"`{c}`") for c in documents.columns), F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("_order"),
                             F.xxhash64("text").alias("_content"))
     joined = mine.join(drops, (F.col("_order") == drops["doc_order"]) & (F.col("_content") == drops["content"]), "left")
