@@ -316,12 +316,10 @@ def test_product_patch_apply_brute_force(spark, tables):
     for t, _, pid, b in sorted(patches, key=lambda x: (x[0], x[1])):
         if pid not in prods:
             continue
-        hit = False
-        for f in fields:
-            if f in b:
-                prods[pid][f] = b[f]
-                hit = True
-        if hit:
+        before = [prods[pid][f] for f in fields]
+        prods[pid].update({f: b[f] for f in fields if f in b})
+        if [None if x is None else str(x) if isinstance(x, str) else float(x) for x in before] != [
+                None if x is None else str(x) if isinstance(x, str) else float(x) for x in (prods[pid][f] for f in fields)]:
             prods[pid]["updated_at"] = t
 
     def norm(p):

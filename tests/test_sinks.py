@@ -83,7 +83,8 @@ def test_batch_change_jobs_write_new_tables(spark):
     assert latest_version(spark, root, "categorias").filter("id = 2").first().slug == "otra"
     batch = spark.createDataFrame([("Nueva X", "nueva-x", 1)], "nombre string, slug string, o int")
     assert categories.seed_job(spark, tables, batch, "o", root).count() == 1
-    assert read_appended(spark, root, "categorias_semilla").count() == 1
+    new = latest_version(spark, root, "categorias").filter("nombre = 'Nueva X'").first()
+    assert new.id == spark.read.parquet(os.path.join(tables, "categorias.parquet")).agg({"id": "max"}).first()[0] + 1
     p = spark.read.parquet(os.path.join(tables, "productos.parquet"))
     ch = p.filter("id = 5").withColumn("stock_actual", p["stock_actual"] * 0 + 42).withColumn("seq", p["id"] * 0)
     products.upsert_job(spark, tables, ch, out_root=root)
@@ -109,3 +110,61 @@ def test_fair_list_reports_values_that_do_not_fit(spark):
     assert typed.count() == src.count() + 1
     bad = latest_version(spark, root, "ferias_tipos_invalidos")
     assert {r.columna for r in bad.collect()} == {"id", "fecha_inicio"}
+
+
+def test_jobs_write_what_they_change(spark):
+    from vitrina.plans import attributes, catalog, products, users
+    from vitrina.sources.tables import ShopTables
+
+    tables = os.path.join(data_root(), "sf0.01")
+    t, root = ShopTables(spark, tables), tempfile.mkdtemp(prefix="written-")
+
+    def new_ids(name: str) -> list[int]:
+        known = {r.id for r in t[name].select("id").collect()}
+        found = [r.id for r in latest_version(spark, root, name).select("id").collect()]
+        assert len(found) == len(set(found)) and None not in found
+        return sorted(set(found) - known)
+
+    rows = attributes.run_eav_unpivot(spark, tables, out_root=root).count()
+    assert len(new_ids("producto_atributos")) == rows > 0
+    resolved = users.run_user_profile_resolve(spark, tables, out_root=root)
+    created = new_ids("usuarios")
+    assert 0 < len(created) <= resolved.filter("nuevo").count()
+    total = catalog.run_active_catalog(spark, tables, out_root=root).count()
+    assert latest_version(spark, root, "catalogo_activo_total").first().total == total
+    page = catalog.run_catalog_search_page(spark, tables, out_root=root)
+    assert latest_version(spark, root, "pagina").count() == page.count()
+    assert latest_version(spark, root, "pagina_datos").first().productos_por_pagina == 20
+    products.run_product_patch_apply(spark, tables, out_root=root)
+    assert new_ids("producto_atributos") and new_ids("productos") == []
+
+
+def test_only_folders_of_requested_fairs_are_written(spark):
+    from datetime import datetime
+
+    from vitrina.sources.sinks import read_by_key
+    from vitrina.sources.tables import ShopTables
+
+    def snapshot() -> dict[str, set]:
+        base = os.path.join(root, "feria_productos.por_feria_id")
+        return {d: set(os.listdir(os.path.join(base, d))) for d in os.listdir(base) if "=" in d}
+
+    source, root = ShopTables(spark, os.path.join(data_root(), "sf0.001")), tempfile.mkdtemp(prefix="by-fair-")
+    folder = tempfile.mkdtemp(prefix="allotments-")
+    source.feria_productos.unionByName(source.feria_productos.withColumn("feria_id", source.feria_productos.feria_id + 1000)).write.parquet(f"{folder}/feria_productos.parquet")
+    fairs_held = sorted(r.feria_id for r in spark.read.parquet(f"{folder}/feria_productos.parquet").select("feria_id").distinct().collect())
+    bodies = ['{"feria_id": %d, "productos": [{"producto_id": 5, "cantidad": 2}]}' % fairs_held[0], '{"feria_id": %d, "productos": []}' % fairs_held[-1]]
+
+    def log(bodies: list[str]) -> None:
+        rows = [(n, datetime(2026, 1, 1), "POST", "/api/post/inventario_feria", "a@x.cl", b) for n, b in enumerate(bodies)]
+        spark.createDataFrame(rows, source.solicitudes.schema).write.mode("overwrite").parquet(f"{folder}/solicitudes.parquet")
+
+    log([])
+    intake.run_fair_allotment_replace(spark, folder, out_root=root)
+    before = snapshot()
+    log(bodies)
+    expected = intake.run_fair_allotment_replace(spark, folder, out_root=root)
+    after = snapshot()
+    assert {d for d in after if after[d] != before.get(d)} == {f"feria_id={fairs_held[0]}", f"feria_id={fairs_held[-1]}"}
+    stored = read_by_key(spark, root, "feria_productos", "feria_id").select(*expected.columns)
+    assert sorted(map(str, stored.collect())) == sorted(map(str, expected.select(*(expected[c].cast(stored.schema[c].dataType) for c in expected.columns)).collect()))

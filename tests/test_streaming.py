@@ -59,10 +59,25 @@ def test_stock_and_revenue_streams_equal_batch(spark):
         spark.read.parquet(f"{work}/stage/part{p:02d}").write.mode("append").parquet(src)
     jobs.stock_position_stream(spark, src, t.feria_productos, t.productos, f"{work}/out", f"{work}/ckpt")
     jobs.fair_revenue_stream(spark, src, t.ferias, f"{work}/out", f"{work}/ckpt2")
-    same(fairs.run_fair_inventory(spark, tables), jobs.stock_position_result(spark, f"{work}/out"))
+    same(fairs.run_fair_inventory(spark, tables), jobs.stock_position_result(spark, f"{work}/out", t.feria_productos, t.productos))
     same(fairs.run_fair_sales_rollup(spark, tables), jobs.fair_revenue_result(spark, f"{work}/out"))
 
 
+def test_a_batch_with_one_sale_publishes_one_position(spark):
+    t = ShopTables(spark, os.path.join(data_root(), "sf0.001"))
+    work = tempfile.mkdtemp(prefix="stream-one-")
+    allotted = t.feria_productos.join(t.productos.select(F.col("id").alias("producto_id")), "producto_id", "left_semi")
+    pair = allotted.groupBy("feria_id", "producto_id").count().filter("count = 1")
+    one = t.ventas_feria.join(pair, ["feria_id", "producto_id"], "left_semi").select(*t.ventas_feria.columns).limit(1)
+    for n, sales in enumerate((t.ventas_feria, one)):
+        sales.coalesce(1).write.mode("append").parquet(f"{work}/src")
+        jobs.stock_position_stream(spark, f"{work}/src", t.feria_productos, t.productos, f"{work}/out", f"{work}/ckpt")
+        published = jobs.all_batches_with_id(spark, f"{work}/out", "posicion", jobs.POSITION_SCHEMA)
+        assert published.filter(F.col("batch_id") == n).count() == 1 or n == 0
+    same(fairs.fair_inventory(t.feria_productos, t.productos, spark.read.parquet(f"{work}/src")),
+         jobs.stock_position_result(spark, f"{work}/out", t.feria_productos, t.productos))
+
+
 def test_last_login_stream_out_of_order_equals_batch(spark):
     tables = os.path.join(data_root(), "odd")
     t = ShopTables(spark, tables)

@@ -61,3 +61,10 @@ def row_numbers(df: DataFrame, order: Sequence[Column | str],
                             .cast("long"))
     return out.drop("_rk_part", "_rk_part2", "_rk_local", "_rk_first", "_rk_offset",
                     *[f"_rk_g_{g}" for g in groups])
+
+
+def with_new_ids(rows: DataFrame, target: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """``rows`` with the ids after the largest one of ``target`` (from 1 when it is empty), in ``order``, without gaps."""
+    top = target.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    numbered = row_numbers(rows.drop("id"), order, name="_rk_new")
+    return numbered.withColumn("id", (F.lit(top) + F.col("_rk_new")).cast(target.schema["id"].dataType)).drop("_rk_new")

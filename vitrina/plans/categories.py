@@ -273,12 +273,15 @@ def rename_job(spark: SparkSession, tables_dir: str, changes: DataFrame, out_roo
 def seed_job(spark: SparkSession, tables_dir: str, batch: DataFrame, order_col: str,
              out_root: str | None = None) -> DataFrame:
     """Insert seed categories whose name and slug are both new (first of the batch wins);
-    with ``out_root`` they are appended to the categories. Returns the inserted rows."""
+    with ``out_root`` the categories are written with them, under new ids. Returns the inserted rows."""
     from vitrina.operators.changes import insert_if_absent
-    from vitrina.sources.sinks import append_rows, batch_of
+    from vitrina.operators.ranking import with_new_ids
+    from vitrina.sources.sinks import write_version
 
-    inserted = insert_if_absent(ShopTables(spark, tables_dir).categorias, batch, [["nombre"], ["slug"]],
+    categorias = ShopTables(spark, tables_dir).categorias
+    inserted = insert_if_absent(categorias, batch, [["nombre"], ["slug"]],
                                 order_col=order_col)
     if out_root:
-        append_rows(inserted, out_root, "categorias_semilla", batch_of(tables_dir, "seed"))
+        new = with_new_ids(inserted, categorias, [order_col]).withColumn("created_at", F.current_timestamp())
+        write_version(categorias.unionByName(new.drop(order_col), allowMissingColumns=True), out_root, "categorias")
     return inserted

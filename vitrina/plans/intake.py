@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from vitrina.operators.changes import latest_per_key, replace_children
 from vitrina.sources import requests as rq
-from vitrina.sources.sinks import append_rows, batch_of, quarantine, write_version
+from vitrina.sources.sinks import append_rows, batch_of, quarantine, read_by_key, replace_keys, write_version
 from vitrina.sources.tables import ShopTables, read_table
 
 
@@ -70,7 +70,7 @@ WITH r AS (SELECT DISTINCT * FROM solicitudes WHERE ruta = '/api/post/inventario
 b AS (SELECT solicitud_id, recibido_en, CAST(cuerpo AS JSON) AS j FROM r
       WHERE json_valid(cuerpo) AND json_type(CAST(cuerpo AS JSON)) = 'OBJECT'),
 v AS (SELECT * FROM b WHERE json_type(j, '$.feria_id') IS NOT NULL AND json_type(j, '$.feria_id') <> 'NULL'
-                        AND json_type(j, '$.productos') = 'ARRAY'),
+                        AND j->>'$.feria_id' NOT IN ('0', '') AND json_type(j, '$.productos') = 'ARRAY'),
 l AS (SELECT TRY_CAST(j->>'$.feria_id' AS BIGINT) AS feria_id, j,
              row_number() OVER (PARTITION BY TRY_CAST(j->>'$.feria_id' AS BIGINT)
                                 ORDER BY recibido_en DESC, solicitud_id DESC) AS rn FROM v),
@@ -118,12 +118,12 @@ def run_payload_validation(spark: SparkSession, tables_dir: str, out_root: str |
 def allotment_requests(solicitudes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Latest valid allotment request per fair, and the rejected allotment requests.
 
-    Valid: the body parses as a JSON object with a non-null ``feria_id`` and a ``productos``
+    Valid: the body parses as a JSON object with ``feria_id`` given (not null, 0 or empty) and a ``productos``
     array. Per fair only the last request counts (latest ``recibido_en``, then larger id).
     """
     reqs = rq.with_body(rq.distinct_requests(solicitudes.filter(F.col("ruta") == rq.ALLOTMENT_ROUTE)))
     m = F.col("_body")
-    ok = m.isNotNull() & m["feria_id"].isNotNull() & rq.sent_as_array(m, "productos")
+    ok = m.isNotNull() & rq.given(m, "feria_id") & rq.sent_as_array(m, "productos")
     checked = reqs.withColumn("_ok", ok)
     rejected = checked.filter(~F.col("_ok")).drop("_ok", "_body")
     valid = (checked.filter("_ok")
@@ -133,28 +133,34 @@ def allotment_requests(solicitudes: DataFrame) -> tuple[DataFrame, DataFrame]:
     return latest, rejected
 
 
-def replace_allotments(allotments: DataFrame, latest: DataFrame) -> DataFrame:
-    """New allotment table: fairs with a request get exactly the products of its list
-    (an empty list clears the fair); all other rows are unchanged."""
-    items = (latest.select("feria_id", F.explode(F.from_json("productos", "array<string>")).alias("e"))
-                   .withColumn("em", F.from_json("e", "map<string,string>"))
-                   .select(F.lit(None).cast("long").alias("id"), "feria_id",
-                           F.col("em")["producto_id"].try_cast("long").alias("producto_id"),
-                           F.col("em")["cantidad"].try_cast("int").alias("cantidad"),
-                           F.lit(None).cast("decimal(10,2)").alias("precio_feria"),
-                           F.lit(None).cast("boolean").alias("vendido"),
-                           F.lit(None).cast("timestamp").alias("created_at")))
-    return replace_children(allotments, latest.select("feria_id"), items, ["feria_id"])
+def requested_allotments(latest: DataFrame) -> DataFrame:
+    """One allotment row per element of each request's list, in the table's columns."""
+    return (latest.select("feria_id", F.explode(F.from_json("productos", "array<string>")).alias("e"))
+                  .withColumn("em", F.from_json("e", "map<string,string>"))
+                  .select(F.lit(None).cast("long").alias("id"), "feria_id",
+                          F.col("em")["producto_id"].try_cast("long").alias("producto_id"),
+                          F.col("em")["cantidad"].try_cast("int").alias("cantidad"),
+                          F.lit(None).cast("decimal(10,2)").alias("precio_feria"),
+                          F.lit(None).cast("boolean").alias("vendido"),
+                          F.lit(None).cast("timestamp").alias("created_at")))
 
 
 def run_fair_allotment_replace(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
-    """The allotment table after applying the latest allotment request of each fair."""
+    """The allotment table after applying the latest allotment request of each fair.
+
+    With ``out_root`` the table is kept there in one folder per fair: the first run writes all of them,
+    later ones only those of fairs with a request.
+    """
     t = ShopTables(spark, tables_dir)
     latest, rejected = allotment_requests(t.solicitudes)
-    out = replace_allotments(t.feria_productos, latest)
+    rows = requested_allotments(latest)
+    out = replace_children(t.feria_productos, latest.select("feria_id"), rows, ["feria_id"])
     if out_root:
         quarantine(rejected, out_root, "fair_allotment_replace", batch_of(tables_dir))
-        write_version(out, out_root, "feria_productos")
+        if read_by_key(spark, out_root, "feria_productos", "feria_id") is None:
+            replace_keys(out, latest.select("feria_id"), out_root, "feria_productos", "feria_id")
+        else:
+            replace_keys(rows, latest.select("feria_id"), out_root, "feria_productos", "feria_id")
     return out
 
 

@@ -9,9 +9,8 @@ from pyspark.sql import types as T
 
 from vitrina import schemas
 from vitrina.functions.text import sku_code, slug_v2
-from vitrina.operators.changes import (apply_patches, change_log, replace_children, replace_rows, soft_delete,
-                                      upsert)
-from vitrina.operators.ranking import row_numbers
+from vitrina.operators.changes import (apply_patches, change_log, last_changes, replace_children, replace_rows, soft_delete, upsert)
+from vitrina.operators.ranking import row_numbers, with_new_ids
 from vitrina.sources import requests as rq
 from vitrina.sources.sinks import append_rows, batch_of, quarantine, write_version
 from vitrina.sources.tables import ShopTables
@@ -25,6 +24,8 @@ PATCH_FIELDS = {
     "activo": T.BooleanType(),
 }
 
+PATCH_ORDER = ["recibido_en", "solicitud_id"]
+
 PRODUCT_PATCH_APPLY_SQL = r"""
 WITH r AS (SELECT DISTINCT * FROM solicitudes
            WHERE metodo = 'PUT' AND regexp_matches(ruta, '^/api/v2/productos/[0-9]+$')),
@@ -37,7 +38,20 @@ f AS (SELECT id, solicitud_id, recibido_en, k AS campo, j->>('$.' || k) AS valor
 last AS (SELECT id, campo, valor FROM (
            SELECT *, row_number() OVER (PARTITION BY id, campo ORDER BY recibido_en DESC, solicitud_id DESC) AS rn
            FROM f) WHERE rn = 1),
-touched AS (SELECT id, max(recibido_en) AS t FROM f GROUP BY id),
+steps AS (SELECT id, campo, recibido_en, solicitud_id,
+                CASE campo WHEN 'precio_publico' THEN CAST(TRY_CAST(valor AS DECIMAL(10,2)) AS VARCHAR)
+                           WHEN 'stock_actual' THEN CAST(TRY_CAST(valor AS INTEGER) AS VARCHAR)
+                           WHEN 'activo' THEN CAST(TRY_CAST(valor AS BOOLEAN) AS VARCHAR) ELSE valor END AS valor
+          FROM f
+          UNION ALL SELECT id, 'nombre', NULL, NULL, nombre FROM productos
+          UNION ALL SELECT id, 'descripcion_corta', NULL, NULL, descripcion_corta FROM productos
+          UNION ALL SELECT id, 'precio_publico', NULL, NULL, CAST(precio_publico AS VARCHAR) FROM productos
+          UNION ALL SELECT id, 'stock_actual', NULL, NULL, CAST(stock_actual AS VARCHAR) FROM productos
+          UNION ALL SELECT id, 'activo', NULL, NULL, CAST(activo AS VARCHAR) FROM productos),
+changes AS (SELECT *, lag(valor) OVER (PARTITION BY id, campo
+                                       ORDER BY recibido_en NULLS FIRST, solicitud_id NULLS FIRST) AS antes FROM steps),
+touched AS (SELECT id, max(recibido_en) AS t FROM changes
+            WHERE solicitud_id IS NOT NULL AND valor IS DISTINCT FROM antes GROUP BY id),
 w AS (SELECT id,
         bool_or(campo = 'nombre') AS has_n, max(valor) FILTER (WHERE campo = 'nombre') AS v_n,
         bool_or(campo = 'descripcion_corta') AS has_d, max(valor) FILTER (WHERE campo = 'descripcion_corta') AS v_d,
@@ -129,57 +143,55 @@ def run_product_delete_cascade(spark: SparkSession, tables_dir: str, out_root: s
 
 def product_patches(solicitudes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Logged ``PUT /api/v2/productos/{id}`` bodies as ``campos`` maps, and the rejected
-    ones (not a JSON object, or no usable field)."""
+    ones (not a JSON object, or neither an allowed field nor a list of attributes). ``atributos`` is that list's JSON text."""
     reqs = rq.distinct_requests(solicitudes.filter((F.col("metodo") == "PUT")
                                                    & F.col("ruta").rlike(rq.PRODUCT_ROUTE_PATTERN)))
     reqs = rq.with_body(reqs)
     m = F.col("_body")
-    usable = F.lit(False)
-    for name in list(PATCH_FIELDS) + ["atributos"]:
+    usable = rq.sent_as_array(m, "atributos")
+    for name in PATCH_FIELDS:
         usable = usable | rq.has(m, name)
     checked = reqs.select(rq.product_id_in_route().alias("id"), "solicitud_id", "recibido_en",
-                          m.alias("campos"), m.isNotNull().alias("_obj"), usable.alias("_usable"))
+                          m.alias("campos"), F.when(rq.sent_as_array(m, "atributos"), m["atributos"]).alias("atributos"),
+                          m.isNotNull().alias("_obj"), usable.alias("_usable"))
     rejected = checked.filter(~F.col("_obj") | ~F.col("_usable")).select("id", "solicitud_id", "recibido_en")
     patches = checked.filter(F.col("_obj") & F.col("_usable")).drop("_obj", "_usable")
     return patches, rejected
 
 
-def apply_product_patches(productos: DataFrame, valores: DataFrame, patches: DataFrame
-                          ) -> tuple[DataFrame, DataFrame, DataFrame]:
+def apply_product_patches(productos: DataFrame, patches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply patches in (``recibido_en``, ``solicitud_id``) order.
 
-    Returns the patched products, the new attribute table (a product whose last patch
-    carries ``atributos`` has its attribute rows replaced; an empty list clears them) and
-    the patches naming unknown products.
+    Returns the patched products and the patches naming unknown products. ``updated_at`` is the
+    time of the last patch that changed a value.
     """
-    known = productos.select(F.col("id").alias("_known"))
-    not_found = patches.join(known, F.col("id") == F.col("_known"), "left_anti")
-    patched = apply_patches(productos, patches, "id", PATCH_FIELDS, ["recibido_en", "solicitud_id"],
-                            touch="updated_at", when_col="recibido_en")
-    last = (patches.groupBy("id")
-                   .agg(F.max_by("campos", F.struct("recibido_en", "solicitud_id")).alias("campos"))
-                   .filter(rq.has(F.col("campos"), "atributos")
-                           & F.coalesce(rq.is_json_array(F.col("campos")["atributos"]), F.lit(False)))
-                   .join(known, F.col("id") == F.col("_known"), "left_semi"))
-    items = (last.select(F.col("id").alias("producto_id"),
-                         F.explode(F.from_json(F.col("campos")["atributos"], "array<string>")).alias("e"))
+    not_found = patches.join(productos.select("id"), "id", "left_anti")
+    changed = last_changes(productos, patches, "id", PATCH_FIELDS, PATCH_ORDER).select("id", F.col("recibido_en").alias("_changed"))
+    patched = apply_patches(productos, patches, "id", PATCH_FIELDS, PATCH_ORDER).join(changed, "id", "left")
+    return patched.withColumn("updated_at", F.coalesce("_changed", "updated_at")).select(*productos.columns), not_found
+
+
+def replace_attributes(productos: DataFrame, valores: DataFrame, patches: DataFrame) -> DataFrame:
+    """The attribute table after the last list of attributes sent for each product replaced its
+    rows; an empty list clears them. New rows get ids after the largest one."""
+    last = (patches.filter(F.col("atributos").isNotNull()).groupBy(F.col("id").alias("producto_id"))
+                   .agg(F.max_by(F.struct("atributos", "recibido_en"), F.struct(*PATCH_ORDER)).alias("_l"))
+                   .join(productos.select(F.col("id").alias("producto_id")), "producto_id", "left_semi"))
+    items = (last.select("producto_id", "_l.recibido_en", F.posexplode(F.from_json("_l.atributos", "array<string>")).alias("_pos", "e"))
                  .withColumn("em", F.from_json("e", "map<string,string>"))
-                 .select(F.lit(None).cast("long").alias("id"), "producto_id",
-                         F.col("em")["atributo_id"].try_cast("int").alias("atributo_id"),
-                         F.col("em")["valor"].alias("valor"),
-                         F.lit(None).cast("timestamp").alias("created_at")))
-    new_values = replace_children(valores, last.select(F.col("id").alias("producto_id")), items, ["producto_id"])
-    return patched, new_values, not_found
+                 .select("producto_id", "_pos", F.col("em")["atributo_id"].try_cast("int").alias("atributo_id"),
+                         F.col("em")["valor"].alias("valor"), F.col("recibido_en").alias("created_at")))
+    return replace_children(valores, last, with_new_ids(items, valores, ["producto_id", "_pos"]), ["producto_id"])
 
 
 def run_product_patch_apply(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Products after applying the logged partial updates."""
     t = ShopTables(spark, tables_dir)
     patches, rejected = product_patches(t.solicitudes)
-    patched, new_values, not_found = apply_product_patches(t.productos, t.producto_atributos, patches)
+    patched, not_found = apply_product_patches(t.productos, patches)
     if out_root:
         write_version(patched, out_root, "productos")
-        write_version(new_values, out_root, "producto_atributos")
+        write_version(replace_attributes(t.productos, t.producto_atributos, patches), out_root, "producto_atributos")
         append_rows(not_found.select("id", "solicitud_id", "recibido_en"), out_root, "productos_no_encontrados",
                     batch_of(tables_dir, "product_patch_apply"))
         quarantine(rejected, out_root, "product_patch_apply", batch_of(tables_dir))
@@ -273,6 +285,18 @@ def full_update(productos: DataFrame, forms: DataFrame, dimensiones: DataFrame,
     return updated, dims
 
 
+def full_update_job(spark: SparkSession, tables_dir: str, forms: DataFrame, new_dimensions: DataFrame,
+                    out_root: str | None = None) -> DataFrame:
+    """Replace whole product rows from edit forms and upsert the dimensions sent with them; with
+    ``out_root`` both tables are written as new versions. Returns the products."""
+    t = ShopTables(spark, tables_dir)
+    updated, dimensions = full_update(t.productos, forms, t.dimensiones, new_dimensions)
+    if out_root:
+        write_version(updated, out_root, "productos")
+        write_version(dimensions, out_root, "dimensiones")
+    return updated
+
+
 def update_fairs(ferias: DataFrame, forms: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Replace fair rows from edit forms; forms naming no fair are reported (no row changed)."""
     return replace_rows(ferias, forms, "id")

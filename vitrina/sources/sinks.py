@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 from datetime import UTC, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +24,8 @@ from pyspark.sql import functions as F
 VERSION_KEY = "vitrina_version"
 # Name of the folder level that holds the batch of an appended table.
 BATCH_KEY = "lote"
+# Column that marks a key whose rows were all removed.
+EMPTY_KEY = "vitrina_vacio"
 
 
 def new_version() -> str:
@@ -59,6 +62,30 @@ def latest_version(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{base}/{table}/{VERSION_KEY}={newest}")
 
 
+def replace_keys(rows: DataFrame, keys: DataFrame, root: str, table: str, key: str) -> str:
+    """Replace the rows of some keys in a table that has one folder for each value of ``key``.
+
+    Only the folders of ``keys`` are written. A key without rows keeps a folder with one marker row, which
+    :func:`read_by_key` leaves out.
+    """
+    cleared = keys.select(key).distinct().join(rows.select(key).distinct(), key, "left_anti")
+    marked = rows.withColumn(EMPTY_KEY, F.lit(False)).unionByName(cleared.withColumn(EMPTY_KEY, F.lit(True)), allowMissingColumns=True)
+    path = f"{root.rstrip('/')}/{table}.por_{key}"
+    marked.repartition(key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(key).parquet(path)
+    return path
+
+
+def read_by_key(spark: SparkSession, root: str, table: str, key: str) -> DataFrame | None:
+    """The table that :func:`replace_keys` keeps, or None if nothing was written yet."""
+    try:
+        found = spark.read.parquet(f"{root.rstrip('/')}/{table}.por_{key}")
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return found.filter(~F.col(EMPTY_KEY)).drop(EMPTY_KEY)
+
+
 def append_rows(df: DataFrame, root: str, table: str, batch: str | None = None) -> str:
     """Add the rows of one batch to an append-only table; replaying a batch replaces its
     own rows. Without ``batch`` a fresh one is used."""

@@ -22,14 +22,9 @@ from vitrina.plans.users import apply_last_logins, login_events
 from vitrina.sources import requests as rq
 
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
 def table_stream(spark: SparkSession, path: str, schema: StructType, file_glob: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet folder read as a stream of newly arriving files."""
-    # State that outgrows memory (every request id seen, every product sold) belongs on disk.
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     reader = spark.readStream.schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
@@ -125,19 +120,29 @@ POSITION_SCHEMA = ("feria_id bigint, producto_id bigint, nombre string, stock_in
 def stock_position_stream(spark: SparkSession, source: str, allotments: DataFrame, productos: DataFrame,
                           out_root: str, checkpoint: str, file_glob: str | None = None,
                           max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Keep units sold per (fair, product) as streaming state and publish the full stock
-    position (allotment joined to sold units and product cost) after each batch."""
+    """Keep units sold per (fair, product) as streaming state and publish, after each batch, the
+    stock positions whose sales changed (allotment joined to sold units and product cost)."""
     stream = table_stream(spark, source, schemas.VENTAS_FERIA, file_glob, max_files_per_trigger)
     sold = stream.groupBy("feria_id", "producto_id").agg(F.sum("cantidad_vendida").alias("_sold"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        _publish(stock_position(allotments, productos, batch), out_root, "posicion", batch_id)
+        changed = allotments.join(batch.select("feria_id", "producto_id"), ["feria_id", "producto_id"], "left_semi")
+        _publish(stock_position(changed, productos, batch), out_root, "posicion", batch_id)
 
-    return _run(sold.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, available_now)
+    return _run(sold.writeStream.outputMode("update").foreachBatch(publish), checkpoint, available_now)
 
 
-def stock_position_result(spark: SparkSession, out_root: str) -> DataFrame:
-    return latest_batch(spark, out_root, "posicion", POSITION_SCHEMA)
+def stock_position_result(spark: SparkSession, out_root: str, allotments: DataFrame, productos: DataFrame) -> DataFrame:
+    """The newest published position of each allotment; allotments without sales have all their stock."""
+    every = all_batches_with_id(spark, out_root, "posicion", POSITION_SCHEMA)
+    key = ["feria_id", "producto_id", "stock_inicial"]
+    rest = [c for c in every.columns if c not in (*key, "batch_id")]
+    newest = (every.groupBy(*key).agg(F.max_by(F.struct(*rest), "batch_id").alias("_p"))
+                   .select(*key, *(F.col("_p")[c].alias(c) for c in rest)))
+    unsold = allotments.join(newest.select("feria_id", "producto_id").distinct(), ["feria_id", "producto_id"], "left_anti")
+    none = spark.createDataFrame([], "feria_id long, producto_id long, _sold long")
+    positions = stock_position(unsold, productos, none)
+    return positions.unionByName(newest.select(*positions.columns))
 
 
 # ---------------------------------------------------------------- fair revenue
@@ -208,7 +213,7 @@ def run_stock_position_stream(spark: SparkSession, tables_dir: str) -> DataFrame
     work = job_dir(spark, "stock_position_stream")
     stock_position_stream(spark, _table_source(tables_dir, "ventas_feria"), t.feria_productos, t.productos,
                           f"{work}/out", f"{work}/checkpoint")
-    return stock_position_result(spark, f"{work}/out")
+    return stock_position_result(spark, f"{work}/out", t.feria_productos, t.productos)
 
 
 def run_fair_revenue_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
