@@ -3,8 +3,9 @@
 The model mixes bigram, unigram and uniform estimates over all words. How much each counts depends
 on how often the context was seen: contexts fall into buckets by frequency, and the weights of a bucket are
 learnt by expectation-maximisation on counts from texts that the estimates have not seen. Only these
-weights are fixed in number. Pairs of words meet their counts by shuffle, and so do rare words; the
-counts of frequent words go to every task. Beside it stands a smoothed unigram score.
+weights are fixed in number. A merged sketch tells which pairs of words occur once in all texts; these need no counts
+from elsewhere. The counts of frequent pairs and words go to every task, and all others meet theirs by
+shuffle. Beside it stands a smoothed unigram score.
 """
 
 from __future__ import annotations
@@ -25,7 +26,9 @@ _EDGE = np.uint64(0x5BF03635)  # stands before and after every text
 _BUCKETS = 24
 _CELLS = 4  # per doubling of a ratio
 _COUNTS = "hash long, n long, kept long"
-_HELD = np.dtype([("pair", "u8"), ("n", "u4"), ("before", "f4"), ("after", "f4"), ("held", "u1")])
+_BITS = 28  # of the sketch's cells; about eight cells for each pair keep its errors rare
+_AT_ONCE = 1 << 22
+_SEEN = np.dtype([("pair", "u8"), ("kept", "u4"), ("held", "u4"), ("before", "u1"), ("after", "u1"), ("real", "u1")])
 _PAIR = np.dtype([("pair", "u8"), ("row", "i8"), ("gain", "f4"), ("train", "u1")])
 _SUM = np.dtype([("row", "i8"), ("gain", "f8"), ("tokens", "u4")])
 
@@ -124,64 +127,149 @@ def _with_rare(docs: DataFrame, words: DataFrame, least: int, frequent) -> DataF
     return docs.join(rare, "row", "left")
 
 
-def _fit(docs: DataFrame, frequent, total: int, kinds: int) -> Mixture:
-    """Learn the weights: held-out tokens meet the counts of their pairs in the other training texts."""
+def _in_planes(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Packs with the first bytes of all records first, then the second ones: sorted and small numbers compress well so."""
+    for batch in batches:
+        data = [np.frombuffer(x.as_buffer(), np.uint8).reshape(-1, size).T.tobytes() for x in batch.column("data")]
+        yield pa.RecordBatch.from_arrays([batch.column("part"), pa.array(data, pa.binary())], names=["part", "data"])
+
+
+def _from_planes(batches: Iterator[pa.RecordBatch], dtype: np.dtype) -> np.ndarray:
+    packs = [np.frombuffer(x.as_buffer(), np.uint8).reshape(dtype.itemsize, -1).T.tobytes() for b in batches for x in b.column("data")]
+    return np.frombuffer(b"".join(packs), dtype)
+
+
+def _cell(pairs: np.ndarray) -> np.ndarray:
+    return (pairs >> np.uint64(64 - _BITS)).astype(np.int64)
+
+
+def _repeated_pairs(docs: DataFrame) -> np.ndarray:
+    """Bitmap of the sketch's cells that count two pairs or more in all texts."""
+    parts = min(partitions(docs), 1 << 12)
+    width = -(-(1 << _BITS) // parts // 8) * 8
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def flush() -> pa.RecordBatch:
+            cells, counts = np.unique(np.concatenate(found), return_counts=True)
+            cells = np.repeat(cells, np.minimum(counts, 2))
+            cuts = np.searchsorted(cells, np.arange(parts + 1) * width)
+            used = np.flatnonzero(np.diff(cuts))
+            return pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array([(cells[cuts[i]:cuts[i + 1]] - i * width).astype("u4").tobytes() for i in used], pa.binary())],
+                                              names=["part", "data"])
+
+        found, held = [np.zeros(0, np.int64)], 0
+        for batch in text_slices(batches):
+            before, after, _ = _tokens(Text(batch.column("text"), lower=True))
+            found.append(_cell(_pairs(before, after)))
+            held += len(after)
+            if held > _AT_ONCE:
+                yield from _in_planes([flush()], 4)
+                found, held = found[:1], 0
+        yield from _in_planes([flush()], 4)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for row in range(batch.num_rows):
+                cells = _from_planes([batch.slice(row, 1)], np.dtype("u4"))
+                counts = sums.setdefault(batch.column("part")[row].as_py(), np.zeros(width, np.uint8))
+                again = same_as_before(cells)
+                for some in (cells[~again], cells[again]):
+                    counts[some] = np.minimum(counts[some] + 1, 2)
+        for part, counts in sums.items():
+            yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "data": pa.array([np.packbits(counts > 1).tobytes()], pa.binary())})
+
+    bitmap = np.zeros(parts * width // 8, np.uint8)
+    for row in docs.select("text").mapInArrow(count, PACKED).repartitionById(parts, "part").mapInArrow(add_up, PACKED).toLocalIterator():
+        bitmap[row.part * width // 8:(row.part + 1) * width // 8] = np.frombuffer(row.data, np.uint8)
+    return bitmap
+
+
+def _is_repeated(pairs: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
+    cell = _cell(pairs)
+    return (bitmap[cell >> 3] >> (7 - (cell & 7)).astype(np.uint8) & 1).astype(bool)
+
+
+def _step(often: np.ndarray) -> np.ndarray:
+    """Counts in steps of an eighth of a doubling, in one byte; 0 stays 0."""
+    return np.minimum(np.round(8 * np.log2(often + 1)), 255).astype(np.uint8)
+
+
+def _fit(docs: DataFrame, frequent, bitmap, total: int, kinds: int, most_pairs: int) -> tuple[Mixture, np.ndarray, np.ndarray]:
+    """Learn the weights from the pairs of held-out texts and their counts in the other training texts.
+
+    Also returns the hashes of the most frequent pairs, in order, and how often they occur in all training texts.
+    """
     parts = partitions(docs)
+    most = -(-most_pairs // parts)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer, seen, often = Packer(parts), np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        packer, records = Packer(parts), np.zeros(0, _SEEN)
 
-        def counted() -> np.ndarray:
-            records = np.zeros(len(seen), _HELD)
-            records["pair"], records["n"] = seen, often
-            return records
+        def summed(records: np.ndarray) -> np.ndarray:
+            records = records[np.argsort(records["pair"])]
+            starts = np.flatnonzero(~same_as_before(records["pair"]))
+            out = records[starts]
+            for c in ("kept", "held") if len(starts) else ():
+                out[c] = np.add.reduceat(records[c], starts)
+            return out
 
         for batch in text_slices(batches):
             before, after, cuts = _tokens(Text(batch.column("text"), lower=True))
             pairs, held = _pairs(before, after), _repeated(batch, "held", cuts).astype(bool)
-            records = np.zeros(int(held.sum()), _HELD)
-            records["pair"], records["held"] = pairs[held], 1
             counts = frequent.value.of_batch(batch, after, "kept")
-            records["after"] = counts[held]
-            records["before"] = _contexts(counts, cuts)[held]
-            yield from packer.add(records, records["pair"])
-            new, n = np.unique(pairs[~held], return_counts=True)
-            seen, at = np.unique(np.concatenate([seen, new]), return_inverse=True)
-            often = np.bincount(at, np.concatenate([often, n]), len(seen)).astype(np.int64)
-            if len(seen) > 1 << 22:
-                yield from packer.add(counted(), seen)
-                seen, often = seen[:0], often[:0]
-        yield from packer.add(counted(), seen)
-        yield from packer.flush()
+            new = np.zeros(len(pairs), _SEEN)
+            new["after"], new["before"] = _step(counts), _step(_contexts(counts, cuts))
+            new["real"] = _is_repeated(pairs, bitmap.value)
+            # Pairs that occur once differ by the counts of their words only.
+            alike = mix(new["before"].astype(np.uint64) << np.uint64(8) | new["after"])
+            new["pair"], new["held"], new["kept"] = np.where(new["real"], pairs, alike), held, new["real"] & ~held
+            records = summed(np.concatenate([records, new[held | (new["real"] > 0)]]))
+            if len(records) > _AT_ONCE // 4:
+                yield from _in_planes(packer.add(records, records["pair"]), _SEEN.itemsize)
+                records = records[:0]
+        yield from _in_planes(packer.add(records, records["pair"]), _SEEN.itemsize)
+        yield from _in_planes(packer.flush(), _SEEN.itemsize)
 
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = received(batches, _HELD)
-        held, kept = found[found["held"] == 1], found[found["held"] == 0]
-        pairs, at = np.unique(held["pair"], return_inverse=True)
-        if not len(pairs):
+        found = _from_planes(batches, _SEEN)
+        found = found[np.argsort(found["pair"], kind="stable")]
+        starts = np.flatnonzero(~same_as_before(found["pair"]))
+        if not len(starts):
             return
-        place = np.minimum(np.searchsorted(pairs, kept["pair"]), len(pairs) - 1)
-        here = pairs[place] == kept["pair"]
-        n = np.bincount(place[here], kept["n"][here], len(pairs))[at]
-        before, after = held["before"].astype(np.float64), held["after"].astype(np.float64)
+        kept, held = (np.add.reduceat(found[c].astype(np.int64), starts) for c in ("kept", "held"))
+        found = found[starts]
+        often = np.where(found["real"] > 0, kept + held, 0)
+        top = np.argsort(-often, kind="stable")[:most]
+        top = np.sort(top[often[top] > 1])
+        some = np.flatnonzero(held)
+        before, after = (np.exp2(found[c][some] / 8.0) - 1 for c in ("before", "after"))
         single = after * kinds / max(total, 1)
-        double = np.where(before > 0, n * kinds / np.maximum(before, 1), single)
+        double = np.where(before > 0, kept[some] * kinds / np.maximum(before, 1), single)
         logs = [np.log2(np.maximum(x, 2.0**-60)) for x in (double, single)]
         cells = np.stack([Mixture.bucket(before), *(np.floor(x * _CELLS).astype(np.int64) for x in logs)])
         kind, at = np.unique(cells, axis=1, return_inverse=True)
-        at = at.reshape(-1)
-        yield pa.RecordBatch.from_arrays([*(pa.array(x) for x in kind), *(pa.array(np.bincount(at, x, kind.shape[1])) for x in (np.ones(len(at)), *logs))],
-                                         names=["bucket", "x", "y", "held", "double", "single"])
-
+        sums = [np.bincount(at.reshape(-1), held[some] * x, kind.shape[1]) for x in (np.ones(len(some)), *logs)]
+        nothing = pa.nulls(kind.shape[1], pa.binary())
+        names = ["bucket", "x", "y", "held", "double", "single", "pairs", "counts"]
+        yield pa.RecordBatch.from_arrays([*map(pa.array, kind), *map(pa.array, sums), nothing, nothing], names=names)
+        yield pa.RecordBatch.from_arrays([*(pa.nulls(1, pa.int64()) for _ in range(3)), *(pa.nulls(1, pa.float64()) for _ in range(3)),
+                                          pa.array([found["pair"][top].tobytes()], pa.binary()), pa.array([often[top].tobytes()], pa.binary())], names=names)
+
+    schema = "bucket long, x long, y long, held double, double double, single double, pairs binary, counts binary"
+    found = exchange(docs, send, take, schema, parts).checkpoint()
     # Tokens of nearly equal ratios count as one with their mean, so what is collected does not grow.
-    cells: pd.DataFrame = (exchange(docs, send, take, "bucket long, x long, y long, held double, double double, single double", parts)
-                           .groupBy("bucket", "x", "y").agg(*(F.sum(c).alias(c) for c in ("held", "double", "single"))).orderBy("bucket", "x", "y").toPandas())
+    cells: pd.DataFrame = (found.where("bucket is not null").groupBy("bucket", "x", "y")
+                           .agg(*(F.sum(c).alias(c) for c in ("held", "double", "single"))).orderBy("bucket", "x", "y").toPandas())
     held = cells["held"].to_numpy(np.float64)
     means = np.exp2(cells[["double", "single"]].to_numpy(np.float64) / np.maximum(held, 1)[:, None])
-    return Mixture(cells["bucket"].to_numpy(np.int64), means, held)
+    top = found.where("pairs is not null").select("pairs", "counts").toArrow()
+    pairs, counts = (np.frombuffer(b"".join(x.as_py() for x in top[c]), t) for c, t in (("pairs", np.uint64), ("counts", np.int64)))
+    order = np.argsort(pairs)
+    return Mixture(cells["bucket"].to_numpy(np.int64), means, held), pairs[order], counts[order].astype(np.min_scalar_type(counts.max(initial=0)))
 
 
-def score_texts(documents: DataFrame, training: str = "train", most_sent: int = 1 << 22) -> DataFrame:
+def score_texts(documents: DataFrame, training: str = "train", most_sent: int = 1 << 22, most_pairs: int = 1 << 21) -> DataFrame:
     """Score every whole text by a model of the rows whose column ``training`` is true.
 
     Words are lower-cased in A-Z; every text ends with an end token, so a NULL or empty text has one
@@ -189,9 +277,10 @@ def score_texts(documents: DataFrame, training: str = "train", most_sent: int =
     (all of them), ``base_score`` (log10 probability of unigrams smoothed by 0.1) and ``score`` (that of the
     interpolated model, where all unknown words are one). Rows that repeat get equal scores. A tenth of the
     training rows, by hash of the text, is held out for the weights. The counts of up to ``most_sent``
-    frequent words go to every task and those of all others to the texts that have them; the scores do
-    not depend on it.
+    frequent words go to every task and those of all others to the texts that have them, and so do those of ``most_pairs``
+    pairs; the scores do not depend on it.
     """
+    spark = documents.sparkSession
     held = F.pmod(F.xxhash64("text", F.lit(1)), F.lit(10)) == 0
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(F.col(training), F.lit(False)).alias("train"),
                             held.alias("held"), F.xxhash64("doc_id", "text").alias("row"))
@@ -202,11 +291,20 @@ def score_texts(documents: DataFrame, training: str = "train", most_sent: int =
     fits = n[np.cumsum(sizes["words"].to_numpy(np.int64)) <= most_sent]
     least = int(fits.min()) if len(fits) else total + 1
     table = words.where(F.col("n") >= least).toArrow()
-    frequent = docs.sparkSession.sparkContext.broadcast(WordCounts(*(table[c].to_numpy() for c in ("hash", "n", "kept"))))
+    frequent = spark.sparkContext.broadcast(WordCounts(*(table[c].to_numpy() for c in ("hash", "n", "kept"))))
     if table.num_rows < kinds:
         docs = _with_rare(docs, words, least, frequent)
-    mixture = _fit(docs.where("train"), frequent, total_kept, kinds + 1)
-    parts = partitions(docs)
+    bitmap = spark.sparkContext.broadcast(_repeated_pairs(docs))
+    mixture, *top = _fit(docs.where("train"), frequent, bitmap, total_kept, kinds + 1, most_pairs)
+    top, parts = spark.sparkContext.broadcast(top), partitions(docs)
+
+    def known_pairs(pairs: np.ndarray, train: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How often pairs occur in training texts, and for which that is known without asking the others."""
+        hashes, counts = top.value
+        once = ~_is_repeated(pairs, bitmap.value)
+        at = np.minimum(np.searchsorted(hashes, pairs), len(hashes) - 1) if len(hashes) else np.zeros(len(pairs), np.int64)
+        often = hashes[at] == pairs if len(hashes) else np.zeros(len(pairs), bool)
+        return np.where(often, counts[at] if len(hashes) else 0, train & once), once | often
 
     def tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
         before, after, cuts = _tokens(Text(batch.column("text"), lower=True))
@@ -216,23 +314,27 @@ def score_texts(documents: DataFrame, training: str = "train", most_sent: int =
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            _, cuts, often, base, _ = tokens(batch)
-            sums = [segment_sums(x, cuts) for x in (often > 0, np.log10(often + 0.1), np.log10(base))]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("row"), pa.array(np.diff(cuts)), pa.array(sums[0].astype(np.int64)), *map(pa.array, sums[1:])],
-                                             names=["doc_id", "row", "n_tokens", "n_known", "logs", "unpaired"])
+            pairs, cuts, often, base, gain = tokens(batch)
+            counts, known = known_pairs(pairs, _repeated(batch, "train", cuts).astype(bool))
+            logs = np.log10(base * (1 + gain * np.where(known, counts, 0)))
+            sums = [segment_sums(x, cuts) for x in (often > 0, ~known, np.log10(often + 0.1), logs)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("row"), pa.array(np.diff(cuts)), *(pa.array(x.astype(np.int64)) for x in sums[:2]), *map(pa.array, sums[2:])],
+                                             names=["doc_id", "row", "n_tokens", "n_known", "n_sent", "logs", "unpaired"])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = Packer(parts)
         for batch in text_slices(batches):
             pairs, cuts, _, _, gain = tokens(batch)
-            records = np.zeros(len(pairs), _PAIR)
-            for field, values in zip(_PAIR.names, (pairs, _repeated(batch, "row", cuts), gain, _repeated(batch, "train", cuts)), strict=True):
-                records[field] = values
-            yield from packer.add(records, pairs)
-        yield from packer.flush()
+            train = _repeated(batch, "train", cuts).astype(bool)
+            sent = ~known_pairs(pairs, train)[1]
+            records = np.zeros(int(sent.sum()), _PAIR)
+            for field, values in zip(_PAIR.names, (pairs, _repeated(batch, "row", cuts), gain, train), strict=True):
+                records[field] = values[sent]
+            yield from _in_planes(packer.add(records, records["pair"]), _PAIR.itemsize)
+        yield from _in_planes(packer.flush(), _PAIR.itemsize)
 
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = received(batches, _PAIR)
+        found = _from_planes(batches, _PAIR)
         if not len(found):
             return
         order = np.argsort(found["pair"])
@@ -254,12 +356,12 @@ def score_texts(documents: DataFrame, training: str = "train", most_sent: int =
 
     sums = (docs.drop("doc_id", "held").mapInArrow(send, PACKED).repartitionById(parts, "part")
             .mapInArrow(take, PACKED).repartitionById(parts, "part").mapInArrow(add_up, "row long, gain double, tokens double"))
-    scored = docs.drop("train", "held").mapInArrow(score, "doc_id long, row long, n_tokens long, n_known long, logs double, unpaired double")
+    scored = docs.drop("held").mapInArrow(score, "doc_id long, row long, n_tokens long, n_known long, n_sent long, logs double, unpaired double")
     below = float(np.log10(total + 0.1 * (kinds + 1)))
     # Rows that repeat are summed together; each has its share.
     return scored.join(sums, "row", "left").select(
         "doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), (F.col("logs") - F.col("n_tokens") * below).alias("base_score"),
-        (F.col("unpaired") + F.col("gain") * F.col("n_tokens") / F.col("tokens")).alias("score"))
+        (F.col("unpaired") + F.coalesce(F.col("gain") * F.col("n_sent") / F.col("tokens"), F.lit(0.0))).alias("score"))
 
 
 def run_score_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
