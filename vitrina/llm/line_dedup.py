@@ -23,7 +23,7 @@ from vitrina.llm.components import EDGES, connected_components, forest
 from vitrina.llm.exchange import Packer, exchange, partitions, received, same_as_before
 from vitrina.llm.sketch import SKETCH, Sketch, merged
 from vitrina.llm.words import Text, hash_runs, mix, text_slices
-from vitrina.session import job_dir
+from vitrina.session import job_dir, release_finished
 
 BLOCK_TOKENS = 1 << 20
 _CLASS_BITS, _TOKEN_BITS = 4, 42
@@ -257,6 +257,7 @@ def dedup_lines(documents: DataFrame, k: int = 5, percent: int = 80) -> DataFram
     known = docs.select("text").mapInArrow(_frequencies(k), f"kind string, {SKETCH}").checkpoint()
     counts = spark.sparkContext.broadcast(merged(known.where("kind = 'tokens'"), _TOKEN_CELLS).counts)
     clusters = connected_components(_meeting(docs, counts, k, percent)).withColumnRenamed("node", "sid").checkpoint()
+    release_finished(spark)
     # Most lines occur once and resemble no other; only the rest is looked at again.
     wanted = np.minimum(merged(known.where("kind = 'lines'"), _LINE_BITS, 1, np.uint8).counts // 2, 1)
     wanted[merged(clusters.select("sid").mapInArrow(_members, SKETCH), _LINE_BITS, 1, np.uint8).counts > 0] = 2
