@@ -44,6 +44,14 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def release_finished(spark: SparkSession) -> None:
+    """Delete the shuffle files of DataFrames that nothing refers to any more.
+
+    Spark does so when its driver collects garbage, which may come long after a large step has ended.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 def job_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A fresh folder for one run of ``job`` inside the shared folder."""
     return f"{shared_dir(spark)}/vitrina/{job}/{run_id or uuid.uuid4().hex}"
