@@ -226,6 +226,7 @@ def later_matches(sets: list[np.ndarray], other: np.ndarray, percent: int) -> li
 def _match(percent: int) -> Callable:
     def run(_: tuple, table: pa.Table) -> pa.Table:
         order = np.lexsort([table[c].to_numpy() for c in ("line", "content", "doc_order")])
+        order = order[np.sort(np.unique(table["sid"].to_numpy()[order], return_index=True)[1])]  # a repeated row is one line
         tokens, block, sid = table["tokens"].combine_chunks(), table["block"].to_numpy()[order], table["sid"].to_numpy()[order]
         sets = [np.frombuffer(tokens[i].as_buffer(), np.uint64) for i in order.tolist()]
         found = later_matches(sets, block != block.min(), percent)
@@ -262,19 +263,22 @@ def dedup_lines(documents: DataFrame, k: int = 5, percent: int = 80) -> DataFram
     wanted = np.minimum(merged(known.where("kind = 'lines'"), _LINE_BITS, 1, np.uint8).counts // 2, 1)
     wanted[merged(clusters.select("sid").mapInArrow(_members, SKETCH), _LINE_BITS, 1, np.uint8).counts > 0] = 2
     places = docs.mapInArrow(_places(k, spark.sparkContext.broadcast(wanted)), "doc_order long, content long, line int, sid long, tokens binary").checkpoint()
-    first = places.groupBy("sid").agg(F.min(F.struct("doc_order", "content", "line")).alias("first"),
-                                      F.max(F.struct("doc_order", "content", "line")).alias("last"))
-    sets = clusters.join(places.where("tokens is not null").groupBy("sid").agg(F.min("tokens").alias("tokens")), "sid").join(first, "sid").checkpoint()
-    blocks = sets.groupBy("component").agg(F.ceil(F.sum(F.length("tokens") / 8) / BLOCK_TOKENS).cast("int").alias("blocks"))
-    dealt = (sets.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("sid"), "blocks").cast("int"))
+    place, folder = F.struct("doc_order", "content", "line"), job_dir(spark, "line_dedup")
+    first = places.groupBy("sid").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.min(F.when(F.col("tokens").isNotNull(), place)).alias("at"),
+                                      F.max(F.length("tokens") / 8).alias("size"))
+    members = clusters.join(first.select("sid", "first", "at", "size"), "sid")
+    blocks = members.groupBy("component").agg(F.ceil(F.sum("size") / BLOCK_TOKENS).cast("int").alias("blocks"))
+    (members.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("sid"), "blocks").cast("int"))
+     .select(F.col("sid").alias("member"), "component", "first", "at", "blocks", "block").write.parquet(f"{folder}/members"))
+    # Tokens are the bulk: they are sent once, to the task that compares them.
+    dealt = (places.where("tokens is not null").join(spark.read.parquet(f"{folder}/members"), (F.col("sid") == F.col("member")) & (place == F.col("at")))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("sid", "tokens", "first.*", "component", "block", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y")))
     matched = dealt.groupBy("component", "x", "y").applyInArrow(_match(percent), "sid long").distinct()
-    suspects = (first.join(matched.withColumn("matched", F.lit(True)), "sid", "left").where("matched or first != last"))
-    folder = job_dir(spark, "line_dedup")
+    suspects = (first.select("sid", "first", "last").join(matched.withColumn("matched", F.lit(True)), "sid", "left").where("matched or first != last"))
     (places.drop("tokens").join(suspects, "sid").where("matched or struct(doc_order, content, line) != first")
-     .groupBy("doc_order", "content").agg(F.collect_set("line").alias("_lines")).write.parquet(folder))
-    drops = spark.read.parquet(folder)  # its size is known now: below the broadcast limit, the texts need no shuffle
+     .groupBy("doc_order", "content").agg(F.collect_set("line").alias("_lines")).write.parquet(f"{folder}/drops"))
+    drops = spark.read.parquet(f"{folder}/drops")  # its size is known now: below the broadcast limit, the texts need no shuffle
     mine = documents.select(*(F.col(f"`{c}`") for c in documents.columns), F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("_order"),
                             F.xxhash64("text").alias("_content"))
     joined = mine.join(drops, (F.col("_order") == drops["doc_order"]) & (F.col("_content") == drops["content"]), "left")
