@@ -25,7 +25,7 @@ from vitrina.llm.sketch import SKETCH, Sketch, merged
 from vitrina.llm.words import Text, hash_runs, mix, text_slices
 from vitrina.session import job_dir, release_finished
 
-BLOCK_TOKENS = 1 << 20
+BLOCK_TOKENS = 1 << 22
 _CLASS_BITS, _TOKEN_BITS = 4, 42
 _LINES_AT_ONCE = 1 << (64 - _CLASS_BITS - _TOKEN_BITS)
 _KEY = np.dtype([("key", "u8"), ("sid", "i8"), ("size", "i4")])
