@@ -193,8 +193,12 @@ def later_matches(sets: list[np.ndarray], other: np.ndarray, percent: int) -> li
     _, code, often = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     rank = np.empty(len(often), np.int64)
     rank[np.argsort(often, kind="stable")] = np.arange(len(often))
-    codes = rank[code]
-    codes = codes[np.lexsort((codes, np.repeat(np.arange(len(sets)), sizes)))].astype(np.int32)
+    # Sorted in place by set, then from rare to frequent: a block's tokens fill much of a task's memory.
+    codes = np.repeat(np.arange(len(sets)) << 32, sizes)
+    codes |= rank[code]
+    del code
+    codes.sort()
+    codes = (codes & 0xFFFFFFFF).astype(np.int32)
     here = np.zeros(len(often), bool)
     crossing = other.any() and not other.all()
     index: dict[int, list[tuple[int, int]]] = defaultdict(list)
