@@ -17,41 +17,6 @@ from vitrina import schemas
 from vitrina.operators.lookup import lookup_keys
 from vitrina.sources.tables import ShopTables, read_table, type_misfits
 
-# Reference SQL of the stock position, as the shop computes it: allotment rows joined to
-# every matching sale, grouped by (fair, product, allotted quantity).
-FAIR_INVENTORY_SQL = """
-SELECT fp.feria_id, fp.producto_id, p.nombre, fp.cantidad AS stock_inicial,
-       CAST(COALESCE(SUM(v.cantidad_vendida), 0) AS BIGINT) AS vendidos,
-       CAST(fp.cantidad - COALESCE(SUM(v.cantidad_vendida), 0) AS BIGINT) AS stock_actual,
-       p.total,
-       CAST((fp.cantidad - COALESCE(SUM(v.cantidad_vendida), 0)) * p.total AS DECIMAL(31,2)) AS total_linea
-FROM feria_productos fp
-JOIN productos p ON p.id = fp.producto_id
-LEFT JOIN ventas_feria v ON v.feria_id = fp.feria_id AND v.producto_id = fp.producto_id
-GROUP BY fp.feria_id, fp.producto_id, fp.cantidad, p.nombre, p.total
-"""
-
-FAIR_SALES_ROLLUP_SQL = """
-SELECT f.id AS feria_id, f.nombre AS feria_nombre, f.fecha_inicio, f.fecha_fin,
-       CAST(COUNT(v.id) AS BIGINT) AS total_ventas,
-       CAST(SUM(v.cantidad_vendida) AS BIGINT) AS productos_vendidos,
-       CAST(SUM(v.total_venta) AS DECIMAL(20,2)) AS ingresos_totales,
-       CAST(AVG(v.precio_unitario) AS DECIMAL(14,6)) AS precio_promedio
-FROM ferias f LEFT JOIN ventas_feria v ON f.id = v.feria_id
-GROUP BY f.id, f.nombre, f.fecha_inicio, f.fecha_fin
-"""
-
-FAIR_DASHBOARD_SQL = """
-WITH inv AS (""" + FAIR_INVENTORY_SQL + """),
-roll AS (""" + FAIR_SALES_ROLLUP_SQL + """)
-SELECT r.feria_id, r.feria_nombre, r.total_ventas, r.productos_vendidos, r.ingresos_totales,
-       CAST(COUNT(i.feria_id) AS BIGINT) AS productos_asignados,
-       CAST(SUM(i.stock_actual) AS BIGINT) AS stock_restante,
-       CAST(SUM(i.total_linea) AS DECIMAL(38,2)) AS valor_restante
-FROM roll r LEFT JOIN inv i ON i.feria_id = r.feria_id
-GROUP BY r.feria_id, r.feria_nombre, r.total_ventas, r.productos_vendidos, r.ingresos_totales
-"""
-
 FAIR_ALLOTMENT_LINES_SQL = """
 SELECT fp.id AS fp_id, fp.feria_id, fp.producto_id, fp.cantidad, v.id AS venta_id,
        v.cantidad_vendida, v.total_venta
