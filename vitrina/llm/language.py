@@ -17,16 +17,25 @@ from pyspark.sql import functions as F
 from vitrina.llm.words import Text, mix, text_slices
 
 SIZES = (5, 4, 3, 2, 1)
-_FLOOR = 0.5
+_PRIOR = 100
+_LEAST = 0.01
 
 
 def _sums(hashes: np.ndarray, owner: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes and their log frequencies per language; each hash counts as often as its owner."""
+    """Sorted hashes and their log frequencies per language; each hash counts as often as its owner.
+
+    A language's frequencies lean on those over all languages, the more the fewer words it has shown.
+    Half of what they lend is kept back, so that a word speaks for the languages it was seen in.
+    """
     keys, codes = np.unique(hashes, return_inverse=True)
     table = np.empty((len(keys), counts.shape[1]), np.float32)
+    overall = np.bincount(codes, counts.sum(1)[owner], len(keys))
+    overall /= max(overall.sum(), 1)
     for j in range(counts.shape[1]):
-        sums = np.bincount(codes, counts[owner, j], len(keys)) + _FLOOR
-        table[:, j] = np.log(sums / sums.sum())
+        sums = np.bincount(codes, counts[owner, j], len(keys))
+        total = sums.sum()
+        lent = max(_PRIOR / (_PRIOR + total), _LEAST)
+        table[:, j] = np.log((1 - lent) * sums / max(total, 1) + lent / 2 * overall)
     return keys, table
 
 
@@ -95,10 +104,30 @@ class LanguageModel:
         return out
 
 
-def fit_language_model(documents: DataFrame, most_words: int = 200_000) -> LanguageModel:
-    """Count the words of every text with a language and keep the ``most_words`` most frequent ones.
+def _frequent(words: DataFrame, langs: list[str], most_words: int) -> Column:
+    """Whether a word is among the ``most_words`` most frequent of its language.
+
+    Words are cut by level of frequency; those of the level at the cut are chosen by hash.
+    """
+    levels = words.groupBy("lang", "level").count().collect()
+    draw = F.pmod(F.xxhash64("word"), F.lit(1 << 20)) / float(1 << 20)
+    frequent = F.lit(False)
+    for lang in langs:
+        room, cut, share = most_words, -1, 0.0
+        for level, n in sorted(((r["level"], r["count"]) for r in levels if r["lang"] == lang), reverse=True):
+            if n > room:
+                cut, share = level, room / n
+                break
+            room -= n
+        frequent |= (F.col("lang") == lang) & ((F.col("level") > cut) | (F.col("level") == cut) & (draw < share))
+    return frequent
+
+
+def fit_language_model(documents: DataFrame, most_words: int = 60_000) -> LanguageModel:
+    """Count the words of every text with a language and keep each language's ``most_words`` most frequent ones.
 
-    All rows count; the limit bounds the model, which goes to every task. Words are lower-cased in A-Z.
+    All rows count; the limit bounds the model, which goes to every task. A language with fewer words
+    keeps all, whatever the others hold. Words are lower-cased in A-Z.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[tuple[str, bytes], int] = {}
@@ -121,10 +150,12 @@ def fit_language_model(documents: DataFrame, most_words: int = 200_000) -> Langu
                                            pa.array(list(sums.values()), pa.int64())], names=["lang", "word", "n"])
 
     words = (documents.where("lang is not null and text is not null").select("text", "lang").mapInArrow(count, "lang string, word string, n long")
-             .groupBy("word", "lang").agg(F.sum("n").alias("n")))
+             .groupBy("word", "lang").agg(F.sum("n").alias("n"))
+             .withColumn("level", F.floor(F.log2("n") * 8).cast("int")).checkpoint())
     langs = sorted(r.lang for r in documents.where("lang is not null").select("lang").distinct().collect())
-    top = (words.groupBy("word").agg(F.sum("n").alias("total"), *(F.sum(F.when(F.col("lang") == x, F.col("n")).otherwise(0)).alias(f"n{i}") for i, x in enumerate(langs)))
-           .orderBy(F.desc("total"), "word").limit(most_words).drop("total").toArrow())
+    counts = [F.sum(F.when(F.col("lang") == x, F.col("n")).otherwise(0)).alias(f"n{i}") for i, x in enumerate(langs)]
+    top = (words.groupBy("word").agg(F.bool_or(_frequent(words, langs, most_words)).alias("frequent"), *counts)
+           .where("frequent").drop("frequent").orderBy("word").toArrow())
     return LanguageModel(top["word"].combine_chunks(), np.stack([top[f"n{i}"].to_numpy() for i in range(len(langs))], 1).astype(np.float32), langs)
 
 
