@@ -1,7 +1,8 @@
 """Mix sources to target weights: whole copies first, then Pareto order sampling for the rest.
 
 A document of a source that is to give 1.7 times its words is taken once for certain and once more with
-probability 0.7. Documents are ranked by random odds over inclusion odds, and the first of each
+a probability of about 0.7: longer documents have better odds than short ones, and the expected words
+still add up to the target. Documents are ranked by random odds over inclusion odds, and the first of each
 source are taken until the words add up to its target, so the sample has a fixed size. The
 cut in the ranking is found from sums per bin of ranks; no source is gathered or sorted as a whole.
 """
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 _BINS = 1024
+_FEW_SOURCES = 10_000
 
 
 def word_count(text: str) -> Column:
@@ -42,6 +44,15 @@ def source_targets(sources: DataFrame, weights: Sequence[float], most_repeats: i
     return sized.withColumn("level", level).select("source", "source_size", F.least("cap", F.col("weight") * F.col("level")).alias("target"))
 
 
+def inclusion(part: Column, preference: Column, mean: Column) -> Column:
+    """Probability of one more copy, strictly between 0 and 1 where ``part`` is.
+
+    ``preference`` is between 0 and 1 and ``mean`` its mean over the source's words, so the expected words
+    stay ``part`` of the source.
+    """
+    return part + part * (1 - part) * (preference - mean)
+
+
 def mix_sources(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), most_repeats: int = 3, seed: int = 0) -> DataFrame:
     """Decide how often each document goes into a mix of sources with the given weights.
 
@@ -51,25 +62,32 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), most
     repeat are drawn together. NULL texts have size 0 and, as other empty texts, only whole copies. NULL is
     a source of its own, last in order.
     """
-    mine = [F.col(f"`{c}`") for c in documents.columns]
+    mine = {f"_{i}": c for i, c in enumerate(documents.columns)}  # any names may occur in the input
+    # Texts of a few hundred words and more are preferred to fragments.
+    preference = F.col("size") / (F.col("size") + 300.0)
     draw = F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1 << 52)) / float(1 << 52)
     rows = documents.select(F.col("source").cast("string").alias("source"),
                             word_count("text").alias("size"), draw.alias("draw")).checkpoint()
-    targets = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most_repeats)
+    sources = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.try_divide(F.sum(F.col("size") * preference), F.sum("size")).alias("mean")).checkpoint()
+    # Few sources go to every task, so that a large one is not read by a single task.
+    to_all = F.broadcast if sources.count() <= _FEW_SOURCES else lambda few: few
+    targets = (source_targets(sources.drop("mean"), weights, most_repeats)
+               .join(sources.select(F.col("source").alias("of"), F.coalesce("mean", F.lit(0.0)).alias("mean")), F.col("source").eqNullSafe(F.col("of"))).drop("of"))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     targets = (targets.withColumn("whole", F.least(F.floor(rate + 1e-9), F.lit(most_repeats)).cast("int"))
                .withColumn("part", F.greatest(rate - F.col("whole"), F.lit(0.0)))
                .withColumn("rest", F.col("part") * F.col("source_size")).checkpoint())
     # Random odds over inclusion odds, mapped to 0..1, which keeps their order.
-    over, under = F.col("draw") * (1 - F.col("part")), (1 - F.col("draw")) * F.col("part")
+    odds = inclusion(F.col("part"), preference, F.col("mean"))
+    over, under = F.col("draw") * (1 - odds), (1 - F.col("draw")) * odds
     rank = F.try_divide(over, over + under)
-    ranked = (rows.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
+    ranked = (rows.join(to_all(targets.select(F.col("source").alias("of"), "part", "mean")), F.col("source").eqNullSafe(F.col("of")))
               .where("part > 0 and size > 0")
               .select("source", "size", rank.alias("rank")))
     # Narrow the bin that holds the cut until it is as fine as the ranks are.
     cuts = targets.select(F.col("source").alias("of"), F.lit(0.0).alias("low"), F.lit(1.0).alias("width"), F.col("rest").alias("missing"))
     for _ in range(4):
-        inside = ranked.join(cuts, F.col("source").eqNullSafe(F.col("of")) & (F.col("rank") >= F.col("low")) & (F.col("rank") < F.col("low") + F.col("width")))
+        inside = ranked.join(to_all(cuts), F.col("source").eqNullSafe(F.col("of")) & (F.col("rank") >= F.col("low")) & (F.col("rank") < F.col("low") + F.col("width")))
         bins = (inside.withColumn("bin", F.least(F.floor((F.col("rank") - F.col("low")) / F.col("width") * _BINS), F.lit(_BINS - 1)))
                 .groupBy("of", "low", "width", "missing", "bin").agg(F.sum("size").alias("words")))
         upto = F.sum("words").over(Window.partitionBy("of").orderBy("bin"))
@@ -82,11 +100,12 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), most
     # The document at the cut goes in if that comes nearer to the target.
     limit = F.when(F.col("missing") * 2 >= F.col("words"), F.col("low") + F.col("width")).otherwise(F.col("low"))
     plan = (targets.join(cuts.select(F.col("of"), limit.alias("limit")), F.col("source").eqNullSafe(F.col("of")), "left")
-            .select(F.col("source").alias("of"), "source_size", "target", "whole", "part", F.coalesce("limit", F.lit(2.0)).alias("limit")))
-    wide = documents.select(*mine, word_count("text").alias("size"), draw.alias("draw"))
-    joined = wide.join(plan, wide["source"].cast("string").eqNullSafe(F.col("of")))
+            .select(F.col("source").alias("of"), "source_size", "target", "whole", "part", "mean", F.coalesce("limit", F.lit(2.0)).alias("limit")))
+    wide = documents.select(*(F.col(f"`{c}`").alias(i) for i, c in mine.items()), F.col("source").cast("string").alias("source"),
+                            word_count("text").alias("size"), draw.alias("draw"))
+    joined = wide.join(to_all(plan), F.col("source").eqNullSafe(F.col("of")))
     more = F.when((F.col("part") > 0) & (F.col("size") > 0) & (rank < F.col("limit")), 1).otherwise(0)
-    return joined.select(*(wide[f"`{c}`"] for c in documents.columns), wide["size"], "source_size", "target", (F.col("whole") + more).alias("copies"))
+    return joined.select(*(F.col(i).alias(c) for i, c in mine.items()), "size", "source_size", "target", (F.col("whole") + more).alias("copies"))
 
 
 def mixed(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), most_repeats: int = 3, seed: int = 0) -> DataFrame:
