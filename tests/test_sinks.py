@@ -168,3 +168,18 @@ def test_only_folders_of_requested_fairs_are_written(spark):
     assert {d for d in after if after[d] != before.get(d)} == {f"feria_id={fairs_held[0]}", f"feria_id={fairs_held[-1]}"}
     stored = read_by_key(spark, root, "feria_productos", "feria_id").select(*expected.columns)
     assert sorted(map(str, stored.collect())) == sorted(map(str, expected.select(*(expected[c].cast(stored.schema[c].dataType) for c in expected.columns)).collect()))
+
+
+def test_new_categories_brands_and_fairs_are_stored_with_unique_names_and_slugs(spark, sf0001, scratch):
+    from vitrina.plans.categories import create_dimensions_job
+    from vitrina.sources.tables import ShopTables
+
+    # Made-up names; the second has the first one's slug.
+    batch = spark.createDataFrame([("Zócalo Nuevo",), ("Zcalo Nuevo",), ("Zapatos Nuevos",), (None,)], "nombre string")
+    created = create_dimensions_job(spark, sf0001, {"categorias": batch, "marcas": batch, "ferias": batch}, out_root=scratch).collect()
+    for name in ("categorias", "marcas", "ferias"):
+        old, new = ShopTables(spark, sf0001)[name], latest_version(spark, scratch, name)
+        mine = {r.id: r.nombre for r in created if r.tabla == name}
+        assert new.count() == old.count() + len(mine)
+        assert {r.id: r.nombre for r in new.join(old.select("id"), "id", "left_anti").collect()} == mine
+        assert sorted(mine.values()) == (["Zapatos Nuevos", "Zcalo Nuevo"] if "slug" in old.columns else ["Zapatos Nuevos", "Zcalo Nuevo", "Zócalo Nuevo"])

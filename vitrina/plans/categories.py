@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -230,20 +232,46 @@ def create_rows(target: DataFrame, batch: DataFrame, with_slug: bool = False,
 
     Names already in ``target`` (or repeated in the batch) are skipped; the rest get ids
     after the current maximum in name order, numbered without gathering the batch in one
-    task, and a slug made from the name when ``with_slug``.
+    task, and a slug made from the name when ``with_slug``. A name whose slug is taken, in
+    ``target`` or by an earlier name, is skipped too.
     """
     from vitrina.operators.changes import insert_if_absent
     from vitrina.operators.ranking import row_numbers
 
     fresh = insert_if_absent(target, batch.filter(F.col(name_col).isNotNull()), [[name_col]])
+    if with_slug:
+        slugged = fresh.withColumn("slug", name_slug(F.col(name_col)))
+        taken = target if "slug" in target.columns else target.select(name_slug(F.col(name_col)).alias("slug"))
+        fresh = insert_if_absent(taken, slugged, [["slug"]], order_col=name_col)
     top = target.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).scalar()
     numbered = row_numbers(fresh, [F.col(name_col).asc()], name="_n")
     out = numbered.withColumn("id", (top + F.col("_n")).cast(target.schema["id"].dataType)).drop("_n")
-    if with_slug:
-        out = out.withColumn("slug", name_slug(F.col(name_col)))
     return out.select("id", *[c for c in out.columns if c != "id"])
 
 
+def create_dimensions_job(spark: SparkSession, tables_dir: str, batches: Mapping[str, DataFrame],
+                          out_root: str | None = None) -> DataFrame:
+    """Create categories, brands and fairs; ``batches`` holds the new rows by table name.
+
+    Returns the created rows as (tabla, id, nombre, slug); tables without slugs have NULL there. New rows are
+    active unless the batch says otherwise. With ``out_root`` each table is written with its new rows.
+    """
+    from vitrina.sources.sinks import write_version
+
+    t, created = ShopTables(spark, tables_dir), None
+    for name, batch in batches.items():
+        target = t[name]
+        new = create_rows(target, batch, with_slug="slug" in target.columns)
+        if out_root:
+            defaults = {"activo": F.lit(True), "created_at": F.current_timestamp()}
+            filled = new.withColumns({c: v for c, v in defaults.items() if c in target.columns and c not in new.columns})
+            write_version(target.unionByName(filled, allowMissingColumns=True), out_root, name)
+        slug = F.col("slug") if "slug" in new.columns else F.lit(None).cast("string").alias("slug")
+        part = new.select(F.lit(name).alias("tabla"), F.col("id").cast("long").alias("id"), "nombre", slug)
+        created = part if created is None else created.unionByName(part)
+    return created
+
+
 def guarded_delete_job(spark: SparkSession, tables_dir: str, requested: DataFrame, table: str = "categorias",
                        out_root: str | None = None) -> DataFrame:
     """Deactivate the requested categories (``table="categorias"``) or brands (``"marcas"``),
