@@ -1,6 +1,7 @@
 """Declared constraints and the load that keeps them, against plain-Python versions of their rules."""
 
 import os
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -58,6 +59,16 @@ def test_texts_that_the_database_holds_for_equal_repeat(spark):
     assert {(r.id, r.regla) for r in got} == {(1, "unico"), (2, "unico"), (5, "no_nulo")}
 
 
+def test_rows_of_a_popular_reference_stay_where_they_are(spark):
+    ids = spark.range(1, 4).select("id")
+    reviews = spark.range(1000).selectExpr("id", "if(id = 7, 9L, 1L) producto_id", "1L usuario_id", "'n' nombre_cliente", "5 calificacion")
+    products = ids.selectExpr("id", *(f"'n' || id {c}" for c in ("nombre", "imagen", "filamento", "sku", "slug")), *(f"cast(null as int) {p}_id" for p in ("categoria", "marca", "impresora")))
+    got = constraints.constraint_violations({"producto_resenas": reviews, "productos": products})
+    assert [tuple(r) for r in got.collect()] == [("producto_resenas", "clave_foranea", "producto_id", 7, "9")]
+    plan = got._jdf.queryExecution().sparkPlan().toString()
+    assert re.search(r"BroadcastHashJoin \[[^]]*\bv#.*LeftSemi", plan) and "LeftAnti" not in plan
+
+
 def load(data: dict[str, list[dict]]) -> tuple[dict, dict]:
     """Accepted rows and figures of a clean load."""
     accepted, figures = {}, {}

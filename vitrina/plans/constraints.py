@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 
 from vitrina import schemas
 from vitrina.functions.text import text_key
-from vitrina.plans.quality import fk_values, parent_keys
+from vitrina.plans.quality import fk_values, orphan_values
+from vitrina.session import job_dir
 from vitrina.sources.sinks import append_rows, batch_of, write_version
 from vitrina.sources.tables import ShopTables
 
@@ -62,12 +63,20 @@ def repeated_values(uniques: DataFrame, *by: str) -> DataFrame:
 
 # ---------------------------------------------------------------- report
 
+def _stored(values: DataFrame) -> DataFrame:
+    """The same rows from the shared folder. Their size is then known, so that Spark sends few of them to all tasks."""
+    folder = job_dir(values.sparkSession, "orphans")
+    values.write.parquet(folder)
+    return values.sparkSession.read.parquet(folder)
+
+
 def constraint_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every violation of the declared constraints as (tabla, regla, columna, id, valor).
 
     Rules: ``no_nulo``, ``permitido`` (value outside the allowed set), ``rango``, ``largo`` (its value
     is the text's length), ``unico`` (every row that shares the value) and ``clave_foranea``. Each
-    table is read once for its row rules, once for its unique values and once for its references.
+    table is read once for its row rules, once for its unique values and twice for its references: first
+    for the distinct values without a parent, then for the rows that hold one of these.
     """
     parts, uniques = [], []
     for name, df in tables.items():
@@ -85,7 +94,8 @@ def constraint_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
                            .select("tabla", F.lit("unico").alias("regla"), "columna", "id", "valor"))
     fks = [fk for fk in schemas.FOREIGN_KEYS if fk[0] in tables and fk[2] in tables]
     if fks:
-        parts.append(fk_values(tables, fks, with_id=True).join(parent_keys(tables, fks), ["padre", "v"], "left_anti")
+        orphans = _stored(orphan_values(tables, fks).select("tabla", "columna", "v"))
+        parts.append(fk_values(tables, fks, with_id=True).join(orphans, ["tabla", "columna", "v"], "left_semi")
                      .select("tabla", F.lit("clave_foranea").alias("regla"), "columna", "id",
                              F.col("v").cast("string").alias("valor")))
     out = parts[0]
