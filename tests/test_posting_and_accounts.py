@@ -91,3 +91,13 @@ def test_indexed_search_finds_what_a_full_scan_finds(spark, tables, scratch):
         found = search_index.indexed_search(products, index, term)
         assert Counter(r.id for r in found.select("id").collect()) == Counter(r.id for r in text_search(products, term).select("id").collect()), term
     assert search_index.run_indexed_text_search(spark, tables).count() == run_text_search(spark, tables).count()
+
+
+def test_index_keeps_the_pieces_of_a_product_together(spark, scratch):
+    rows_ = [(1, "Lámpara 😀ab"), (1, "Lámpara"), (2, "la\nmpara"), (3, None), (4, "la"), (5, "x Lámpara de mesa")]
+    products = spark.createDataFrame(rows_, "id long, nombre string").selectExpr("*", *(f"cast(null as string) {c}" for c in search_index.SEARCH_COLUMNS if c != "nombre"))
+    assert "Exchange" not in search_index.search_index(products)._jdf.queryExecution().executedPlan().toString()
+    search_index.write_search_index(products, f"{scratch}/index")
+    index = spark.read.parquet(f"{scratch}/index")
+    for term, ids in (("lampara", [1, 1, 5]), ("😀ab", [1]), ("a\nm", [2]), ("la", [1, 1, 2, 4, 5])):
+        assert sorted(r.id for r in search_index.indexed_search(products, index, term).collect()) == ids, term

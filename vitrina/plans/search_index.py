@@ -20,14 +20,8 @@ SIZE = 3
 
 
 def pieces(text: Column) -> Column:
-    """Distinct runs of three characters of a text, folded as the search folds it."""
-    letters = F.split(fold(text), "")
-
-    def after(n: int) -> Column:
-        return F.slice(letters, n + 1, F.greatest(F.size(letters) - n, F.lit(0)))
-
-    runs = F.zip_with(F.zip_with(letters, after(1), lambda a, b: F.concat(a, b)), after(2), lambda a, b: F.concat(a, b))
-    return F.array_distinct(F.array_compact(runs))
+    """All runs of three characters of a text, folded as the search folds it."""
+    return F.regexp_extract_all(fold(text), F.lit(f"(?s)(?=(.{{{SIZE}}}))."), F.lit(1))
 
 
 def term_pieces(term: str) -> list[str]:
@@ -37,19 +31,20 @@ def term_pieces(term: str) -> list[str]:
 
 
 def search_index(productos: DataFrame, columns=SEARCH_COLUMNS) -> DataFrame:
-    """``(pieza, id)`` for every piece of the products' searchable texts."""
-    found = F.array_distinct(F.flatten(F.array(*(F.coalesce(pieces(F.col(c)), F.array().cast("array<string>")) for c in columns))))
-    return productos.select(F.explode(found).alias("pieza"), "id").distinct()
+    """``(pieza, id)`` for every piece of the products' searchable texts, once for each row of a product."""
+    found = F.array_distinct(F.concat(*(F.coalesce(pieces(F.col(c)), F.array().cast("array<string>")) for c in columns)))
+    return productos.select(F.explode(found).alias("pieza"), "id")
 
 
 def write_search_index(productos: DataFrame, path: str) -> None:
-    """Store the index in the order of its pieces, so that a search skips all but a few row groups.
+    """Store the index in files that each hold some products, in the order of their pieces.
 
-    A piece that most products hold is spread over several files.
+    A search skips all other pieces within a file. Only the products' texts are dealt out, not their
+    pieces, which are many times as large; a piece that most products hold is spread over all files.
     """
-    index = search_index(productos)
     parts = int(productos.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    index.repartitionByRange(parts, "pieza", "id").sortWithinPartitions("pieza", "id").write.parquet(path)
+    texts = productos.select("id", *SEARCH_COLUMNS).repartition(parts)
+    search_index(texts).sortWithinPartitions("pieza", "id").write.parquet(path)
 
 
 def indexed_search(productos: DataFrame, index: DataFrame, term: str) -> DataFrame:
@@ -60,7 +55,7 @@ def indexed_search(productos: DataFrame, index: DataFrame, term: str) -> DataFra
     wanted = term_pieces(term)
     if not wanted:
         return text_search(productos, term)
-    holders = index.filter(F.col("pieza").isin(wanted)).groupBy("id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") == len(wanted))
+    holders = index.filter(F.col("pieza").isin(wanted)).groupBy("id").agg(F.size(F.collect_set("pieza")).alias("n")).filter(F.col("n") == len(wanted))
     return text_search(productos.join(holders.select("id"), "id", "left_semi"), term)
 
 
