@@ -2,8 +2,9 @@
 
 A line's tokens are its runs of five words; a shorter line is one token as a whole. Put in order from rare to frequent, two similar lines
 share one of their first ``n - ceil(0.8 n) + 1`` tokens, so only lines that meet there, and whose
-lengths allow the similarity, are compared. Lines that meet form small clusters; within these the
-join is run in order of first occurrence and ends for a line at its first earlier match.
+lengths allow the similarity, are compared. Most lines that meet share little else; bitmaps of their tokens
+tell these apart, so that no chain of chance meetings grows with the corpus. The others form small clusters; within
+these the join is run in order of first occurrence and ends for a line at its first earlier match.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -23,9 +25,10 @@ from vitrina.llm.components import EDGES, connected_components, forest
 from vitrina.llm.exchange import Packer, exchange, partitions, received, same_as_before
 from vitrina.llm.sketch import SKETCH, Sketch, merged
 from vitrina.llm.words import Text, hash_runs, mix, text_slices
-from vitrina.session import job_dir, release_finished
+from vitrina.session import bound_batches, job_dir, release_finished
 
-BLOCK_TOKENS = 1 << 22
+BLOCK_TOKENS = 1 << 21
+MOST_COMPARED = 1 << 10
 _CLASS_BITS, _TOKEN_BITS = 4, 42
 _LINES_AT_ONCE = 1 << (64 - _CLASS_BITS - _TOKEN_BITS)
 _KEY = np.dtype([("key", "u8"), ("sid", "i8"), ("size", "i4")])
@@ -102,6 +105,20 @@ def _blocks(sketches: dict[str, Sketch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict({"kind": [kind], "block": pa.array([block], pa.int32()), "counts": pa.array([counts], pa.binary())})
 
 
+def bitmaps(lines: Lines) -> pa.Array:
+    """A bitmap of each line's tokens, of two to four bits a token (64 at least).
+
+    Two bitmaps differ in no more bits than the lines do in tokens. The upper half of a bitmap, put over the lower one, gives that of half the size.
+    """
+    size = np.diff(lines.cuts)
+    width = 64 << np.ceil(np.log2(np.maximum(size / 32, 1))).astype(np.int64)
+    ends = np.cumsum(width)
+    bits = np.zeros(width.sum(), bool)
+    bits[np.repeat(ends - width, size) + (lines.tokens & np.repeat(width - 1, size).astype(np.uint64)).astype(np.int64)] = True
+    offsets = np.append(0, ends // 8).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(offsets), pa.py_buffer(np.packbits(bits))])
+
+
 def _frequencies(k: int) -> Callable:
     """How often tokens occur in different lines, and lines in all texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,7 +135,7 @@ def _frequencies(k: int) -> Callable:
 
 
 def _meeting(docs: DataFrame, counts, k: int, percent: int) -> DataFrame:
-    """Edges between lines that share a prefix token and whose sizes allow the similarity."""
+    """Lines that share a prefix token, their ``key``, with another one whose size allows the similarity."""
     parts = partitions(docs)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,13 +162,77 @@ def _meeting(docs: DataFrame, counts, k: int, percent: int) -> DataFrame:
         key = found["key"][order]
         again = same_as_before(key)
         found = found[order[again | np.append(again[1:], False)]]
-        order = np.lexsort((found["sid"], found["size"], found["key"]))
-        key, sid, size = (found[c][order] for c in ("key", "sid", "size"))
-        # A chain over sizes connects every pair of one token that fits, and little else.
-        fits = (key[1:] == key[:-1]) & (sid[1:] != sid[:-1]) & (100 * size[:-1] >= percent * size[1:])
-        yield forest(sid[1:][fits], sid[:-1][fits])
+        found = found[np.lexsort((found["sid"], found["size"], found["key"]))]
+        found = found[~same_as_before(*(found[c] for c in _KEY.names))]
+        if not len(found):
+            return
+        fits = np.append(False, (found["key"][1:] == found["key"][:-1]) & (100 * found["size"][:-1].astype(np.int64) >= percent * found["size"][1:]))
+        found = found[fits | np.append(fits[1:], False)]
+        yield pa.RecordBatch.from_arrays([pa.array(found["key"].view(np.int64)), pa.array(found["sid"]), pa.array(found["size"])], names=["key", "sid", "size"])
+
+    return exchange(docs.select("text"), send, take, "key long, sid long, size int", parts)
+
 
-    return exchange(docs.select("text"), send, take, EDGES, parts)
+def _bitmaps(k: int, met) -> Callable:
+    """Bitmaps of the lines that may have met others, once per partition."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells, seen = Sketch.of(met.value), Seen()
+        for batch in text_slices(batches):
+            lines = text_lines(batch.column("text"), k)
+            lines = lines.some(np.flatnonzero(cells.estimate(mix(lines.sid.view(np.uint64)))))
+            lines = lines.some(seen.new(lines.sid))
+            yield pa.RecordBatch.from_arrays([pa.array(lines.sid), bitmaps(lines)], names=["sid", "bits"])
+    return run
+
+
+def differing_bits(bits: np.ndarray, start: np.ndarray, width: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """In how many bits the bitmaps of lines ``a[i]`` and ``b[i]`` differ; these are ``bits[start:start + width]``."""
+    out = np.zeros(len(a), np.int64)
+    kind = width[a] << 32 | width[b]
+    for both in np.unique(kind).tolist():
+        at = np.flatnonzero(kind == both)
+        sides = []
+        for side, size in ((a[at], both >> 32), (b[at], both & 0xFFFFFFFF)):
+            found = bits[start[side][:, None] + np.arange(size)]
+            while size > min(both >> 32, both & 0xFFFFFFFF):
+                size //= 2
+                found = found[:, :size] | found[:, size:]
+            sides.append(found)
+        out[at] = np.bitwise_count(sides[0] ^ sides[1]).sum(1, dtype=np.int64)
+    return out
+
+
+def _links(percent: int) -> Callable:
+    """Edges between lines of one key whose sizes and bitmaps allow the similarity."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches := list(batches)) if (batches := [b for b in batches if b.num_rows]) else None
+        if table is None:
+            return
+        key, sid, size = (table[c].to_numpy() for c in ("key", "sid", "size"))
+        length = pc.binary_length(table["bits"]).to_numpy().astype(np.int64) // 8
+        bits = np.frombuffer(b"".join(x.as_py() for x in table["bits"]), np.uint64)
+        order = np.lexsort((sid, size, key))
+        order = order[~same_as_before(key[order], sid[order])]
+        key, sid, size, start, width = (x[order] for x in (key, sid, size.astype(np.int64), np.cumsum(length) - length, length))
+        first, second = [], []
+        left = np.arange(len(key))
+        for step in range(1, MOST_COMPARED + 1):
+            left = left[left + step < len(key)]
+            left = left[(key[left] == key[left + step]) & (100 * size[left] >= percent * size[left + step])]
+            if not len(left):
+                break
+            differ = differing_bits(bits, start, width, left, left + step)
+            near = left[(100 + percent) * differ <= (100 - percent) * (size[left] + size[left + step])]
+            first.append(near)
+            second.append(near + step)
+        else:
+            # A chain over sizes connects every pair of a key that fits, however many lines have it.
+            many = np.flatnonzero(np.isin(key[:-1], key[left]) & (key[1:] == key[:-1]) & (100 * size[:-1] >= percent * size[1:]))
+            first.append(many)
+            second.append(many + 1)
+        if first:
+            yield forest(sid[np.concatenate(first)], sid[np.concatenate(second)])
+    return run
 
 
 def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,6 +242,21 @@ def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from (b.drop_columns("kind") for b in _blocks({"": sketch}))
 
 
+def line_clusters(docs: DataFrame, counts, k: int, percent: int) -> DataFrame:
+    """``(sid, component)``: lines that may be similar, directly or through others, have one component.
+
+    ``counts``: the broadcast counters of a sketch of all tokens.
+    """
+    spark = docs.sparkSession
+    met = _meeting(docs, counts, k, percent).checkpoint()
+    release_finished(spark)
+    cells = spark.sparkContext.broadcast(merged(met.select("sid").mapInArrow(_members, SKETCH), _LINE_BITS, 1, np.uint8).counts)
+    # Every row has the bitmap of its line, so that a key's lines can be compared in one task.
+    drawn = met.join(docs.select("text").mapInArrow(_bitmaps(k, cells), "sid long, bits binary"), "sid")
+    links = drawn.repartition(partitions(docs), "key").mapInArrow(_links(percent), EDGES)
+    return connected_components(links).withColumnRenamed("node", "sid")
+
+
 def _places(k: int, wanted) -> Callable:
     """Places of lines that may repeat or have similar ones; those of the latter come with their tokens, once per partition.
 
@@ -258,10 +354,11 @@ def dedup_lines(documents: DataFrame, k: int = 5, percent: int = 80) -> DataFram
     empty; rows that repeat as wholes count as one.
     """
     spark = documents.sparkSession
+    bound_batches(spark)
     docs = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc_id"), "text", F.xxhash64("text").alias("content"))
     known = docs.select("text").mapInArrow(_frequencies(k), f"kind string, {SKETCH}").checkpoint()
     counts = spark.sparkContext.broadcast(merged(known.where("kind = 'tokens'"), _TOKEN_CELLS).counts)
-    clusters = connected_components(_meeting(docs, counts, k, percent)).withColumnRenamed("node", "sid").checkpoint()
+    clusters = line_clusters(docs, counts, k, percent).checkpoint()
     release_finished(spark)
     # Most lines occur once and resemble no other; only the rest is looked at again.
     wanted = np.minimum(merged(known.where("kind = 'lines'"), _LINE_BITS, 1, np.uint8).counts // 2, 1)
@@ -277,8 +374,10 @@ def dedup_lines(documents: DataFrame, k: int = 5, percent: int = 80) -> DataFram
     # Tokens are the bulk: they are sent once, to the task that compares them.
     dealt = (places.where("tokens is not null").join(spark.read.parquet(f"{folder}/members"), (F.col("sid") == F.col("member")) & (place == F.col("at")))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("sid", "tokens", "first.*", "component", "block", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y")))
-    matched = dealt.groupBy("component", "x", "y").applyInArrow(_match(percent), "sid long").distinct()
+             .withColumn("group", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(2 * partitions(docs)))).otherwise(F.col("component")))
+             .select("sid", "tokens", "first.*", "group", "blocks", "block", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y")))
+    # Lines of different clusters never match, so many small clusters are compared as one group.
+    matched = dealt.groupBy("group", "blocks", "x", "y").applyInArrow(_match(percent), "sid long").distinct()
     suspects = (first.select("sid", "first", "last").join(matched.withColumn("matched", F.lit(True)), "sid", "left").where("matched or first != last"))
     (places.drop("tokens").join(suspects, "sid").where("matched or struct(doc_order, content, line) != first")
      .groupBy("doc_order", "content").agg(F.collect_set("line").alias("_lines")).write.parquet(f"{folder}/drops"))
