@@ -18,7 +18,7 @@ from vitrina.llm.language import fit_if_labelled, identify_language
 from vitrina.llm.line_dedup import dedup_lines
 from vitrina.llm.mixing import mixed
 from vitrina.llm.ngram_join import near_duplicates
-from vitrina.session import job_dir
+from vitrina.session import bound_batches, job_dir
 
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -35,6 +35,7 @@ def others_aside(stage: Stage) -> Stage:
         others = [c for c in docs.columns if c not in COLUMNS]
         known = [c for c in docs.columns if c in COLUMNS]
         packed = [F.struct(*(F.col(f"`{c}`") for c in others)).alias("_others")] if others else []
+        bound_batches(spark)
         out = stage(spark, docs.select(*known, *packed), tables_dir)
         added = [c for c in out.columns if c not in (*docs.columns, "_others")]
         return out.select(*(F.col(c) if c in COLUMNS else F.col("_others").getField(c).alias(c) for c in docs.columns), *added)

@@ -123,33 +123,26 @@ def _frequent(words: DataFrame, langs: list[str], most_words: int) -> Column:
     return frequent
 
 
+def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each word occurs in each language, slice by slice: a task never holds the words of all its texts."""
+    for batch in text_slices(batches):
+        text, langs = Text(batch.column("text"), lower=True), np.array(batch.column("lang").to_pylist(), object)
+        names, row_lang = np.unique(langs.astype(str), return_inverse=True)
+        lang = np.repeat(row_lang, text.n_words)
+        _, first, n = np.unique(text.words() * np.uint64(31) + lang.astype(np.uint64), return_index=True, return_counts=True)
+        body = text.data.tobytes().lower()
+        words = [body[a:b].decode(errors="replace") for a, b in zip(text.begin[first].tolist(), text.end[first].tolist(), strict=True)]
+        yield pa.RecordBatch.from_arrays([pa.array(names.astype(object)[lang[first]], pa.string()), pa.array(words, pa.string()), pa.array(n, pa.int64())],
+                                         names=["lang", "word", "n"])
+
+
 def fit_language_model(documents: DataFrame, most_words: int = 60_000) -> LanguageModel:
     """Count the words of every text with a language and keep each language's ``most_words`` most frequent ones.
 
     All rows count; the limit bounds the model, which goes to every task. A language with fewer words
     keeps all, whatever the others hold. Words are lower-cased in A-Z.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[tuple[str, bytes], int] = {}
-        for batch in text_slices(batches):
-            text, langs = Text(batch.column("text"), lower=True), np.array(batch.column("lang").to_pylist(), object)
-            names, row_lang = np.unique(langs.astype(str), return_inverse=True)
-            hashes, lang = text.words(), np.repeat(row_lang, text.n_words).astype(np.uint64)
-            _, first, n = np.unique(hashes * np.uint64(31) + lang, return_index=True, return_counts=True)
-            body = text.data.tobytes()
-            for i, k in zip(first.tolist(), n.tolist(), strict=True):
-                key = names[int(lang[i])], body[text.begin[i]:text.end[i]].lower()
-                sums[key] = sums.get(key, 0) + k
-            if len(sums) > 2_000_000:
-                yield rows(sums)
-                sums = {}
-        yield rows(sums)
-
-    def rows(sums: dict[tuple[str, bytes], int]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([k for k, _ in sums], pa.string()), pa.array([w.decode(errors="replace") for _, w in sums], pa.string()),
-                                           pa.array(list(sums.values()), pa.int64())], names=["lang", "word", "n"])
-
-    words = (documents.where("lang is not null and text is not null").select("text", "lang").mapInArrow(count, "lang string, word string, n long")
+    words = (documents.where("lang is not null and text is not null").select("text", "lang").mapInArrow(count_words, "lang string, word string, n long")
              .groupBy("word", "lang").agg(F.sum("n").alias("n"))
              .withColumn("level", F.floor(F.log2("n") * 8).cast("int")).checkpoint())
     langs = sorted(r.lang for r in documents.where("lang is not null").select("lang").distinct().collect())
