@@ -139,7 +139,7 @@ def _meeting(docs: DataFrame, counts, k: int, percent: int) -> DataFrame:
     parts = partitions(docs)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sketch, packer, seen = Sketch.of(counts.value), Packer(parts), Seen()
+        sketch, packer, seen = Sketch.of(counts.value), Packer(parts, 4 << 20), Seen()
         for batch in text_slices(batches):
             lines = text_lines(batch.column("text"), k)
             lines = lines.some(seen.new(lines.sid))
