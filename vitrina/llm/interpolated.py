@@ -53,20 +53,44 @@ def _repeated(batch: pa.RecordBatch, column: str, cuts: np.ndarray) -> np.ndarra
     return np.repeat(batch.column(column).to_numpy(zero_copy_only=False), np.diff(cuts))
 
 
+class HashTable:
+    """Sorted distinct hashes, looked up by their first bits: few memory accesses, however many there are."""
+
+    def __init__(self, hashes: np.ndarray):
+        self.hashes = hashes
+        self.shift = np.uint64(64 - max(1, len(hashes).bit_length() - 1))
+        counts = np.bincount((hashes >> self.shift).astype(np.int64), minlength=1 << 64 - int(self.shift))
+        self.begin = (np.cumsum(counts) - counts).astype(np.uint32)
+
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each hash stands, and whether it is there at all."""
+        if not len(self.hashes):
+            return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+        last = len(self.hashes) - 1
+        at = np.minimum(self.begin[wanted >> self.shift], last).astype(np.int64)
+        found = self.hashes[at]
+        left = np.flatnonzero((found < wanted) & (at < last))
+        while len(left):
+            at[left] += 1
+            found[left] = self.hashes[at[left]]
+            left = left[(found[left] < wanted[left]) & (at[left] < last)]
+        return at, found == wanted
+
+
 class WordCounts:
     """How often words occur in all training texts (``n``) and in those for estimates (``kept``)."""
 
     def __init__(self, hashes: np.ndarray, n: np.ndarray, kept: np.ndarray):
-        self.hashes, first = np.unique(hashes.view(np.uint64), return_index=True)
+        hashes, first = np.unique(hashes.view(np.uint64), return_index=True)
+        self.table = HashTable(hashes)
         self.n, self.kept = (x[first].astype(np.min_scalar_type(x.max(initial=0))) for x in (n, kept))
 
     def find(self, words: np.ndarray, column: str) -> tuple[np.ndarray, np.ndarray]:
         """Counts of ``words``, 0 for unknown ones, and which are known."""
-        if not len(self.hashes):
-            return np.zeros(len(words)), np.zeros(len(words), bool)
-        at = np.minimum(np.searchsorted(self.hashes, words), len(self.hashes) - 1)
-        known = self.hashes[at] == words
-        return np.where(known, getattr(self, column)[at], 0).astype(np.float64), known
+        at, known = self.table.find(words)
+        counts = np.zeros(len(words))
+        counts[known] = getattr(self, column)[at[known]]
+        return counts, known
 
     def of_batch(self, batch: pa.RecordBatch, words: np.ndarray, column: str) -> np.ndarray:
         """Counts of a batch's words; those of rare ones came with its texts."""
@@ -296,15 +320,16 @@ def score_texts(documents: DataFrame, training: str = "train", most_sent: int =
         docs = _with_rare(docs, words, least, frequent)
     bitmap = spark.sparkContext.broadcast(_repeated_pairs(docs))
     mixture, *top = _fit(docs.where("train"), frequent, bitmap, total_kept, kinds + 1, most_pairs)
-    top, parts = spark.sparkContext.broadcast(top), partitions(docs)
+    top, parts = spark.sparkContext.broadcast((HashTable(top[0]), top[1])), partitions(docs)
 
     def known_pairs(pairs: np.ndarray, train: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """How often pairs occur in training texts, and for which that is known without asking the others."""
-        hashes, counts = top.value
+        table, often = top.value
         once = ~_is_repeated(pairs, bitmap.value)
-        at = np.minimum(np.searchsorted(hashes, pairs), len(hashes) - 1) if len(hashes) else np.zeros(len(pairs), np.int64)
-        often = hashes[at] == pairs if len(hashes) else np.zeros(len(pairs), bool)
-        return np.where(often, counts[at] if len(hashes) else 0, train & once), once | often
+        at, known = table.find(pairs)
+        counts = (train & once).astype(np.int64)
+        counts[known] = often[at[known]]
+        return counts, once | known
 
     def tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
         before, after, cuts = _tokens(Text(batch.column("text"), lower=True))
