@@ -274,7 +274,7 @@ def _verified(k: int, percent: int) -> Callable:
             sets.update(zip(batch.column("sid").to_pylist(), _sets(text, k), strict=True))
         ids, members = np.array(list(sets), np.int64), list(sets.values())
         sizes = np.array([len(x) for x in members])
-        points = np.array([count_vector(x) for x in members])
+        points = np.array([count_vector(x).astype(np.int32) for x in members])
 
         def similar(i: int, j: int) -> bool:
             both = len(np.intersect1d(members[i], members[j], assume_unique=True))
