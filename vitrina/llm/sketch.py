@@ -55,7 +55,7 @@ def merged(rows: DataFrame, bits: int = 20, depth: int = 1, dtype: type = np.uin
     """Add up partition sketches, given as ``(block, counts)`` rows.
 
     Each block is summed in its own task; only the merged counters, whose number is fixed, reach
-    the caller.
+    the caller. They travel compressed, as most are zero or small.
     """
     kind = np.dtype(dtype)
 
@@ -70,11 +70,12 @@ def merged(rows: DataFrame, bits: int = 20, depth: int = 1, dtype: type = np.uin
                     sums[block] = part
         for block, total in sums.items():
             yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()),
-                                              "counts": pa.array([total.tobytes()], pa.binary())})
+                                              "counts": pa.array([pa.compress(total.tobytes(), codec="zstd", asbytes=True)], pa.binary())})
 
     out = Sketch(bits, depth, dtype)
     flat = out.counts.reshape(-1)
     parts = max(1, min(len(flat) // BLOCK, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
     for row in rows.select("block", "counts").repartition(parts, "block").mapInArrow(add_up, SKETCH).collect():
-        flat[row.block * BLOCK:row.block * BLOCK + BLOCK] = np.frombuffer(row.counts, kind)
+        block = flat[row.block * BLOCK:row.block * BLOCK + BLOCK]
+        block[:] = np.frombuffer(pa.decompress(row.counts, block.nbytes, codec="zstd"), kind)
     return out
