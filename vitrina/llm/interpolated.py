@@ -3,34 +3,34 @@
 The model mixes bigram, unigram and uniform estimates over all words. How much each counts depends
 on how often the context was seen: contexts fall into buckets by frequency, and the weights of a bucket are
 learnt by expectation-maximisation on counts from texts that the estimates have not seen. Only these
-weights are fixed in number. A merged sketch tells which pairs of words occur once in all texts; these need no counts
-from elsewhere. The counts of frequent pairs and words go to every task, and all others meet theirs by
-shuffle. Beside it stands a smoothed unigram score.
+weights are fixed in number. The texts are dealt out in parts; each part sends its distinct pairs of words to be counted over all
+texts and gets the counts back, so what travels grows as the texts do. Beside the model stands a smoothed unigram score.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.llm.exchange import PACKED, Packer, exchange, partitions, received, same_as_before
+from vitrina.llm.exchange import partitions, same_as_before
 from vitrina.llm.perplexity import segment_sums
 from vitrina.llm.words import Text, mix, text_slices
+from vitrina.session import bound_batches, job_dir, release_finished
 
 _EDGE = np.uint64(0x5BF03635)  # stands before and after every text
 _BUCKETS = 24
 _CELLS = 4  # per doubling of a ratio
 _COUNTS = "hash long, n long, kept long"
-_BITS = 28  # of the sketch's cells; about eight cells for each pair keep its errors rare
-_AT_ONCE = 1 << 22
-_SEEN = np.dtype([("pair", "u8"), ("kept", "u4"), ("held", "u4"), ("before", "u1"), ("after", "u1"), ("real", "u1")])
-_PAIR = np.dtype([("pair", "u8"), ("row", "i8"), ("gain", "f4"), ("train", "u1")])
-_SUM = np.dtype([("row", "i8"), ("gain", "f8"), ("tokens", "u4")])
+_SEEN = np.dtype([("pair", "u8"), ("kept", "u4"), ("held", "u4"), ("before", "u1"), ("after", "u1"), ("asked", "u1")])
+_COUNT = np.dtype([("pair", "u8"), ("n", "u4")])
+_PAIR_BITS = np.uint64(2**64 - 2**12)  # 52 bits tell pairs apart; the others need not travel
 
 
 def _tokens(text: Text) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -40,7 +40,7 @@ def _tokens(text: Text) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _pairs(before: np.ndarray, after: np.ndarray) -> np.ndarray:
-    return mix(before * np.uint64(0x9E3779B97F4A7C15) + after)
+    return mix(before * np.uint64(0x9E3779B97F4A7C15) + after) & _PAIR_BITS
 
 
 def _contexts(counts: np.ndarray, cuts: np.ndarray) -> np.ndarray:
@@ -92,13 +92,17 @@ class WordCounts:
         counts[known] = getattr(self, column)[at[known]]
         return counts, known
 
-    def of_batch(self, batch: pa.RecordBatch, words: np.ndarray, column: str) -> np.ndarray:
-        """Counts of a batch's words; those of rare ones came with its texts."""
-        counts, known = self.find(words, column)
-        if "rare" in batch.schema.names:
-            rare = batch.column("rare").flatten()
-            own = WordCounts(*(rare.field(c).to_numpy(zero_copy_only=False) for c in ("hash", "n", "kept")))
-            counts[~known] = own.find(words[~known], column)[0]
+
+class KnownWords:
+    """The frequent words, which every task knows, and those whose counts were sent to this one."""
+
+    def __init__(self, frequent: WordCounts, sent: list[pa.RecordBatch]):
+        self.frequent, self.rare = frequent, WordCounts(*(_column(sent, c).to_numpy() for c in ("hash", "n", "kept")))
+
+    def find(self, words: np.ndarray, column: str) -> np.ndarray:
+        """Counts of ``words``, 0 for unknown ones."""
+        counts, known = self.frequent.find(words, column)
+        counts[~known] = self.rare.find(words[~known], column)[0]
         return counts
 
 
@@ -138,80 +142,62 @@ def _word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text", "held").mapInArrow(run, _COUNTS).groupBy("hash").agg(F.sum("n").alias("n"), F.sum("kept").alias("kept"))
 
 
-def _with_rare(docs: DataFrame, words: DataFrame, least: int, frequent) -> DataFrame:
-    """Add to each text the counts of its words that occur fewer than ``least`` times."""
+def _rare_counts(docs: DataFrame, words: DataFrame, least: int, frequent) -> DataFrame:
+    """Counts of words that occur fewer than ``least`` times, once for each part of the texts that has them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             _, tokens, cuts = _tokens(Text(batch.column("text"), lower=True))
             other = ~frequent.value.find(tokens, "n")[1]
-            yield pa.RecordBatch.from_arrays([pa.array(_repeated(batch, "row", cuts)[other]), pa.array(tokens[other].view(np.int64))], names=["row", "hash"])
+            yield pa.RecordBatch.from_arrays([pa.array(_repeated(batch, "part", cuts)[other], pa.int32()), pa.array(tokens[other].view(np.int64))], names=["part", "hash"])
 
-    rare = (docs.select("text", "row").mapInArrow(run, "row long, hash long").join(words.where(F.col("n") < least), "hash")
-            .groupBy("row").agg(F.collect_set(F.struct("hash", "n", "kept")).alias("rare")))
-    return docs.join(rare, "row", "left")
+    return docs.select("text", "part").mapInArrow(run, "part int, hash long").distinct().join(words.where(F.col("n") < least), "hash")
 
 
-def _in_planes(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Packs with the first bytes of all records first, then the second ones: sorted and small numbers compress well so."""
-    for batch in batches:
-        data = [np.frombuffer(x.as_buffer(), np.uint8).reshape(-1, size).T.tobytes() for x in batch.column("data")]
-        yield pa.RecordBatch.from_arrays([batch.column("part"), pa.array(data, pa.binary())], names=["part", "data"])
+def _with_counts(docs: DataFrame, counts: list[DataFrame], parts: int) -> DataFrame:
+    """Bring each part of the texts into one task, the rows of ``counts`` for that part first."""
+    rows = docs.withColumn("is_text", F.lit(True))
+    for some in counts:
+        rows = rows.unionByName(some.withColumn("is_text", F.lit(False)), allowMissingColumns=True)
+    return rows.repartitionById(parts, "part").sortWithinPartitions("is_text")
 
 
-def _from_planes(batches: Iterator[pa.RecordBatch], dtype: np.dtype) -> np.ndarray:
-    packs = [np.frombuffer(x.as_buffer(), np.uint8).reshape(dtype.itemsize, -1).T.tobytes() for b in batches for x in b.column("data")]
-    return np.frombuffer(b"".join(packs), dtype)
+def _counts_first(batches: Iterator[pa.RecordBatch]) -> tuple[list[pa.RecordBatch], Iterator[pa.RecordBatch]]:
+    """Tell the counts that a task has been sent from the texts after them."""
+    counts = []
+    for batch in batches:
+        n = batch.num_rows - (pc.sum(batch.column("is_text")).as_py() or 0)
+        counts.append(batch.slice(0, n))
+        if n < batch.num_rows:
+            return counts, chain([batch.slice(n)], batches)
+    return counts, iter(())
 
 
-def _cell(pairs: np.ndarray) -> np.ndarray:
-    return (pairs >> np.uint64(64 - _BITS)).astype(np.int64)
+def _column(batches: list[pa.RecordBatch], name: str) -> pa.ChunkedArray:
+    """The values of one kind of counts; the others have none."""
+    return pa.chunked_array([b.column(name).drop_null() for b in batches if name in b.schema.names], pa.binary() if name == "data" else pa.int64())
 
 
-def _repeated_pairs(docs: DataFrame) -> np.ndarray:
-    """Bitmap of the sketch's cells that count two pairs or more in all texts."""
-    parts = min(partitions(docs), 1 << 12)
-    width = -(-(1 << _BITS) // parts // 8) * 8
+def _pack(records: np.ndarray) -> bytes:
+    """Compress records in order of ``pair``: differences instead of hashes, the first bytes of all records first, then the second ones."""
+    records = records.copy()
+    records["pair"][1:] = np.diff(records["pair"])
+    planes = records.view(np.uint8).reshape(-1, records.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def flush() -> pa.RecordBatch:
-            cells, counts = np.unique(np.concatenate(found), return_counts=True)
-            cells = np.repeat(cells, np.minimum(counts, 2))
-            cuts = np.searchsorted(cells, np.arange(parts + 1) * width)
-            used = np.flatnonzero(np.diff(cuts))
-            return pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array([(cells[cuts[i]:cuts[i + 1]] - i * width).astype("u4").tobytes() for i in used], pa.binary())],
-                                              names=["part", "data"])
 
-        found, held = [np.zeros(0, np.int64)], 0
-        for batch in text_slices(batches):
-            before, after, _ = _tokens(Text(batch.column("text"), lower=True))
-            found.append(_cell(_pairs(before, after)))
-            held += len(after)
-            if held > _AT_ONCE:
-                yield from _in_planes([flush()], 4)
-                found, held = found[:1], 0
-        yield from _in_planes([flush()], 4)
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for row in range(batch.num_rows):
-                cells = _from_planes([batch.slice(row, 1)], np.dtype("u4"))
-                counts = sums.setdefault(batch.column("part")[row].as_py(), np.zeros(width, np.uint8))
-                again = same_as_before(cells)
-                for some in (cells[~again], cells[again]):
-                    counts[some] = np.minimum(counts[some] + 1, 2)
-        for part, counts in sums.items():
-            yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "data": pa.array([np.packbits(counts > 1).tobytes()], pa.binary())})
+def _unpack(data: pa.BinaryScalar, dtype: np.dtype) -> np.ndarray:
+    packed = data.as_buffer()
+    planes = pa.decompress(packed.slice(8), int.from_bytes(packed.slice(0, 8).to_pybytes(), "little"), codec="zstd")
+    records = np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(dtype.itemsize, -1).T).reshape(-1).view(dtype)
+    records["pair"] = np.cumsum(records["pair"], dtype=np.uint64)
+    return records
 
-    bitmap = np.zeros(parts * width // 8, np.uint8)
-    for row in docs.select("text").mapInArrow(count, PACKED).repartitionById(parts, "part").mapInArrow(add_up, PACKED).toLocalIterator():
-        bitmap[row.part * width // 8:(row.part + 1) * width // 8] = np.frombuffer(row.data, np.uint8)
-    return bitmap
 
-
-def _is_repeated(pairs: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
-    cell = _cell(pairs)
-    return (bitmap[cell >> 3] >> (7 - (cell & 7)).astype(np.uint8) & 1).astype(bool)
+def _distinct(packs: list[np.ndarray]) -> np.ndarray:
+    """All counts in order of ``pair``, each pair once."""
+    counts = np.concatenate([np.zeros(0, _COUNT), *packs])
+    counts = counts[np.argsort(counts["pair"], kind="stable")]
+    return counts[~same_as_before(counts["pair"])]
 
 
 def _step(often: np.ndarray) -> np.ndarray:
@@ -219,81 +205,104 @@ def _step(often: np.ndarray) -> np.ndarray:
     return np.minimum(np.round(8 * np.log2(often + 1)), 255).astype(np.uint8)
 
 
-def _fit(docs: DataFrame, frequent, bitmap, total: int, kinds: int, most_pairs: int) -> tuple[Mixture, np.ndarray, np.ndarray]:
-    """Learn the weights from the pairs of held-out texts and their counts in the other training texts.
+def _summed(records: np.ndarray) -> np.ndarray:
+    """One record for each pair, in order."""
+    records = records[np.argsort(records["pair"], kind="stable")]
+    starts = np.flatnonzero(~same_as_before(records["pair"]))
+    out = records[starts]
+    for c in _SEEN.names[1:] if len(starts) else ():
+        out[c] = (np.add if c in ("kept", "held") else np.maximum).reduceat(records[c], starts)
+    return out
 
-    Also returns the hashes of the most frequent pairs, in order, and how often they occur in all training texts.
-    """
-    parts = partitions(docs)
-    most = -(-most_pairs // parts)
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer, records = Packer(parts), np.zeros(0, _SEEN)
+def _count_pairs(texts: DataFrame, frequent, total: int, kinds: int, parts: int, most_pairs: int) -> DataFrame:
+    """Count each part's pairs of words in all training texts.
 
-        def summed(records: np.ndarray) -> np.ndarray:
-            records = records[np.argsort(records["pair"])]
-            starts = np.flatnonzero(~same_as_before(records["pair"]))
-            out = records[starts]
-            for c in ("kept", "held") if len(starts) else ():
-                out[c] = np.add.reduceat(records[c], starts)
-            return out
+    Rows are of two kinds. Those with ``data`` tell a part how often its pairs occur; left out are pairs that occur once, in
+    a training text of the part itself. Those with a ``bucket`` sum up the tokens of held-out texts, for the weights.
+    """
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def flush() -> Iterator[pa.RecordBatch]:
+            to = ((records["pair"] >> np.uint64(33)) % np.uint64(parts)).astype(np.int32)
+            order = np.argsort(to, kind="stable")
+            cuts = np.searchsorted(to[order], np.arange(parts + 1))
+            used = np.flatnonzero(np.diff(cuts))
+            yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(np.full(len(used), part), pa.int32()),
+                                              pa.array([_pack(records[order[cuts[i]:cuts[i + 1]]]) for i in used], pa.binary())], names=["part", "asker", "data"])
 
-        for batch in text_slices(batches):
+        sent, rest = _counts_first(batches)
+        words, records, new, waiting, part = KnownWords(frequent.value, sent), np.zeros(0, _SEEN), [], 0, 0
+        for batch in text_slices(rest):
+            part = batch.column("part")[0].as_py()
             before, after, cuts = _tokens(Text(batch.column("text"), lower=True))
-            pairs, held = _pairs(before, after), _repeated(batch, "held", cuts).astype(bool)
-            counts = frequent.value.of_batch(batch, after, "kept")
-            new = np.zeros(len(pairs), _SEEN)
-            new["after"], new["before"] = _step(counts), _step(_contexts(counts, cuts))
-            new["real"] = _is_repeated(pairs, bitmap.value)
-            # Pairs that occur once differ by the counts of their words only.
-            alike = mix(new["before"].astype(np.uint64) << np.uint64(8) | new["after"])
-            new["pair"], new["held"], new["kept"] = np.where(new["real"], pairs, alike), held, new["real"] & ~held
-            records = summed(np.concatenate([records, new[held | (new["real"] > 0)]]))
-            if len(records) > _AT_ONCE // 4:
-                yield from _in_planes(packer.add(records, records["pair"]), _SEEN.itemsize)
-                records = records[:0]
-        yield from _in_planes(packer.add(records, records["pair"]), _SEEN.itemsize)
-        yield from _in_planes(packer.flush(), _SEEN.itemsize)
+            train, held = (_repeated(batch, c, cuts).astype(bool) for c in ("train", "held"))
+            held &= train
+            # Only held-out texts need the counts of their words, and those of the edge before each.
+            some = held.copy()
+            some[cuts[1:] - 1] = True
+            counts = np.zeros(len(after))
+            counts[some] = words.find(after[some], "kept")
+            found = np.zeros(len(after), _SEEN)
+            found["pair"], found["kept"], found["held"], found["asked"] = _pairs(before, after), train & ~held, held, ~train
+            found["before"][held], found["after"][held] = _step(_contexts(counts, cuts)[held]), _step(counts[held])
+            new.append(found)
+            waiting += len(found)
+            if waiting > most_pairs:
+                records, new, waiting = _summed(np.concatenate([records, *new])), [], 0
+                if len(records) > most_pairs:
+                    yield from flush()
+                    records = records[:0]
+        records = _summed(np.concatenate([records, *new]))
+        yield from flush()
 
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = _from_planes(batches, _SEEN)
-        found = found[np.argsort(found["pair"], kind="stable")]
-        starts = np.flatnonzero(~same_as_before(found["pair"]))
-        if not len(starts):
+        askers, packs = [], []
+        for batch in batches:
+            askers += batch.column("asker").to_pylist()
+            packs += [_unpack(x, _SEEN) for x in batch.column("data")]
+        if not packs:
             return
-        kept, held = (np.add.reduceat(found[c].astype(np.int64), starts) for c in ("kept", "held"))
-        found = found[starts]
-        often = np.where(found["real"] > 0, kept + held, 0)
-        top = np.argsort(-often, kind="stable")[:most]
-        top = np.sort(top[often[top] > 1])
+        ends = np.cumsum([len(x) for x in packs])
+        found = np.concatenate(packs)
+        del packs
+        order = np.argsort(found["pair"], kind="stable")
+        starts = np.flatnonzero(~same_as_before(found["pair"][order]))
+        kept, held = (np.add.reduceat(found[c][order].astype(np.int64), starts) for c in ("kept", "held"))
+        often = np.empty(len(found), np.uint32)
+        often[order] = np.repeat(kept + held, np.diff(np.append(starts, len(found))))
+        told = (often > 1) | (often == 1) & (found["asked"] > 0)
+        names = ["part", "data", "bucket", "x", "y", "held", "double", "single"]
+        for asker, a, b in zip(askers, [0, *ends[:-1].tolist()], ends.tolist(), strict=True):
+            records = np.zeros(int(told[a:b].sum()), _COUNT)
+            records["pair"], records["n"] = found["pair"][a:b][told[a:b]], often[a:b][told[a:b]]
+            yield pa.RecordBatch.from_arrays([pa.array([asker], pa.int32()), pa.array([_pack(records)], pa.binary()),
+                                              *(pa.nulls(1, pa.int64()) for _ in range(3)), *(pa.nulls(1, pa.float64()) for _ in range(3))], names=names)
         some = np.flatnonzero(held)
-        before, after = (np.exp2(found[c][some] / 8.0) - 1 for c in ("before", "after"))
+        if not len(some):
+            return
+        before, after = (np.exp2(np.maximum.reduceat(found[c][order], starts)[some] / 8.0) - 1 for c in ("before", "after"))
         single = after * kinds / max(total, 1)
         double = np.where(before > 0, kept[some] * kinds / np.maximum(before, 1), single)
         logs = [np.log2(np.maximum(x, 2.0**-60)) for x in (double, single)]
         cells = np.stack([Mixture.bucket(before), *(np.floor(x * _CELLS).astype(np.int64) for x in logs)])
         kind, at = np.unique(cells, axis=1, return_inverse=True)
         sums = [np.bincount(at.reshape(-1), held[some] * x, kind.shape[1]) for x in (np.ones(len(some)), *logs)]
-        nothing = pa.nulls(kind.shape[1], pa.binary())
-        names = ["bucket", "x", "y", "held", "double", "single", "pairs", "counts"]
-        yield pa.RecordBatch.from_arrays([*map(pa.array, kind), *map(pa.array, sums), nothing, nothing], names=names)
-        yield pa.RecordBatch.from_arrays([*(pa.nulls(1, pa.int64()) for _ in range(3)), *(pa.nulls(1, pa.float64()) for _ in range(3)),
-                                          pa.array([found["pair"][top].tobytes()], pa.binary()), pa.array([often[top].tobytes()], pa.binary())], names=names)
-
-    schema = "bucket long, x long, y long, held double, double double, single double, pairs binary, counts binary"
-    found = exchange(docs, send, take, schema, parts).checkpoint()
+        yield pa.RecordBatch.from_arrays([pa.nulls(kind.shape[1], pa.int32()), pa.nulls(kind.shape[1], pa.binary()), *map(pa.array, kind), *map(pa.array, sums)], names=names)
+
+    return (texts.mapInArrow(send, "part int, asker int, data binary").repartitionById(parts, "part")
+            .mapInArrow(take, "part int, data binary, bucket long, x long, y long, held double, double double, single double"))
+
+
+def _fit(cells: DataFrame) -> Mixture:
+    """Learn the weights from the tokens of held-out texts and their counts in the other training texts."""
     # Tokens of nearly equal ratios count as one with their mean, so what is collected does not grow.
-    cells: pd.DataFrame = (found.where("bucket is not null").groupBy("bucket", "x", "y")
-                           .agg(*(F.sum(c).alias(c) for c in ("held", "double", "single"))).orderBy("bucket", "x", "y").toPandas())
-    held = cells["held"].to_numpy(np.float64)
-    means = np.exp2(cells[["double", "single"]].to_numpy(np.float64) / np.maximum(held, 1)[:, None])
-    top = found.where("pairs is not null").select("pairs", "counts").toArrow()
-    pairs, counts = (np.frombuffer(b"".join(x.as_py() for x in top[c]), t) for c, t in (("pairs", np.uint64), ("counts", np.int64)))
-    order = np.argsort(pairs)
-    return Mixture(cells["bucket"].to_numpy(np.int64), means, held), pairs[order], counts[order].astype(np.min_scalar_type(counts.max(initial=0)))
+    found: pd.DataFrame = cells.groupBy("bucket", "x", "y").agg(*(F.sum(c).alias(c) for c in ("held", "double", "single"))).orderBy("bucket", "x", "y").toPandas()
+    held = found["held"].to_numpy(np.float64)
+    means = np.exp2(found[["double", "single"]].to_numpy(np.float64) / np.maximum(held, 1)[:, None])
+    return Mixture(found["bucket"].to_numpy(np.int64), means, held)
 
 
-def score_texts(documents: DataFrame, training: str = "train", most_sent: int = 1 << 22, most_pairs: int = 1 << 21) -> DataFrame:
+def score_texts(documents: DataFrame, training: str = "train", most_sent: int = 1 << 22, most_pairs: int = 1 << 20) -> DataFrame:
     """Score every whole text by a model of the rows whose column ``training`` is true.
 
     Words are lower-cased in A-Z; every text ends with an end token, so a NULL or empty text has one
@@ -301,13 +310,14 @@ def score_texts(documents: DataFrame, training: str = "train", most_sent: int =
     (all of them), ``base_score`` (log10 probability of unigrams smoothed by 0.1) and ``score`` (that of the
     interpolated model, where all unknown words are one). Rows that repeat get equal scores. A tenth of the
     training rows, by hash of the text, is held out for the weights. The counts of up to ``most_sent``
-    frequent words go to every task and those of all others to the texts that have them, and so do those of ``most_pairs``
-    pairs; the scores do not depend on it.
+    frequent words go to every task and those of all others to the tasks whose texts have them. A task gathers about ``most_pairs``
+    pairs of words before it sends them. The scores depend on neither.
     """
     spark = documents.sparkSession
-    held = F.pmod(F.xxhash64("text", F.lit(1)), F.lit(10)) == 0
+    bound_batches(spark)
+    parts = partitions(documents)
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(F.col(training), F.lit(False)).alias("train"),
-                            held.alias("held"), F.xxhash64("doc_id", "text").alias("row"))
+                            (F.pmod(F.xxhash64("text", F.lit(1)), F.lit(10)) == 0).alias("held"), F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int").alias("part"))
     words = _word_counts(docs.where("train")).checkpoint()
     sizes = words.groupBy("n").agg(F.count(F.lit(1)).alias("words"), F.sum("kept").alias("kept")).toPandas().sort_values("n", ascending=False)
     n, kinds = sizes["n"].to_numpy(np.int64), int(sizes["words"].sum())
@@ -316,77 +326,35 @@ def score_texts(documents: DataFrame, training: str = "train", most_sent: int =
     least = int(fits.min()) if len(fits) else total + 1
     table = words.where(F.col("n") >= least).toArrow()
     frequent = spark.sparkContext.broadcast(WordCounts(*(table[c].to_numpy() for c in ("hash", "n", "kept"))))
-    if table.num_rows < kinds:
-        docs = _with_rare(docs, words, least, frequent)
-    bitmap = spark.sparkContext.broadcast(_repeated_pairs(docs))
-    mixture, *top = _fit(docs.where("train"), frequent, bitmap, total_kept, kinds + 1, most_pairs)
-    top, parts = spark.sparkContext.broadcast((HashTable(top[0]), top[1])), partitions(docs)
-
-    def known_pairs(pairs: np.ndarray, train: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """How often pairs occur in training texts, and for which that is known without asking the others."""
-        table, often = top.value
-        once = ~_is_repeated(pairs, bitmap.value)
-        at, known = table.find(pairs)
-        counts = (train & once).astype(np.int64)
-        counts[known] = often[at[known]]
-        return counts, once | known
-
-    def tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-        before, after, cuts = _tokens(Text(batch.column("text"), lower=True))
-        often = frequent.value.of_batch(batch, after, "n")
-        base, gain = mixture.without_pair(_contexts(often, cuts), often, total, kinds + 1)
-        return _pairs(before, after), cuts, often, base, gain
+    rare = [_rare_counts(docs, words, least, frequent)] if table.num_rows < kinds else []
+    del table
+    release_finished(spark)
+    folder = job_dir(spark, "pair_counts")
+    _count_pairs(_with_counts(docs, rare, parts), frequent, total_kept, kinds + 1, parts, most_pairs).write.parquet(folder)
+    release_finished(spark)
+    found = spark.read.parquet(folder)
+    mixture = _fit(found.where("bucket is not null"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            pairs, cuts, often, base, gain = tokens(batch)
-            counts, known = known_pairs(pairs, _repeated(batch, "train", cuts).astype(bool))
-            logs = np.log10(base * (1 + gain * np.where(known, counts, 0)))
-            sums = [segment_sums(x, cuts) for x in (often > 0, ~known, np.log10(often + 0.1), logs)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("row"), pa.array(np.diff(cuts)), *(pa.array(x.astype(np.int64)) for x in sums[:2]), *map(pa.array, sums[2:])],
-                                             names=["doc_id", "row", "n_tokens", "n_known", "n_sent", "logs", "unpaired"])
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = Packer(parts)
-        for batch in text_slices(batches):
-            pairs, cuts, _, _, gain = tokens(batch)
-            train = _repeated(batch, "train", cuts).astype(bool)
-            sent = ~known_pairs(pairs, train)[1]
-            records = np.zeros(int(sent.sum()), _PAIR)
-            for field, values in zip(_PAIR.names, (pairs, _repeated(batch, "row", cuts), gain, train), strict=True):
-                records[field] = values[sent]
-            yield from _in_planes(packer.add(records, records["pair"]), _PAIR.itemsize)
-        yield from _in_planes(packer.flush(), _PAIR.itemsize)
-
-    def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = _from_planes(batches, _PAIR)
-        if not len(found):
-            return
-        order = np.argsort(found["pair"])
-        starts = np.flatnonzero(~same_as_before(found["pair"][order]))
-        count = np.empty(len(found))
-        count[order] = np.repeat(np.add.reduceat(found["train"][order].astype(np.int64), starts), np.diff(np.append(starts, len(found))))
-        rows, at = np.unique(found["row"], return_inverse=True)
-        records = np.zeros(len(rows), _SUM)
-        records["row"], records["tokens"] = rows, np.bincount(at)
-        records["gain"] = np.bincount(at, np.log10(1 + found["gain"] * count))
-        packer = Packer(parts)
-        yield from packer.add(records, mix(rows.view(np.uint64)))
-        yield from packer.flush()
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = received(batches, _SUM)
-        rows, at = np.unique(found["row"], return_inverse=True)
-        yield pa.RecordBatch.from_arrays([pa.array(rows), *(pa.array(np.bincount(at, found[c], len(rows)).astype(np.float64)) for c in _SUM.names[1:])], names=_SUM.names)
-
-    sums = (docs.drop("doc_id", "held").mapInArrow(send, PACKED).repartitionById(parts, "part")
-            .mapInArrow(take, PACKED).repartitionById(parts, "part").mapInArrow(add_up, "row long, gain double, tokens double"))
-    scored = docs.drop("held").mapInArrow(score, "doc_id long, row long, n_tokens long, n_known long, n_sent long, logs double, unpaired double")
+        sent, rest = _counts_first(batches)
+        words, pairs = KnownWords(frequent.value, sent), _distinct([_unpack(x, _COUNT) for x in _column(sent, "data")])
+        table = HashTable(pairs["pair"])
+        del sent
+        for batch in text_slices(rest):
+            before, after, cuts = _tokens(Text(batch.column("text"), lower=True))
+            often = words.find(after, "n")
+            base, gain = mixture.without_pair(_contexts(often, cuts), often, total, kinds + 1)
+            at, known = table.find(_pairs(before, after))
+            counts = _repeated(batch, "train", cuts).astype(np.int64)  # a pair without a count occurs here only
+            counts[known] = pairs["n"][at[known]]
+            sums = [segment_sums(x, cuts) for x in (often > 0, np.log10(often + 0.1), np.log10(base * (1 + gain * counts)))]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(cuts)), pa.array(sums[0].astype(np.int64)), *map(pa.array, sums[1:])],
+                                             names=["doc_id", "n_tokens", "n_known", "logs", "score"])
+
+    scored = (_with_counts(docs.drop("held"), [*rare, found.where("data is not null").select("part", "data")], parts)
+              .mapInArrow(score, "doc_id long, n_tokens long, n_known long, logs double, score double"))
     below = float(np.log10(total + 0.1 * (kinds + 1)))
-    # Rows that repeat are summed together; each has its share.
-    return scored.join(sums, "row", "left").select(
-        "doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), (F.col("logs") - F.col("n_tokens") * below).alias("base_score"),
-        (F.col("unpaired") + F.coalesce(F.col("gain") * F.col("n_sent") / F.col("tokens"), F.lit(0.0))).alias("score"))
+    return scored.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), (F.col("logs") - F.col("n_tokens") * below).alias("base_score"), "score")
 
 
 def run_score_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
